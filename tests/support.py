@@ -109,8 +109,7 @@ def file_stamps(folder):
 
 
 def final_plan(result):
-    """The physical plan as it was run, after adaptive execution."""
-    result.collect()
+    """The physical plan of a collected result as it was run, after adaptive execution."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

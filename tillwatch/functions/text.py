@@ -9,7 +9,8 @@ from tillwatch.functions.columns import ColumnOrName, as_column
 
 # The units in which the catalogue states package sizes.
 SIZE_UNITS = ("g", "mg", "ml", "ct")
-_TYPED_SIZE = rf"\A([0-9]{{1,9}}(?:\.[0-9]{{1,6}})?) *({'|'.join(SIZE_UNITS)})\z"
+_SIZE = rf"([0-9]{{1,9}}(?:\.[0-9]{{1,6}})?) *({'|'.join(SIZE_UNITS)})"
+_WORD = r"[0-9]+(?:\.[0-9]+)?\p{L}*|[\p{L}\p{M}]+"
 
 
 def contains_any_case(text: ColumnOrName, part: str) -> Column:
@@ -35,6 +36,22 @@ def package_size(amount: ColumnOrName, unit: ColumnOrName) -> Column:
 
 def typed_package_size(text: ColumnOrName) -> Column:
     """`package_size` of a text such as ' 3.50 G'; null for anything but one amount and one unit."""
-    cleaned = folded(text)
-    amount = F.regexp_extract(cleaned, _TYPED_SIZE, 1).try_cast("decimal(15,6)")
-    return package_size(amount, F.regexp_extract(cleaned, _TYPED_SIZE, 2))
+    amount, unit = (F.regexp_extract(folded(text), rf"\A{_SIZE}\z", part) for part in (1, 2))
+    return package_size(amount.try_cast("decimal(15,6)"), unit)
+
+
+def first_size_text(*texts: ColumnOrName) -> Column:
+    """The first package size that stands anywhere in the texts: '3.5g' for 'Blue Haze (3.5G)'; else empty."""
+    return F.regexp_extract(F.lower(F.concat_ws("|", *texts)), rf"(?<![0-9./]){_SIZE}\b", 0)
+
+
+def words(*texts: ColumnOrName) -> Column:
+    """The words of the texts, in order and in lower case. A size such as '3.5g' is one word; null has none."""
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(_WORD), 0)
+
+
+def word_pairs(word_list: ColumnOrName) -> Column:
+    """Every word of a list together with the next one."""
+    count = F.greatest(F.size(word_list) - 1, F.lit(0))
+    firsts, seconds = F.slice(word_list, 1, count), F.slice(word_list, 2, count)
+    return F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second))

@@ -12,21 +12,23 @@ _BYTES_PER_FIELD = 24
 
 
 def split_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which the rows of a hot key, or of null keys, are split between tasks.
+    """An inner or left equi-join in which the rows of a hot key, or of null keys, are split between tasks.
 
     Adaptive execution splits oversized join partitions, but quietly declines in two common cases: when a
     side is already partitioned by the key, as an aggregate is, and when the next step wants to reuse the
-    join's partitioning. Both would leave a whole hot key in one task. Joining on the key and its hash
-    gives the join a partitioning that no neighbouring step shares, so the split always applies. Spark
+    join's partitioning. Both would leave a whole hot key in one task. Joining on a one-to-one image of the
+    key gives the join a partitioning that no neighbouring step shares, so the split always applies. Spark
     remains free to broadcast a side whose size allows it.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        if rows.schema[key].dataType != lookup.schema[key].dataType:
-            raise TypeError(f"join key {key} must have one type on both sides, or its hashes would differ")
-    route = F.xxhash64(*keys)
-    joined = rows.withColumn("_route", route).join(lookup.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    kinds = dict(rows.dtypes)
+    images = {f"_{key}": _image(key, kinds[key]) for key in keys}
+    return rows.withColumns(images).join(lookup.withColumns(images).drop(*keys), list(images), how).drop(*images)
+
+
+def _image(key: str, kind: str) -> Column:
+    # An id stays a plain number, for which Spark has a much faster hash table.
+    return F.bitwise_not(key) if kind in ("int", "bigint") else F.when(F.col(key).isNotNull(), F.col(key))
 
 
 def aggregate_through(

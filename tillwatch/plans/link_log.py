@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import all_present, is_true
+from tillwatch.functions.text import contains_any_case
 from tillwatch.operators.joins import split_join
 from tillwatch.operators.sequences import followed_within
+from tillwatch.settings import Settings
 from tillwatch.sources.tables import Tables
 
 LOGGED_ITEM = "importedproductid"
@@ -50,6 +52,11 @@ def user_names(app_users: DataFrame) -> DataFrame:
     return app_users.select(F.col("id").alias("userid"), F.col("name").alias("user_name"))
 
 
+def is_automatic(settings: Settings) -> Column:
+    """Whether `user_name` is known to be an automatic linker's."""
+    return is_true(contains_any_case("user_name", settings.auto_linker_mark))
+
+
 def logged_products(products: DataFrame, brands: DataFrame) -> DataFrame:
     """The catalogue's description of each product, under the id that goes with the log."""
     return products.join(brands, "brand_id", "left").select(

@@ -30,7 +30,9 @@ def approx_top_unlinked_brands(spark: SparkSession, source: Source, min_share: f
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {math.ceil(1 / cut_off)})")
     return (
-        partial.agg(top.alias("top"), F.sum("items").alias("total_items"))
+        # Without a group, Spark would try to combine sketches even when there are none, and fail.
+        partial.groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("items").alias("total_items"))
         .select(F.inline("top").alias("brand_text", "estimated_items"), "total_items")
         .where(F.col("estimated_items") >= F.col("total_items") * cut_off)
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import all_present, is_true, minima, sums
 from tillwatch.functions.dates import seconds_between, week_of
-from tillwatch.functions.text import contains_any_case
 from tillwatch.operators.joins import split_join
 from tillwatch.operators.sequences import merge_sessions, minute_slices, sessionize, sliced_scan
 from tillwatch.plans.link_log import (
@@ -18,6 +17,7 @@ from tillwatch.plans.link_log import (
     UNLINK,
     action_name,
     describe_unlinks,
+    is_automatic,
     last_changes,
     link_changes,
     user_names,
@@ -143,7 +143,7 @@ def stream_reviewer_sessions(
     A pause of more than half an hour ends a session. A late event can extend one or unite two.
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output_dir, "work_sessions")
-    people = user_names(tables["app_users"]).where(~is_true(contains_any_case("user_name", settings.auto_linker_mark)))
+    people = user_names(tables["app_users"]).where(~is_automatic(settings))
     table = UpsertTable(spark, folder, _SESSIONS_SCHEMA)
     counts = {
         "event_count": F.lit(1),
