@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillwatch import Tables
 from tillwatch.definitions import definition
 from tillwatch.sources.schemas import SCHEMAS
 
@@ -50,6 +51,13 @@ def write_tables(folder, **rows):
     return folder
 
 
+def changed_tables(spark, folder, **changes):
+    """A folder's tables, with the named ones changed by a function or, for None, missing."""
+    tables = Tables.in_folder(spark, folder)
+    intact = {name: tables[name] for name in SCHEMAS if name not in changes}
+    return Tables.of(**intact, **{name: change(tables[name]) for name, change in changes.items() if change})
+
+
 def run_sql(statement, folder):
     """The columns, with their types under Spark's names, and the rows that DuckDB finds."""
     with duckdb.connect() as connection:
@@ -109,7 +117,7 @@ def file_stamps(folder):
 
 
 def final_plan(result):
-    """The physical plan of a collected result as it was run, after adaptive execution."""
+    """The physical plan; once the result has been collected, the one that adaptive execution ended with."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

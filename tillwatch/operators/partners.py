@@ -45,7 +45,8 @@ def find_partners(rows: DataFrame, holder: str, member: str, spelled_out: int =
     )
     if large.isEmpty():
         return Partners(_count_pairs(pairs), pairs)
-    return Partners(_count_with_cliques(pairs, large), pairs.union(large.select("member", "smallest")))
+    spokes = large.select("member", "smallest").where(F.col("member") != F.col("smallest"))
+    return Partners(_count_with_cliques(pairs, large), pairs.union(spokes))
 
 
 def _ranked_edges(edges: DataFrame) -> DataFrame:

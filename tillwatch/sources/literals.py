@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """Like `createDataFrame`, but through Arrow: Spark then knows the size and starts no Python workers."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    """Like `createDataFrame`, but through Arrow: Spark then knows the size and starts no Python workers.
+
+    All columns allow nulls, as those read from Parquet do.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
