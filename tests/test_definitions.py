@@ -14,6 +14,10 @@ SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPa
 
 
 def check_job(spark, name, data, folder):
+    if data == "messy_data":
+        # Here no table counts as small, so the jobs take the routes that they would take on large ones.
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = JOBS[name](spark, folder)
     rows = assert_matches_definition(result, name, folder) if has_definition(name) else result.collect()
     assert rows or data == "empty_data", "the comparison proves nothing without rows"

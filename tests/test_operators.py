@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, at, configured, final_plan, on, valu
 from tillwatch.functions.columns import sums
 from tillwatch.operators import sequences
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.joins import broadcast_if_small, split_join
+from tillwatch.operators.joins import aggregate_through, broadcast_if_small, mark_listed, split_join
 from tillwatch.operators.lists import id_lists, id_pages
 from tillwatch.operators.partners import find_partners
 from tillwatch.operators.ranking import rank_descending
@@ -75,6 +75,19 @@ def test_broadcast_depends_on_measured_bytes(spark, limit, broadcast):
     assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
 
 
+@pytest.mark.parametrize("conf", [{}, NO_BROADCAST])
+def test_lookups_give_the_same_rows_with_and_without_a_broadcast(spark, conf):
+    amounts = [(1, "a", 5), (1, "a", 5), (2, "a", None), (3, None, 7), (None, "a", 1)]
+    rows = literal_rows(spark, amounts, "key bigint, name string, amount bigint")
+    lookup = literal_rows(spark, [(1, "x"), (2, "x"), (None, "y")], "key bigint, label string")
+    with configured(spark, conf):
+        totals = aggregate_through(rows, lookup, "key", ["name"], sums("amount"), "left")
+        marked = mark_listed(rows, lookup.union(lookup), "key", "listed")
+        assert_same_rows(totals.collect(), [("a", "x", 10), (None, None, 7), ("a", None, 1)])
+        assert values(marked, "key", "listed") == [(1, True), (1, True), (2, True), (3, False), (None, False)]
+    assert ("Broadcast" in final_plan(totals)) == (conf != NO_BROADCAST)
+
+
 def test_components_of_a_long_chain_a_hub_and_odd_edges(spark):
     chain = random.Random(1).sample(range(1000), 120)
     edges = [*zip(chain, chain[1:], strict=False), *((5000, spoke) for spoke in range(4000, 4300)), (-1, -2), (-2, -1)]
@@ -147,7 +160,8 @@ def test_small_and_null_strata_are_sampled_with_weights(spark):
     }
 
 
-def test_sliced_scan_carries_sums_and_minima_across_slices(spark):
+@pytest.mark.parametrize("hot_from", [1, 200, 1000])
+def test_sliced_scan_is_the_same_whichever_keys_count_as_hot(spark, hot_from):
     rng = random.Random(1)
     rows = [(rng.choice([1, 1, 2]), step, rng.choice([None, None, *range(50)])) for step in range(200)]
     expected = [
@@ -161,12 +175,13 @@ def test_sliced_scan_carries_sums_and_minima_across_slices(spark):
         for key, step, amount in rows
     ]
     scanned = sequences.sliced_scan(
-        literal_rows(spark, rows, "key bigint, step bigint, amount bigint"),
+        literal_rows(spark, rows * 2, "key bigint, step bigint, amount bigint"),
         ["key"],
         F.floor(F.col("step") / 7),
         ["step"],
         sum_before={"before": F.col("amount")},
         min_after={"after": F.col("amount")},
+        hot_from=hot_from,
     )
     assert_same_rows(scanned.collect(), expected)
 

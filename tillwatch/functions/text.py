@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, as_column
 
-# The units in which the catalogue states package sizes.
-SIZE_UNITS = ("g", "mg", "ml", "ct")
+# The units in which the catalogue states package sizes, each as a multiple of the unit it is compared in.
+SIZE_UNITS = {"g": (1000, "mg"), "mg": (1, "mg"), "ml": (1, "ml"), "ct": (1, "ct")}
 _SIZE = rf"([0-9]{{1,9}}(?:\.[0-9]{{1,6}})?) *({'|'.join(SIZE_UNITS)})"
 _WORD = r"[0-9]+(?:\.[0-9]+)?\p{L}*|[\p{L}\p{M}]+"
 
@@ -23,21 +23,25 @@ def folded(text: ColumnOrName) -> Column:
     return F.nullif(F.trim(F.lower(text)), F.lit(""))
 
 
+def _size_label(amount: Column, unit: Column) -> Column:
+    # Lookups in maps name `unit` only twice; a chain of conditions would repeat its costly expression.
+    factor, common_unit = (
+        F.map_from_arrays(F.lit(list(SIZE_UNITS)), F.lit(list(part)))[unit] for part in zip(*SIZE_UNITS.values())
+    )
+    return F.concat((amount.try_cast("decimal(15,6)") * factor).cast("string"), common_unit)
+
+
 def package_size(amount: ColumnOrName, unit: ColumnOrName) -> Column:
     """A package size as a label that is equal for equal sizes: 3.5 g and 3500 mg give the same one.
 
     Null without an amount or with a unit that the catalogue does not use.
     """
-    amount, unit = as_column(amount).cast("decimal(15,6)"), folded(unit)
-    in_grams = unit == "g"
-    exact_amount = (amount * F.when(in_grams, 1000).otherwise(1)).cast("string")
-    return F.when(unit.isin(*SIZE_UNITS), F.concat(exact_amount, F.when(in_grams, "mg").otherwise(unit)))
+    return _size_label(as_column(amount), F.trim(F.lower(unit)))
 
 
 def typed_package_size(text: ColumnOrName) -> Column:
     """`package_size` of a text such as ' 3.50 G'; null for anything but one amount and one unit."""
-    amount, unit = (F.regexp_extract(folded(text), rf"\A{_SIZE}\z", part) for part in (1, 2))
-    return package_size(amount.try_cast("decimal(15,6)"), unit)
+    return _size_label(*(F.regexp_extract(F.trim(F.lower(text)), rf"\A{_SIZE}\z", part) for part in (1, 2)))
 
 
 def first_size_text(*texts: ColumnOrName) -> Column:

@@ -16,7 +16,7 @@ def link_intervals(spark: SparkSession, source: Source, output_dir: Location | N
 
     An item that a faulty rule links and unlinks without end is spread over many tasks like any other rows.
     """
-    changes = link_changes(open_tables(spark, source)["link_events"]).distinct()
+    changes = link_changes(open_tables(spark, source)["link_events"])
     scanned = sliced_scan(
         changes,
         [LOGGED_ITEM],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import money
 from tillwatch.functions.columns import all_present, maxima
 from tillwatch.functions.dates import day_of
-from tillwatch.operators.joins import split_join
+from tillwatch.operators.joins import mark_listed
 from tillwatch.plans.brand_sales import PRODUCT
 from tillwatch.plans.receipt_lines import SOLD_AT, is_delivery, net_amount, with_demographics
 from tillwatch.sources.files import Location
@@ -19,17 +19,15 @@ ACCEPTED, QUARANTINE = "accepted", "quarantine"
 
 def judge_lines(lines: DataFrame, stores: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Add each line's `outcome`: the first reason why it cannot be used, or 'accepted'."""
-    known_stores = stores.select("store_id").distinct().withColumn("known_store", F.lit(True))
-    known_products = dim_product.select(PRODUCT).withColumn("known_product", F.lit(True))
     outcome = (
         F.when(F.col(SOLD_AT).isNull(), "no_time")
         .when(F.col("state").isNull(), "no_state")
-        .when(F.col("known_store").isNull(), "no_store")
-        .when(F.col("known_product").isNull(), "no_product")
+        .when(~F.col("known_store"), "no_store")
+        .when(~F.col("known_product"), "no_product")
         .when(~all_present("base_price", "discount"), "no_amount")
         .otherwise(ACCEPTED)
     )
-    checked = split_join(split_join(lines, known_stores, "store_id", "left"), known_products, PRODUCT, "left")
+    checked = mark_listed(mark_listed(lines, stores, "store_id", "known_store"), dim_product, PRODUCT, "known_product")
     return checked.select(*lines.columns, outcome.alias("outcome"))
 
 

@@ -1,20 +1,18 @@
 """Summary tables that are brought up to date with each week's arrivals instead of being rebuilt."""
 
-from collections.abc import Iterator
 from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import all_present, sums
+from tillwatch.functions.columns import all_present
 from tillwatch.functions.dates import day_of, monday_of, week_of
-from tillwatch.operators.joins import split_join
+from tillwatch.operators.joins import broadcast_if_small, split_join
 from tillwatch.plans.brand_sales import MARKET_BRAND, PRODUCT, sale_dates
 from tillwatch.plans.receipt_lines import SOLD_AT, counts_for_insights, net_amount
 from tillwatch.settings import DEFAULTS, Settings
-from tillwatch.sources.files import Location, child
-from tillwatch.sources.parquet_tables import write_table
+from tillwatch.sources.files import Location
 from tillwatch.sources.tables import Source, open_tables
 from tillwatch.sources.upsert import Partitioning, UpsertTable, replace_by
 from tillwatch.sources.workspace import output_folder
@@ -32,18 +30,28 @@ _SALE_DATES_SCHEMA = """
 
 
 class Load(NamedTuple):
-    """The rows that arrived from the Monday `since` on, or from the beginning if that is None.
+    """The rows that arrived between two Mondays; without `since`, all that arrived before `until`.
 
-    Its `number` spells the Monday, as YYYYMMDD, before which all arrivals are in once it is applied.
+    The latest load is open-ended and takes in the morning of the run, which next week's load brings again.
+    Whoever applies loads must therefore be unharmed by meeting a row twice.
     """
 
-    number: int
     since: date | None
-    rows: DataFrame
+    until: date
+    open_ended: bool
+
+    @property
+    def number(self) -> int:
+        """`until` as YYYYMMDD, so that a table's last load tells how far the table has got."""
+        return int(f"{self.until:%Y%m%d}")
 
+    def so_far(self, rows: DataFrame) -> DataFrame:
+        """The rows of this load and of all earlier ones."""
+        return rows if self.open_ended else rows.where(F.col("loaded_at") < self.until)
 
-def _load_number(monday: date) -> int:
-    return int(f"{monday:%Y%m%d}")
+    def own(self, rows: DataFrame) -> DataFrame:
+        """The rows of this load alone."""
+        return self.so_far(rows if self.since is None else rows.where(F.col("loaded_at") >= self.since))
 
 
 def _complete_before(table: UpsertTable) -> date | None:
@@ -51,61 +59,64 @@ def _complete_before(table: UpsertTable) -> date | None:
     return None if number is None else date.fromisoformat(str(number))
 
 
-def due_loads(rows: DataFrame, table: UpsertTable, run_date: date) -> Iterator[Load]:
-    """The loads that a table still lacks: any backlog from before last week, then last week's arrivals.
-
-    The last load is open-ended and takes in the morning of the run, which next week's load brings again.
-    Whoever applies loads must therefore be unharmed by meeting a row twice.
-    """
+def due_loads(table: UpsertTable, run_date: date) -> list[Load]:
+    """The loads that a table still lacks: any backlog from before last week, then last week's arrivals."""
     this_week, done = monday_of(run_date), _complete_before(table)
-    last_week, arrived = this_week - _WEEK, F.col("loaded_at")
-    if done is None or done < last_week:
-        backlog = rows if done is None else rows.where(arrived >= done)
-        yield Load(_load_number(last_week), done, backlog.where(arrived < last_week))
-    if done is None or done < this_week:
-        yield Load(_load_number(this_week), last_week, rows.where(arrived >= last_week))
+    loads = [Load(done, this_week - _WEEK, open_ended=False), Load(this_week - _WEEK, this_week, open_ended=True)]
+    return [load for load in loads if done is None or done < load.until]
 
 
 def _change_type(inserted: Column, updated: Column) -> Column:
     return F.when(inserted, "inserted").when(updated, "updated").otherwise("unchanged").alias("change_type")
 
 
-def _restate_days(load: Load, ledger_path: str) -> DataFrame:
-    """Enter a load in the ledger and total the product days that it touches, over all their arrivals.
-
-    Distinct stores cannot be added up from load to load, so the ledger keeps one row per store. It has a
-    folder per week of arrival, which a load replaces whole; that is why repeating one changes nothing.
-    """
-    entries = (
-        load.rows.where(counts_for_insights() & all_present("state", PRODUCT, SOLD_AT))
-        .withColumns({"sale_date": day_of(SOLD_AT), "arrival_week": week_of("loaded_at")})
-        .groupBy(*_PRODUCT_DAY, "store_id", "arrival_week")
-        .agg(F.count("*").alias("line_count"), F.sum(net_amount()).alias("net_sales"))
-    )
-    write_table(entries, ledger_path, ["arrival_week"], keep_others=True)
-    ledger = entries.sparkSession.read.schema(entries.schema).parquet(ledger_path)
-    if load.since is not None:
-        touched = ledger.where(F.col("arrival_week") >= load.since).select(*_PRODUCT_DAY).distinct()
-        ledger = split_join(ledger, touched, _PRODUCT_DAY, "left_semi")
-    return ledger.groupBy(*_PRODUCT_DAY).agg(
-        *sums("line_count", "net_sales"),
+def _product_days(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*_PRODUCT_DAY).agg(
+        F.count("*").alias("line_count"),
         F.count_distinct("store_id").alias("store_count"),
-        F.min("arrival_week").alias("first_arrival_week"),
-        F.max("arrival_week").alias("last_arrival_week"),
+        F.sum(net_amount()).alias("net_sales"),
+        F.min(week_of("loaded_at")).alias("first_arrival_week"),
+        F.max(week_of("loaded_at")).alias("last_arrival_week"),
     )
 
 
+def _restate(table: UpsertTable, lines: DataFrame, load: Load) -> None:
+    """Total the days that a load brings, and once more those earlier product days for which it has late lines.
+
+    Distinct stores cannot be added up from load to load, so such a product day is counted again from all
+    its lines. Late lines are few; as long as their keys can be broadcast, history is filtered without a shuffle.
+    """
+    earlier = F.col("sale_date") < load.since
+    late = broadcast_if_small(load.own(lines).where(earlier).select(*_PRODUCT_DAY).distinct())
+    known = load.so_far(lines)
+    touched = known.where(~earlier).union(split_join(known.where(earlier), late, _PRODUCT_DAY, "left_semi"))
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return split_join(stored.where(earlier), late, _PRODUCT_DAY, "left_anti").unionByName(changes)
+
+    table.upsert(_product_days(touched), merge, load.number)
+
+
 def daily_sales_upsert(
     spark: SparkSession, source: Source, output_dir: Location | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bring the table of daily product sales per state up to date, restating days whose lines came late.
 
-    Returns the stored table with what the latest load did to each row.
+    Returns the stored table with what the latest load did to each row. The source has to keep the lines of
+    every day that may still be restated.
     """
     path = output_folder(spark, output_dir, "daily_product_sales")
     table = UpsertTable(spark, path, _DAILY_SALES_SCHEMA, Partitioning("sale_week", week_of("sale_date")))
-    for load in due_loads(open_tables(spark, source)["product_sales"], table, settings.run_date):
-        table.upsert(_restate_days(load, child(path, "ledger")), replace_by(_PRODUCT_DAY), load.number)
+    lines = (
+        open_tables(spark, source)["product_sales"]
+        .where(counts_for_insights() & all_present("state", PRODUCT, SOLD_AT))
+        .withColumn("sale_date", day_of(SOLD_AT))
+    )
+    for load in due_loads(table, settings.run_date):
+        if load.since is None:
+            table.upsert(_product_days(load.own(lines)), replace_by(_PRODUCT_DAY), load.number)
+        else:
+            _restate(table, lines, load)
     latest = _complete_before(table) - _WEEK
     change_type = _change_type(F.col("first_arrival_week") >= latest, F.col("last_arrival_week") >= latest)
     return table.read().select(*_PRODUCT_DAY, "line_count", "store_count", "net_sales", change_type)
@@ -137,10 +148,10 @@ def first_last_sale_merge(
     """
     tables = open_tables(spark, source)
     table = UpsertTable(spark, output_folder(spark, output_dir, "brand_sale_dates"), _SALE_DATES_SCHEMA)
-    for load in due_loads(tables["fact_daily_product_sales"], table, settings.run_date):
+    for load in due_loads(table, settings.run_date):
         stamps = {"added_in": F.lit(load.number), "changed_in": F.lit(load.number)}
-        changes = sale_dates(load.rows, tables["dim_product"], settings).withColumns(stamps)
-        table.upsert(changes, _widen_sale_dates, load.number)
+        changes = sale_dates(load.own(tables["fact_daily_product_sales"]), tables["dim_product"], settings)
+        table.upsert(changes.withColumns(stamps), _widen_sale_dates, load.number)
     latest = table.last_load()
     change_type = _change_type(F.col("added_in") == latest, F.col("changed_in") == latest)
     return table.read().select(*MARKET_BRAND, "first_sale", "last_sale", change_type)

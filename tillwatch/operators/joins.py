@@ -41,12 +41,36 @@ def aggregate_through(
 ) -> DataFrame:
     """Aggregate `rows` by their own columns `by` and by all the columns that `lookup` gives their key.
 
-    Rows are aggregated per key before the join and again after it, so the join moves one row per key and
-    group however busy the key is. `measures` must merge their own results, as `sums` and `minima` do.
+    A lookup that is small enough is broadcast, and only the final groups are shuffled. Otherwise rows are
+    also aggregated per key before the join, which then moves one row per key and group however busy the key
+    is. So `measures` must merge their own results, as `sums` and `minima` do.
     """
     labels = [column for column in lookup.columns if column != key]
-    per_key = rows.groupBy(*by, key).agg(*measures)
-    return split_join(per_key, lookup, key, how).groupBy(*by, *labels).agg(*measures)
+    if fits_broadcast(lookup):
+        joined = rows.join(F.broadcast(lookup), key, how)
+    else:
+        joined = split_join(rows.groupBy(*by, key).agg(*measures), lookup, key, how)
+    return joined.groupBy(*by, *labels).agg(*measures)
+
+
+def mark_listed(rows: DataFrame, listed: DataFrame, key: str, name: str) -> DataFrame:
+    """Add `name`: whether a row's key occurs in `listed`, where it may repeat. False for a null key.
+
+    If the list is too long to broadcast, the keys that are missing from it are found first, by a pass over
+    the key column alone. They are usually few, and then the wide rows still need no shuffle.
+    """
+    listed = listed.select(key).distinct()
+    if fits_broadcast(listed):
+        return rows.join(F.broadcast(listed.withColumn(name, F.lit(True))), key, "left").fillna(False, [name])
+    missing = rows.select(key).distinct().join(listed, key, "left_anti").withColumn(name, F.lit(False))
+    marked = split_join(rows, broadcast_if_small(missing), key, "left")
+    return marked.withColumn(name, F.coalesce(name, F.col(key).isNotNull()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, which starts from the files' sizes, is within the session's broadcast limit."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

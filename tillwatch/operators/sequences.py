@@ -6,13 +6,14 @@ slices, work inside the slices, and pass only one summary row per slice between
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import is_true, maxima, minima
 from tillwatch.functions.dates import time_slice
-from tillwatch.operators.joins import split_join
+from tillwatch.operators.joins import broadcast_if_small, split_join
 
 
 def minute_slices(time: str) -> Column:
@@ -29,6 +30,46 @@ def _rows_after(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
+class _Scan(NamedTuple):
+    keys: Sequence[str]
+    order: Sequence[str]
+    sum_before: Mapping[str, Column]
+    min_after: Mapping[str, Column]
+
+    def within(self, partition: Sequence[str]) -> dict[str, Column]:
+        """The results as plain windows over the given partition."""
+        before, after = _rows_before(partition, self.order), _rows_after(partition, self.order)
+        return {
+            **{name: F.zeroifnull(F.sum(value).over(before)) for name, value in self.sum_before.items()},
+            **{name: F.min(value).over(after) for name, value in self.min_after.items()},
+        }
+
+    def across(self, rows: DataFrame, slices: Column) -> DataFrame:
+        """Add the results from a scan inside each slice and a second one over the slices' totals."""
+        in_slice, sliced = [*self.keys, "_slice"], rows.withColumn("_slice", slices)
+        totals = sliced.groupBy(*in_slice).agg(
+            *(F.sum(value).alias(name) for name, value in self.sum_before.items()),
+            *(F.min(value).alias(name) for name, value in self.min_after.items()),
+        )
+        other_slices = F.struct(
+            *(F.sum(name).over(_rows_before(self.keys, ["_slice"])).alias(name) for name in self.sum_before),
+            *(F.min(name).over(_rows_after(self.keys, ["_slice"])).alias(name) for name in self.min_after),
+        )
+        own = self.within(in_slice)
+        return sliced.join(totals.select(*in_slice, other_slices.alias("_others")), in_slice).select(
+            *rows.columns,
+            *((own[name] + F.zeroifnull(f"_others.{name}")).alias(name) for name in self.sum_before),
+            *(F.least(own[name], f"_others.{name}").alias(name) for name in self.min_after),
+        )
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_from: int) -> DataFrame:
+    """The keys with roughly `hot_from` rows or more. An estimate will do: it picks a key's route, not its result."""
+    fraction = min(1.0, 100 / hot_from)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    return broadcast_if_small(counts.where(F.col("count") >= hot_from * fraction).drop("count"))
+
+
 def sliced_scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -36,31 +77,20 @@ def sliced_scan(
     order: Sequence[str],
     sum_before: Mapping[str, Column] | None = None,
     min_after: Mapping[str, Column] | None = None,
+    hot_from: int = 20_000,
 ) -> DataFrame:
-    """Add, for each row, sums over the earlier rows and minima over the later rows of its key.
+    """Add, for each distinct row, sums over the earlier rows and minima over the later rows of its key.
+
+    `order` must tell a key's distinct rows apart, and `slices` must never decrease along it. Neither the keys
+    nor the slices may be null. A sum over no rows is 0 and a minimum over none is null.
 
-    `order` must tell a key's rows apart, and `slices` must never decrease along it. Neither the keys nor
-    the slices may be null. A sum over no rows is 0 and a minimum over none is null.
+    Only keys with about `hot_from` rows or more are cut into slices. All others take a single shuffle.
     """
-    sum_before, min_after = sum_before or {}, min_after or {}
-    in_slice = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", slices)
-    per_slice = sliced.groupBy(*in_slice).agg(
-        *(F.sum(value).alias(name) for name, value in sum_before.items()),
-        *(F.min(value).alias(name) for name, value in min_after.items()),
-    )
-    other_slices = F.struct(
-        *(F.sum(name).over(_rows_before(keys, ["_slice"])).alias(name) for name in sum_before),
-        *(F.min(name).over(_rows_after(keys, ["_slice"])).alias(name) for name in min_after),
-    )
-    results = {}
-    for name, value in sum_before.items():
-        own_slice = F.sum(value).over(_rows_before(in_slice, order))
-        results[name] = F.zeroifnull(own_slice) + F.zeroifnull(f"_other_slices.{name}")
-    for name, value in min_after.items():
-        results[name] = F.least(F.min(value).over(_rows_after(in_slice, order)), f"_other_slices.{name}")
-    joined = sliced.join(per_slice.select(*in_slice, other_slices.alias("_other_slices")), in_slice)
-    return joined.withColumns(results).select(*rows.columns, *results)
+    scan, hot = _Scan(keys, order, sum_before or {}, min_after or {}), _hot_keys(rows, keys, hot_from)
+    ordinary = split_join(rows, hot, keys, "left_anti").repartition(*keys).distinct().withColumns(scan.within(keys))
+    if hot.isEmpty():
+        return ordinary
+    return ordinary.unionByName(scan.across(split_join(rows, hot, keys, "left_semi").distinct(), slices))
 
 
 def followed_within(

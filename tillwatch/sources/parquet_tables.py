@@ -10,20 +10,20 @@ from tillwatch.sources.files import child, names_in
 from tillwatch.sources.workspace import checkpoint
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_others: bool = False) -> None:
-    """Replace a table or, with `keep_others`, only those of its partitions that `rows` has rows for.
+def gathered_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows for writing: a small partition becomes one file and a large one is split between tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
-    Rows are rebalanced first: a small partition becomes one file and a large one is split between tasks.
-    """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), keep_others: bool = False) -> None:
+    """Replace a table or, with `keep_others`, only those of its partitions that `rows` has rows for."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.partitionBy(*partition_by).parquet(path)
 
 
 def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table and return its rows as stored."""
-    write_table(rows, path, partition_by)
+    write_table(gathered_by(rows, partition_by), path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
@@ -39,5 +39,5 @@ def store_dates(rows: DataFrame, path: str, column: str, dates: Sequence[date])
         filled = {f"{column}={row[column]}" for row in rows.select(column).distinct().collect()}
         for partition in stored - filled:
             write_table(rows.drop(column).limit(0), child(path, partition))
-    write_table(rows, path, [column], keep_others=True)
+    write_table(gathered_by(rows, [column]), path, [column], keep_others=True)
     return spark.read.schema(rows.schema).parquet(path).where(F.col(column).isin(*dates)).select(rows.columns)

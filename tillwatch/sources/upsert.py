@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.sources.files import child, exists, names_in, write_text
 from tillwatch.sources.literals import literal_rows
-from tillwatch.sources.parquet_tables import write_table
+from tillwatch.sources.parquet_tables import gathered_by, write_table
 from tillwatch.sources.workspace import checkpoint
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -27,7 +27,7 @@ def id_blocks(key: str) -> Partitioning:
 
     Runs of about a million consecutive ids stay together, so a load of recently issued ids touches few.
     """
-    return Partitioning("id_block", F.pmod(F.shiftright(key, 20), F.lit(1024)))
+    return Partitioning("id_block", F.pmod(F.shiftright(F.zeroifnull(key), 20), F.lit(1024)))
 
 
 def add_up(keys: Sequence[str], measures: Sequence[Column]) -> Merge:
@@ -66,7 +66,13 @@ class UpsertTable:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the named ones; none before the first load."""
-        return self._read(self._rows, partitions) if exists(self._spark, self._applied) else self._no_rows
+        if not exists(self._spark, self._applied):
+            return self._no_rows
+        rows = self._files(self._rows)
+        if partitions is not None:
+            (name,) = self._partition
+            rows = rows.where(F.col(name).isin(*partitions))
+        return rows.select(self._no_rows.columns)
 
     def last_load(self) -> int | None:
         """The highest number among the applied loads."""
@@ -92,7 +98,7 @@ class UpsertTable:
     def _finish_staged_load(self) -> None:
         for load in map(int, names_in(self._spark, self._staged_for)):
             if not self._is_applied(load):
-                self._write(self._read(self._staged), self._rows, keep_others=True)
+                write_table(self._files(self._staged), self._rows, list(self._partition), keep_others=True)
                 self._note_applied(load)
 
     def _is_applied(self, load: int) -> bool:
@@ -101,13 +107,9 @@ class UpsertTable:
     def _note_applied(self, load: int) -> None:
         write_text(self._spark, child(self._applied, str(load)))
 
-    def _read(self, path: str, partitions: Sequence | None = None) -> DataFrame:
-        rows = self._spark.read.schema(self._no_rows.withColumns(self._partition).schema).parquet(path)
-        if partitions is not None:
-            (name,) = self._partition
-            rows = rows.where(F.col(name).isin(*partitions))
-        return rows.select(self._no_rows.columns)
+    def _files(self, path: str) -> DataFrame:
+        return self._spark.read.schema(self._no_rows.withColumns(self._partition).schema).parquet(path)
 
-    def _write(self, rows: DataFrame, path: str, keep_others: bool = False) -> None:
-        rows = rows.to(self._no_rows.schema).withColumns(self._partition)
-        write_table(rows, path, list(self._partition), keep_others)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows, partition_by = rows.to(self._no_rows.schema).withColumns(self._partition), list(self._partition)
+        write_table(gathered_by(rows, partition_by), path, partition_by)

@@ -23,10 +23,11 @@ from tillwatch.plans.link_log import (
     user_names,
 )
 from tillwatch.settings import DEFAULTS, Settings
-from tillwatch.sources.files import Location, child
+from tillwatch.sources.files import Location, child, exists
+from tillwatch.sources.parquet_tables import gathered_by
 from tillwatch.sources.tables import Source, open_tables
 from tillwatch.sources.upsert import Partitioning, UpsertTable, add_up, id_blocks
-from tillwatch.sources.workspace import checkpoint, output_folder
+from tillwatch.sources.workspace import output_folder
 from tillwatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 QUICK_UNLINK = timedelta(hours=24)
@@ -84,7 +85,7 @@ def stream_current_links(
 
 
 def find_quick_unlinks(changes: DataFrame) -> DataFrame:
-    """Among distinct `link_changes`: the links whose item is taken off that product within a day, and when."""
+    """Among `link_changes`: the links whose item is taken off that product within a day, and when."""
     unlinked_at = F.when(~F.col("is_link"), F.col(LOGGED_AT))
     # An unlink of the same instant sorts before the link, so only strictly later ones are seen.
     order = [LOGGED_AT, "is_link"]
@@ -97,17 +98,21 @@ def find_quick_unlinks(changes: DataFrame) -> DataFrame:
 
 
 def _with_neighbours(arrived: DataFrame, archive: str) -> DataFrame:
-    """Archive a batch's events and return them with the archived ones that they could pair with.
+    """Archive a batch's events and return them with the earlier ones that they could pair with.
 
     Only the weeks within a day of the batch are read. A replayed batch is archived again, which does no
-    harm because repeats are dropped here.
+    harm because repeated events count once.
     """
+    spark, related = arrived.sparkSession, arrived
     by_week = arrived.withColumn("event_week", week_of(LOGGED_AT))
-    by_week.hint("rebalance", "event_week").write.mode("append").partitionBy("event_week").parquet(archive)
-    reach = F.array(week_of(F.col(LOGGED_AT) - QUICK_UNLINK), week_of(F.col(LOGGED_AT) + QUICK_UNLINK))
-    weeks = [row[0] for row in arrived.select(F.explode(reach)).distinct().collect()]
-    nearby = arrived.sparkSession.read.schema(by_week.schema).parquet(archive).where(F.col("event_week").isin(*weeks))
-    return split_join(nearby, arrived.select(*_PAIR).distinct(), _PAIR, "left_semi").select(arrived.columns).distinct()
+    if exists(spark, archive):
+        reach = F.array(week_of(F.col(LOGGED_AT) - QUICK_UNLINK), week_of(F.col(LOGGED_AT) + QUICK_UNLINK))
+        weeks = [row[0] for row in arrived.select(F.explode(reach)).distinct().collect()]
+        nearby = spark.read.schema(by_week.schema).parquet(archive).where(F.col("event_week").isin(*weeks))
+        of_same_pairs = split_join(nearby, arrived.select(*_PAIR).distinct(), _PAIR, "left_semi")
+        related = arrived.union(of_same_pairs.select(arrived.columns))
+    gathered_by(by_week, ["event_week"]).write.mode("append").partitionBy("event_week").parquet(archive)
+    return related
 
 
 def stream_quick_unlinks(
@@ -122,7 +127,7 @@ def stream_quick_unlinks(
     keep_earliest = add_up([*_PAIR, "linked_at"], minima("unlinked_at", "seconds_linked"))
 
     def apply(changes: DataFrame, batch: int) -> None:
-        related = _with_neighbours(checkpoint(changes.distinct()), child(folder, "events"))
+        related = _with_neighbours(changes, child(folder, "events"))
         table.upsert(find_quick_unlinks(related), keep_earliest, batch)
 
     events = open_tables(spark, source).stream("link_events", pace.read_options)

@@ -19,7 +19,7 @@ from tillwatch.plans.receipt_lines import SOLD_AT, is_delivery, net_amount
 from tillwatch.settings import DEFAULTS, Settings
 from tillwatch.sources.files import Location, child
 from tillwatch.sources.tables import Source, open_tables
-from tillwatch.sources.upsert import Partitioning, UpsertTable, add_up, replace_all, replace_by
+from tillwatch.sources.upsert import Partitioning, UpsertTable, add_up, id_blocks, replace_all, replace_by
 from tillwatch.sources.workspace import checkpoint, output_folder
 from tillwatch.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -118,7 +118,7 @@ def stream_new_store_monitor(
     customers, chains = tables["customers"], new_stores.chain_sizes(tables["stores"])
     added = new_stores.newly_added(tables["stores"], weeks, settings)
     folder = output_folder(spark, output_dir, "live_store_alerts", str(settings.run_date))
-    receipts = UpsertTable(spark, child(folder, "receipts"), _RECEIPTS_SCHEMA)
+    receipts = UpsertTable(spark, child(folder, "receipts"), _RECEIPTS_SCHEMA, id_blocks("receipt_id"))
     states = UpsertTable(spark, child(folder, "state_sales"), _STATE_SALES_SCHEMA)
     merge_receipts = add_up(new_stores.RECEIPT, new_stores.receipt_measures())
     merge_states = add_up(new_stores.STATE_WEEK, sums("state_sales"))
