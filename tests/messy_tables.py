@@ -4,7 +4,7 @@ All names, addresses and damaged texts here are made up for the tests.
 """
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 RUN_MORNING = datetime(2024, 7, 1)
 STATES = ["WA", "WA", "OR", "wa", ""]
@@ -35,7 +35,8 @@ def messy_rows(seed):
         return RUN_MORNING - timedelta(rng.choice(DAYS_BACK)) + rng.choice(TIMES_OF_DAY) + rng.choice(NUDGES)
 
     def arrival(time):
-        return (time or RUN_MORNING) + timedelta(hours=rng.choice([-24, 0, 5, 29, 48, 53, 197, 500])) + rng.choice(NUDGES)
+        delay = timedelta(hours=rng.choice([-24, 0, 5, 29, 48, 53, 197, 500]))
+        return (time or RUN_MORNING) + delay + rng.choice(NUDGES)
 
     def with_repeats(rows):
         rows += rng.choices(rows, k=len(rows) // 8)
@@ -128,7 +129,7 @@ def messy_rows(seed):
             "productid": pick(range(1, 3) if busy else range(3, 44)),
         }
 
-    births = [date(2006, 7, 1), date(2006, 7, 2), date(1994, 7, 1), date(1994, 7, 2), date(1964, 2, 29), date(1900, 1, 1)]
+    births = ["2006-07-01", "2006-07-02", "1994-07-01", "1994-07-02", "1964-02-29", "1900-01-01"]
     return {
         "product_sales": with_repeats([line() for _ in range(1200)]),
         "fact_daily_product_sales": with_repeats([figure() for _ in range(2000)]),
@@ -144,7 +145,8 @@ def messy_rows(seed):
         "products": [product(product_id) for product_id in range(1, 41)],
         "link_events": with_repeats([event() for _ in range(900)]),
         "categories": [
-            {"category_id": key, "category": name} for key, name in enumerate(["Flower", "Flower", "Oil", None, "Edible"], 1)
+            {"category_id": key, "category": name}
+            for key, name in enumerate(["Flower", "Flower", "Oil", None, "Edible"], 1)
         ],
         "brands": [{"brand_id": key, "name": pick(BRANDS)} for key in range(1, 28)],
         "dim_brand": [{"brand_id": key, "name": pick([*BRANDS, *"FGHIJKLMNOP"])} for key in range(3, 31)],

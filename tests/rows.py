@@ -44,6 +44,11 @@ def event(action, time, **other):
 
 TWO_BRANDS = [product_key(1, "Acme"), product_key(2, "Birch")]
 # Acme's share goes from a half to three quarters.
-ACME_GAINS = [figure(1, PRIOR_DAY, 50), figure(2, PRIOR_DAY, 50), figure(1, CURRENT_DAY, 75), figure(2, CURRENT_DAY, 25)]
+ACME_GAINS = [
+    figure(1, PRIOR_DAY, 50),
+    figure(2, PRIOR_DAY, 50),
+    figure(1, CURRENT_DAY, 75),
+    figure(2, CURRENT_DAY, 25),
+]
 # The first customer has no demographics, the second has.
 CUSTOMERS = [{"customer_key": 1}, {"customer_key": 2, "gender": "F", "dob": "1990-01-01"}]

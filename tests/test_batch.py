@@ -73,7 +73,8 @@ def test_a_report_that_dies_among_its_rows_leaves_no_files(spark, sample_data, t
         comments = "if(imported_product_id % 10 = 0, raise_error('unreadable'), flag_comments) AS flag_comments"
         return items.selectExpr(*items.drop("flag_comments").columns, comments)
 
-    result = weekly_monitoring_batch(spark, changed_tables(spark, sample_data, imported_products=with_unreadable_row), tmp_path)
+    source = changed_tables(spark, sample_data, imported_products=with_unreadable_row)
+    result = weekly_monitoring_batch(spark, source, tmp_path)
     assert [row.report for row in result.collect() if row.status == "failed"] == ["flagged_items"]
     assert not (tmp_path / RUN / "flagged_items").exists()
     assert len(csv_records(tmp_path / RUN / "manifest")) == len(REPORTS)

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +7,7 @@ from tests.rows import ACME_GAINS, TWO_BRANDS
 from tests.support import add_rows, csv_records
 from tillwatch import AlertRule, Settings, StoreThresholds
 from tillwatch.cli import main
+from tillwatch.jobs import all_jobs, purpose
 
 
 def run(*arguments):
@@ -49,3 +51,8 @@ def test_settings_are_built_from_json():
 def test_wrong_settings_are_refused_by_name(wrong):
     with pytest.raises((TypeError, ValueError), match=next(iter(wrong))):
         Settings.from_mapping(wrong)
+
+
+def test_every_job_is_documented_with_its_purpose():
+    documented = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name, job in all_jobs().items() if f"`{name}`" not in documented or not purpose(job)] == []

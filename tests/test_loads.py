@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import TWO_BRANDS, figure, line
+from tests.rows import ACME_GAINS, PRIOR_DAY, TWO_BRANDS, figure, line
 from tests.support import add_rows, assert_matches_definition, assert_same_rows, file_stamps, on, values
 from tillwatch import Settings, Tables
 from tillwatch.history.backfills import brand_share_shift_backfill, new_store_monitor_backfill
 from tillwatch.loads.exports import menu_csv_roundtrip
 from tillwatch.loads.receipts import receipt_line_load
-from tillwatch.loads.weekly_upserts import daily_sales_upsert, first_last_sale_merge
+from tillwatch.loads.weekly_upserts import daily_sales_upsert, first_last_sale_merge, incremental_share_shift
 from tillwatch.reports.brand_alerts import find_share_shifts
 
 NEXT_WEEK = Settings(run_date=on("2024-07-08"))
@@ -55,17 +55,27 @@ def test_next_weeks_merge_needs_no_history_and_lets_a_late_row_move_the_first_sa
     history = [figure(key, day, 1, loaded_at=day) for key in (1, 2) for day in ("2024-03-01", "2024-06-01")]
     first_last_sale_merge(spark, tables(dim_product=TWO_BRANDS, fact_daily_product_sales=history), tmp_path)
     late = [figure(1, "2024-02-01", 1, loaded_at="2024-07-02"), figure(2, "2024-04-01", 1, loaded_at="2024-07-02")]
-    merged = first_last_sale_merge(spark, tables(dim_product=TWO_BRANDS, fact_daily_product_sales=late), tmp_path, NEXT_WEEK)
+    only_late = tables(dim_product=TWO_BRANDS, fact_daily_product_sales=late)
+    merged = first_last_sale_merge(spark, only_late, tmp_path, NEXT_WEEK)
     assert values(merged, "brand", "first_sale", "last_sale", "change_type") == [
         ("Acme", on("2024-02-01"), on("2024-06-01"), "updated"),
         ("Birch", on("2024-03-01"), on("2024-06-01"), "unchanged"),
     ]
 
 
+def test_incremental_alerts_know_a_first_sale_that_has_left_the_source(spark, tables, tmp_path):
+    history = [figure(1, "2024-03-01", 1, loaded_at="2024-03-02")]
+    last_week = Settings(run_date=on("2024-06-24"))
+    then, now = (tables(dim_product=TWO_BRANDS, fact_daily_product_sales=rows) for rows in (history, ACME_GAINS))
+    incremental_share_shift(spark, then, tmp_path, last_week)
+    alerts = incremental_share_shift(spark, now, tmp_path)
+    assert values(alerts, "brand", "first_sale") == [("Acme", on("2024-03-01")), ("Birch", on(PRIOR_DAY))]
+
+
 @pytest.mark.parametrize("period_days", [7, 10])
 def test_a_backfilled_week_equals_the_run_on_what_was_loaded_that_morning(spark, messy_data, period_days):
     tables, week = Tables.in_folder(spark, messy_data), on("2024-06-24")
-    loaded = tables["fact_daily_product_sales"].where(F.col("loaded_at") <= F.lit(f"{week} 05:00").cast("timestamp_ntz"))
+    loaded = tables["fact_daily_product_sales"].where(f"loaded_at <= TIMESTAMP_NTZ '{week} 05:00:00'")
     then = Tables.of(fact_daily_product_sales=loaded, dim_product=tables["dim_product"])
     expected = find_share_shifts(then, Settings(run_date=week, period_days=period_days)).collect()
     history = brand_share_shift_backfill(spark, tables, settings=Settings(period_days=period_days), weeks=3)

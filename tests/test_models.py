@@ -8,14 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import PRIOR_DAY, event, figure, item, line, product_key
+from tests.rows import PRIOR_DAY, event, figure, item, line, product_key, store
 from tests.support import assert_same_rows, at, changed_tables, on, run_sql, values
 from tillwatch import Tables
 from tillwatch.models.categories import item_category_model, predict_categories
 from tillwatch.models.forecast import brand_sales_forecast
 from tillwatch.models.matcher import item_product_matcher
-from tillwatch.models.segments import HABITS, store_segments
+from tillwatch.models.segments import HABITS, compare_with_peers, store_segments
 from tillwatch.models.unlink_risk import unlink_risk_model
+from tillwatch.sources.literals import literal_rows
 
 LONG_AGO = "2024-02-01"
 
@@ -41,7 +42,8 @@ class TestCategoryModel:
         lookup = mean(label in dict(seen[text].most_common(1)) for early, text, label in labelled if not early)
 
         rows = item_category_model(spark, sample_data).collect()
-        judged = [(row.predicted_category == row.actual_category, row.confidence) for row in rows if row.actual_category]
+        with_label = [row for row in rows if row.actual_category]
+        judged = [(row.predicted_category == row.actual_category, row.confidence) for row in with_label]
         assert len(judged) == sum(not early for early, *_ in labelled)
         assert mean(right for right, _ in judged) > max(lookup, 0.9)
         assert mean(confidence - right for right, confidence in judged) == pytest.approx(0, abs=0.05)
@@ -62,7 +64,8 @@ class TestCategoryModel:
         )
         columns = ("imported_product_id", "predicted_category")
         assert values(item_category_model(spark, source, tmp_path), *columns) == [(10, "Flower"), (11, "Edible")]
-        items, saved = Tables.in_folder(spark, source)["imported_products"], spark.read.parquet(f"{tmp_path}/category_model")
+        items = Tables.in_folder(spark, source)["imported_products"]
+        saved = spark.read.parquet(f"{tmp_path}/category_model")
         assert values(predict_categories(items, saved), *columns)[2:4] == [(2, "Flower"), (3, "Edible")]
 
     def test_without_training_items_nothing_is_predicted(self, spark, tables):
@@ -78,7 +81,8 @@ class TestProductMatcher:
             scores[row.proposed_product_id == row.recorded_product_id].append(row.match_score or 0)
         assert len(scores[True]) > 5 * len(scores[False]) > 0
         assert mean(scores[True]) > mean(scores[False])
-        assert all(row.match_score is None if row.proposed_product_id is None else 0 < row.match_score <= 1 for row in rows)
+        assert all((row.match_score is None) == (row.proposed_product_id is None) for row in rows)
+        assert all(0 < row.match_score <= 1 for row in rows if row.proposed_product_id)
 
         blind = changed_tables(spark, sample_data, imported_products=unlinked_from("2024-06-24"))
         assert_same_rows([row[:3] for row in item_product_matcher(spark, blind).collect()], [row[:3] for row in rows])
@@ -123,7 +127,11 @@ class TestUnlinkRisk:
         assert risks == pytest.approx({row[:3]: row.risk for row in rows}, abs=1e-9)
 
     def test_without_earlier_links_the_risk_is_even(self, spark, tables):
-        events = [event("Link", PRIOR_DAY), event("Link", PRIOR_DAY, userid=None), event("Unlink", "2024-07-02", productid=None)]
+        events = [
+            event("Link", PRIOR_DAY),
+            event("Link", PRIOR_DAY, userid=None),
+            event("Unlink", "2024-07-02", productid=None),
+        ]
         source = tables(products=[{"product_id": 1}], imported_products=[item(1)], link_events=events)
         assert_same_rows(unlink_risk_model(spark, source).collect(), [(1, 1, at(PRIOR_DAY), 0.5, True)])
 
@@ -177,7 +185,8 @@ class TestSegments:
         )
         rows = store_segments(spark, sample_data).collect()
         assert_same_rows([row[:-1] for row in rows], expected)
-        habits, segments = np.array([[row[name] for name in HABITS] for row in rows]), np.array([row[-1] for row in rows])
+        habits = np.array([[row[name] for name in HABITS] for row in rows])
+        segments = np.array([row.segment for row in rows])
         points = (habits - habits.mean(0)) / habits.std(0)
         means = np.array([points[segments == segment].mean(0) for segment in range(4)])
         assert (((points[:, None] - means) ** 2).sum(2).argmin(1) == segments).mean() >= 0.97
@@ -188,3 +197,14 @@ class TestSegments:
         lines = [line(store_id, PRIOR_DAY, receipt_id=n) for store_id in range(stores) for n in range(10)]
         too_few_receipts = [line(99, PRIOR_DAY, receipt_id=n % 9) for n in range(20)]
         assert values(store_segments(spark, tables(product_sales=lines + too_few_receipts)), "segment") == [0] * stores
+
+    def test_a_new_store_is_held_against_the_older_stores_of_its_own_segment(self, spark, tables):
+        sales = {1: [10], 2: [20, 10], 3: [], 4: [None], 5: [30], 6: [70]}
+        source = tables(
+            stores=[*map(store, (1, 2, 3, 4)), *(store(store_id, "2024-06-01") for store_id in (2, 5, 5, 6))],
+            product_sales=[line(store_id, PRIOR_DAY, price) for store_id, prices in sales.items() for price in prices],
+        )
+        source = Tables.in_folder(spark, source)
+        segments = literal_rows(spark, [(key, int(key == 6)) for key in sales], "store_id bigint, segment int")
+        compared = compare_with_peers(segments, source["product_sales"], source["stores"], on("2024-06-01"))
+        assert values(compared, "store_id", "peers", "sales_index") == [(5, 2, 1.5), (6, 0, None)]

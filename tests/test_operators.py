@@ -49,7 +49,8 @@ def random_events(seed, count=300):
 def test_split_join_gives_the_rows_of_a_plain_join(spark, how):
     keys = [(number, name) for number in (None, -(2**63), -1, 0, 2**63 - 1) for name in (None, "", "a")]
     rows = literal_rows(spark, keys * 2, "number bigint, name string")
-    lookup = literal_rows(spark, [(*key, n) for n, key in enumerate(keys[::2] * 2)], "number bigint, name string, n int")
+    numbered = [(*key, n) for n, key in enumerate(keys[::2] * 2)]
+    lookup = literal_rows(spark, numbered, "number bigint, name string, n int")
     on_both = ["number", "name"]
     assert_same_rows(split_join(rows, lookup, on_both, how).collect(), rows.join(lookup, on_both, how).collect())
 

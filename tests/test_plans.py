@@ -8,6 +8,7 @@ from tests.support import configured, final_plan
 from tillwatch import Settings, Tables
 from tillwatch.analysis.brands import brand_period_compare
 from tillwatch.history.backfills import replay_share_shifts
+from tillwatch.operators import joins
 from tillwatch.quality.links import link_audit_stratified_sample
 from tillwatch.quality.source_tables import orphan_key_audit
 from tillwatch.reports.brand_alerts import find_share_shifts
@@ -28,9 +29,14 @@ def scans(result, table):
     return re.findall(rf"FileScan .*/{table}\.parquet.*", final_plan(result))
 
 
-def test_brand_alerts_and_their_backfill_read_the_figures_once(source):
-    (scan,) = scans(find_share_shifts(source, SETTINGS), "fact_daily_product_sales")
-    assert "loaded_at" not in scan
+def test_brand_alerts_read_each_figure_once_and_no_amounts_of_the_history(source):
+    recent, history = scans(find_share_shifts(source, SETTINGS), "fact_daily_product_sales")
+    assert "GreaterThanOrEqual(sold_on,2024-06-17)" in recent and "loaded_at" not in recent
+    assert "LessThan(sold_on,2024-06-17)" in history
+    assert history.endswith("struct<state:string,insights_product_key:bigint,sold_on:date>")
+
+
+def test_a_backfill_of_many_weeks_reads_the_figures_once(source):
     assert len(scans(replay_share_shifts(source, 25, SETTINGS), "fact_daily_product_sales")) == 1
 
 
@@ -56,5 +62,6 @@ def test_samples_are_cut_down_before_any_shuffle_gathers_them(spark, source):
 
 
 @pytest.mark.parametrize("report", [find_flagged_items, find_unlink_events, draw_link_audit, find_share_shifts])
-def test_no_source_table_is_forced_into_a_broadcast(source, report):
+def test_nothing_is_broadcast_when_nothing_is_small_enough(source, report, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     assert "Broadcast" not in final_plan(report(source, SETTINGS))

@@ -1,5 +1,7 @@
 """The eight weekly reports on rows that sit exactly on their rules' edges, with results worked out by hand."""
 
+import itertools
+
 import pytest
 
 from tests.rows import (
@@ -28,7 +30,8 @@ RUN = "run_date=2024-07-01"
 
 def test_flags_from_outside_in_the_last_week_appear_once_per_store_listing(spark, tables):
     def flag(item_id, **other):
-        return item(item_id, **{"flagged": True, "flagged_date": "2024-06-24", "flagged_by": "bo@shop.example", **other})
+        usual = {"flagged": True, "flagged_date": "2024-06-24", "flagged_by": "bo@shop.example"}
+        return item(item_id, **{**usual, **other})
 
     source = tables(
         stores=[store(1), store(2), store(2)],
@@ -80,7 +83,7 @@ def test_the_audit_draws_a_hundred_candidates_evenly_and_publishes_those(spark,
 
 
 def test_alert_rules_go_by_category_prior_rank_and_size_of_the_move(spark, tables):
-    cases = [(name, rank, gain) for name in ("Flower", "Oil", "Seeds") for rank in (10, 11, 30, 31) for gain in (4, 5, 9, 10)]
+    cases = list(itertools.product(("Flower", "Oil", "Seeds"), (10, 11, 30, 31), (4, 5, 9, 10)))
     products, figures = [], []
     for number, (category, rank, gain) in enumerate(cases):
         # Each case has its own state. Its last brand rises from nothing to `gain` points.
@@ -160,7 +163,12 @@ def test_new_brands_are_dated_by_known_stores_and_list_undated_items_too(spark,
 def test_a_new_store_is_measured_on_known_customers_inside_the_window(spark, tables, stand_in, demographic_share):
     source = tables(
         customers=CUSTOMERS,
-        stores=[store(1, "2024-06-30"), store(2, "2024-06-23"), store(3, "2024-07-01"), store(4, CURRENT_DAY, active=0)],
+        stores=[
+            store(1, "2024-06-30"),
+            store(2, "2024-06-23"),
+            store(3, "2024-07-01"),
+            store(4, CURRENT_DAY, active=0),
+        ],
         product_sales=[
             line(1, "2024-05-31 23:59:59", 1000),
             line(1, "2024-06-01", 10, customer_key=2),
@@ -177,7 +185,8 @@ def test_a_new_store_is_measured_on_known_customers_inside_the_window(spark, tab
 def test_a_new_store_has_to_exceed_a_threshold_not_just_reach_it(spark, tables):
     def receipts(store_id, price=1, described=4, delivered=2):
         marks = ({"customer_key": 1 + (n < described), "is_delivery": int(n < delivered)} for n in range(20))
-        return [line(store_id, PRIOR_DAY, price, company_id=store_id, receipt_id=n, **m) for n, m in enumerate(marks, 1)]
+        usual = line(store_id, PRIOR_DAY, price, company_id=store_id)
+        return [{**usual, "receipt_id": number, **mark} for number, mark in enumerate(marks, 1)]
 
     # With 12,000 of sales in the state, the usual receipts reach every threshold exactly.
     lines = [*receipts(1), *receipts(2, price=2), *receipts(3, described=5), *receipts(4, delivered=3), *receipts(5)]
@@ -190,7 +199,7 @@ def test_a_new_store_has_to_exceed_a_threshold_not_just_reach_it(spark, tables):
 
 
 @pytest.mark.parametrize("report", [brand_share_shift, link_audit_sample, new_store_monitor])
-def test_an_alert_without_rows_is_not_published_and_leaves_no_stale_ones(spark, messy_data, empty_data, tmp_path, report):
+def test_an_empty_alert_is_not_published_and_leaves_no_stale_rows(spark, messy_data, empty_data, tmp_path, report):
     folder = tmp_path / RUN / report.__name__
     report(spark, empty_data, tmp_path)
     assert not folder.exists()

@@ -101,7 +101,8 @@ def test_frequent_brands_are_all_found_and_rare_ones_are_not(spark, source):
 
 @pytest.mark.parametrize("source", ["sample_data", "messy_data"], indirect=True)
 def test_the_stratified_audit_draws_ten_per_category_with_weights_that_add_up(spark, source):
-    _, candidates = run_sql(f"SELECT imported_product_id, predicted_category FROM ({definition('audit_candidates')})", source)
+    statement = f"SELECT imported_product_id, predicted_category FROM ({definition('audit_candidates')})"
+    _, candidates = run_sql(statement, source)
     sizes = Counter(category for _, category in candidates)
     sample = link_audit_stratified_sample(spark, source)
     drawn = values(sample, "imported_product_id", "predicted_category")

@@ -29,7 +29,8 @@ def test_a_table_with_wrong_columns_is_refused_by_name(spark):
 
 
 def test_extra_columns_their_order_and_their_case_do_not_matter(spark):
-    brands = Tables.of(brands=literal_rows(spark, [("Acme", 1, 7)], "NAME string, extra int, Brand_Id bigint"))["brands"]
+    stored = literal_rows(spark, [("Acme", 1, 7)], "NAME string, extra int, Brand_Id bigint")
+    brands = Tables.of(brands=stored)["brands"]
     assert [row.asDict() for row in brands.collect()] == [{"brand_id": 7, "name": "Acme"}]
 
 
@@ -49,7 +50,8 @@ def test_lines_stored_by_sale_date_are_pruned_to_the_days_asked_for(spark, messy
 
 
 def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, tmp_path):
-    rows = literal_rows(spark, [(text, n, text) for n, text in enumerate(AWKWARD_TEXTS)], "text string, n int, last string")
+    at_both_ends = [(text, n, text) for n, text in enumerate(AWKWARD_TEXTS)]
+    rows = literal_rows(spark, at_both_ends, "text string, n int, last string")
     write_csv(rows, str(tmp_path / "out"))
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), rows.schema).collect(), rows.collect())
     assert Counter(record["last"] for record in csv_records(tmp_path / "out")) == Counter(AWKWARD_TEXTS)

@@ -97,7 +97,8 @@ def test_a_late_event_does_not_overwrite_the_current_link(feed):
 def test_an_unlink_may_arrive_before_its_link_and_lie_in_the_next_week(feed):
     deliver = feed(link_log.stream_quick_unlinks)
     assert deliver(event("Unlink", "2024-06-24 12:00")).isEmpty()
-    assert values(deliver(event("Link", "2024-06-23 12:00"), event("Link", "2024-06-23 11:59")), "seconds_linked") == [86_400]
+    links = event("Link", "2024-06-23 12:00"), event("Link", "2024-06-23 11:59")
+    assert values(deliver(*links), "seconds_linked") == [86_400]
     assert values(deliver(event("Unlink", "2024-06-24 00:00")), "seconds_linked") == [43_200, 43_260]
 
 

@@ -32,7 +32,8 @@ def verdicts(spark, tmp_path_factory):
         *(row for state in {*FAULTS, "real"} - {"missing_days"} for row in even_market(state)),
         *(figure(key, day, 100, state="repeated_rows", quantity=10) for key in ACME for day in CURRENT_WEEK),
         *(figure(key, DAYS[-1], -400, state="corrections", quantity=-40) for key in ACME),
-        *(row for row in even_market("missing_days") if row["insights_product_key"] in BIRCH or row["sold_on"] < DAYS[10]),
+        *(figure(key, day, 100, state="missing_days", quantity=10) for key in ACME for day in DAYS[:10]),
+        *(figure(key, day, 100, state="missing_days", quantity=10) for key in BIRCH for day in DAYS),
         figure(1, DAYS[-1], 9000, state="wrong_link"),
         *acme_sells_more("store_feed_gap", PRIOR_WEEK),
         *acme_sells_more("new_store", CURRENT_WEEK),

@@ -15,11 +15,12 @@ from tillwatch.plans.brand_sales import (
     MARKET_BRAND,
     PRODUCT,
     alerted_brands,
+    any_rule_fires,
     brand_rank,
     branded_products,
     dated_sales,
+    of_brands,
     period_measures,
-    products_of_brands,
     recent_comparison,
     recent_product_sales,
     weekly_brand_sales,
@@ -79,6 +80,27 @@ def weekly_share_moves(spark: SparkSession, source: Source, settings: Settings =
     )
 
 
+def alert_persistence(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, weeks_after: int = 4
+) -> DataFrame:
+    """Show for every past share move that meets the alert rules how much of it lasted through the next weeks.
+
+    `later_share` is the brand's mean share in the `weeks_observed` finished weeks that followed, with 0 for a
+    week without one. `persistence` is 1 if the share stayed where it had moved to and 0 if it went right back.
+    """
+    days = Window.partitionBy(*MARKET_BRAND).orderBy(F.unix_date("week_start"))
+    finished_since = F.floor(F.datediff(F.lit(monday_of(settings.run_date)), "week_start") / 7).cast("int") - 1
+    later_shares = F.zeroifnull(F.sum("market_share").over(days.rangeBetween(7, 7 * weeks_after)))
+    return (
+        weekly_share_moves(spark, source, settings)
+        .withColumn("weeks_observed", F.least(finished_since, F.lit(weeks_after)))
+        .withColumn("later_share", ratio(later_shares, "weeks_observed"))
+        .where(any_rule_fires(settings))
+        .select("week_start", *MARKET_BRAND, "market_share", "share_change", "weeks_observed", "later_share")
+        .withColumn("persistence", 1 + ratio(F.col("later_share") - F.col("market_share"), "share_change"))
+    )
+
+
 def alert_threshold_sweep(
     spark: SparkSession,
     source: Source,
@@ -114,9 +136,9 @@ def share_shift_product_drivers(
     """Name, for each brand alert, the products whose sales changed most."""
     tables = open_tables(spark, source)
     daily_sales, dim_product = tables["fact_daily_product_sales"], tables["dim_product"]
-    alerted = products_of_brands(dim_product, alerted_brands(daily_sales, dim_product, settings))
+    alerts = alerted_brands(daily_sales, dim_product, settings)
     changes = (
-        split_join(recent_product_sales(daily_sales, settings), alerted, ["state", PRODUCT])
+        of_brands(recent_product_sales(daily_sales, settings), dim_product, alerts)
         .withColumns({amount: money_or_zero(amount) for amount in ("prior_sales", "current_sales")})
         .withColumn("sales_change", money(F.col("current_sales") - F.col("prior_sales")))
     )

@@ -7,7 +7,7 @@ from tillwatch.functions.amounts import ratio
 from tillwatch.functions.columns import all_present, is_true
 from tillwatch.functions.dates import day_of
 from tillwatch.operators.joins import split_join
-from tillwatch.operators.lists import id_lists
+from tillwatch.operators.lists import id_lists, id_pages
 from tillwatch.plans.menu_items import ITEM, flagged_internally, linked_automatically, linked_recently, with_state
 from tillwatch.settings import DEFAULTS, Settings
 from tillwatch.sources.tables import Source, open_tables
@@ -45,7 +45,10 @@ def link_coverage(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 
 def product_variations(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every catalogue product the sorted list of its menu items, and the stores and spellings they span."""
+    """Give every catalogue product the sorted list of its menu items, and the stores and spellings they span.
+
+    A list is one cell, which holds some 250 million ids at the very most. `product_variation_pages` has no limit.
+    """
     tables = open_tables(spark, source)
     linked = tables["imported_products"].where(all_present("product_id"))
     spread = linked.groupBy("product_id").agg(
@@ -65,6 +68,13 @@ def product_variations(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def product_variation_pages(spark: SparkSession, source: Source) -> DataFrame:
+    """List every catalogue product's menu items in sorted pages, so that no row grows with the product."""
+    tables = open_tables(spark, source)
+    pages = id_pages(tables["imported_products"].where(all_present("product_id")), ["product_id"], ITEM)
+    return split_join(pages, tables["products"], "product_id", "left_semi").withColumnRenamed("ids", "item_ids")
+
+
 def flag_backlog(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Age all open flags per state and origin, including the old ones that the weekly export no longer shows."""
     tables = open_tables(spark, source)

@@ -1,13 +1,15 @@
 """Finding catalogue entries that should be merged, through chains of evidence of any length."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import all_present, minima
 from tillwatch.functions.text import folded
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import split_join
 from tillwatch.operators.partners import find_partners
 from tillwatch.plans.link_log import LINK, LOGGED_ITEM, LOGGED_PRODUCT
+from tillwatch.plans.menu_items import branded_items, with_state
 from tillwatch.settings import DEFAULTS, Settings
 from tillwatch.sources.tables import Source, open_tables
 
@@ -51,3 +53,29 @@ def brand_alias_groups(spark: SparkSession, source: Source, settings: Settings =
         .agg(F.count("*").alias("group_size"), F.zeroifnull(F.sum("count")).alias("group_products"))
     )
     return members.join(groups, "group_id").select("brand_id", *groups.columns)
+
+
+def false_new_brands(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the week's new brands in a state that were there before under an alias, and so are no news.
+
+    `known_as` is the alias that was linked there first, and `known_since` says when.
+    """
+    tables, pair = open_tables(spark, source), ("state", "brand")
+    names = tables["dim_brand"].where(all_present("name")).withColumnRenamed("name", "brand")
+    brands = names.join(brand_alias_groups(spark, tables, settings), "brand_id").select("brand_id", "brand", "group_id")
+    items = branded_items(tables["imported_products"], tables["products"].select("product_id", "brand_id"))
+    first_links = (
+        with_state(items, tables["stores"])
+        .where(all_present("state", "link_date"))
+        .groupBy("state", "brand_id")
+        .agg(F.min("link_date").alias("link_dt"))
+        .join(brands, "brand_id")
+    )
+    first_alias = F.struct(F.col("link_dt").alias("known_since"), F.col("brand").alias("known_as"))
+    return (
+        first_links.withColumn("first", F.min(first_alias).over(Window.partitionBy("state", "group_id")))
+        .groupBy(*pair)
+        .agg(*minima("link_dt", "first"))
+        .select(*pair, "link_dt", "first.known_as", "first.known_since")
+        .where((F.col("link_dt") >= settings.current_start) & (F.col("known_since") < settings.current_start))
+    )

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import all_present
 from tillwatch.functions.dates import day_of, monday_of, week_of
 from tillwatch.operators.joins import broadcast_if_small, split_join
-from tillwatch.plans.brand_sales import MARKET_BRAND, PRODUCT, sale_dates
+from tillwatch.plans.brand_sales import MARKET_BRAND, PRODUCT, brand_totals, sale_dates, share_shift_alerts
 from tillwatch.plans.receipt_lines import SOLD_AT, counts_for_insights, net_amount
 from tillwatch.settings import DEFAULTS, Settings
 from tillwatch.sources.files import Location
-from tillwatch.sources.tables import Source, open_tables
-from tillwatch.sources.upsert import Partitioning, UpsertTable, replace_by
+from tillwatch.sources.tables import Source, Tables, open_tables
+from tillwatch.sources.upsert import Partitioning, UpsertTable, replace_all
 from tillwatch.sources.workspace import output_folder
 
-_WEEK = timedelta(days=7)
+_DAY, _WEEK = timedelta(days=1), timedelta(days=7)
 _PRODUCT_DAY = ("state", PRODUCT, "sale_date")
 _DAILY_SALES_SCHEMA = """
     state string, insights_product_key bigint, sale_date date,
@@ -49,9 +49,9 @@ class Load(NamedTuple):
         """The rows of this load and of all earlier ones."""
         return rows if self.open_ended else rows.where(F.col("loaded_at") < self.until)
 
-    def own(self, rows: DataFrame) -> DataFrame:
-        """The rows of this load alone."""
-        return self.so_far(rows if self.since is None else rows.where(F.col("loaded_at") >= self.since))
+    def own(self, tables: Tables, name: str) -> DataFrame:
+        """A table's rows of this load alone."""
+        return tables.dated(name, "loaded_at", self.since, None if self.open_ended else self.until - _DAY)
 
 
 def _complete_before(table: UpsertTable) -> date | None:
@@ -70,6 +70,11 @@ def _change_type(inserted: Column, updated: Column) -> Column:
     return F.when(inserted, "inserted").when(updated, "updated").otherwise("unchanged").alias("change_type")
 
 
+def _usable(lines: DataFrame) -> DataFrame:
+    placed = lines.where(counts_for_insights() & all_present("state", PRODUCT, SOLD_AT))
+    return placed.withColumn("sale_date", day_of(SOLD_AT))
+
+
 def _product_days(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*_PRODUCT_DAY).agg(
         F.count("*").alias("line_count"),
@@ -80,16 +85,19 @@ def _product_days(lines: DataFrame) -> DataFrame:
     )
 
 
-def _restate(table: UpsertTable, lines: DataFrame, load: Load) -> None:
+def _restate(table: UpsertTable, tables: Tables, load: Load) -> None:
     """Total the days that a load brings, and once more those earlier product days for which it has late lines.
 
     Distinct stores cannot be added up from load to load, so such a product day is counted again from all
     its lines. Late lines are few; as long as their keys can be broadcast, history is filtered without a shuffle.
     """
     earlier = F.col("sale_date") < load.since
-    late = broadcast_if_small(load.own(lines).where(earlier).select(*_PRODUCT_DAY).distinct())
-    known = load.so_far(lines)
-    touched = known.where(~earlier).union(split_join(known.where(earlier), late, _PRODUCT_DAY, "left_semi"))
+    late_lines = _usable(load.own(tables, "product_sales")).where(earlier)
+    late = broadcast_if_small(late_lines.select(*_PRODUCT_DAY).distinct())
+    oldest = late.agg(F.min("sale_date")).first()[0] or load.since
+    history = _usable(load.so_far(tables.lines_dated(oldest, load.since - _DAY)))
+    new_days = _usable(load.so_far(tables.lines_dated(load.since)))
+    touched = new_days.union(split_join(history, late, _PRODUCT_DAY, "left_semi"))
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return split_join(stored.where(earlier), late, _PRODUCT_DAY, "left_anti").unionByName(changes)
@@ -105,18 +113,13 @@ def daily_sales_upsert(
     Returns the stored table with what the latest load did to each row. The source has to keep the lines of
     every day that may still be restated.
     """
-    path = output_folder(spark, output_dir, "daily_product_sales")
+    tables, path = open_tables(spark, source), output_folder(spark, output_dir, "daily_product_sales")
     table = UpsertTable(spark, path, _DAILY_SALES_SCHEMA, Partitioning("sale_week", week_of("sale_date")))
-    lines = (
-        open_tables(spark, source)["product_sales"]
-        .where(counts_for_insights() & all_present("state", PRODUCT, SOLD_AT))
-        .withColumn("sale_date", day_of(SOLD_AT))
-    )
     for load in due_loads(table, settings.run_date):
         if load.since is None:
-            table.upsert(_product_days(load.own(lines)), replace_by(_PRODUCT_DAY), load.number)
+            table.upsert(_product_days(_usable(load.own(tables, "product_sales"))), replace_all, load.number)
         else:
-            _restate(table, lines, load)
+            _restate(table, tables, load)
     latest = _complete_before(table) - _WEEK
     change_type = _change_type(F.col("first_arrival_week") >= latest, F.col("last_arrival_week") >= latest)
     return table.read().select(*_PRODUCT_DAY, "line_count", "store_count", "net_sales", change_type)
@@ -150,8 +153,22 @@ def first_last_sale_merge(
     table = UpsertTable(spark, output_folder(spark, output_dir, "brand_sale_dates"), _SALE_DATES_SCHEMA)
     for load in due_loads(table, settings.run_date):
         stamps = {"added_in": F.lit(load.number), "changed_in": F.lit(load.number)}
-        changes = sale_dates(load.own(tables["fact_daily_product_sales"]), tables["dim_product"], settings)
+        changes = sale_dates(load.own(tables, "fact_daily_product_sales"), tables["dim_product"], settings)
         table.upsert(changes.withColumns(stamps), _widen_sale_dates, load.number)
     latest = table.last_load()
     change_type = _change_type(F.col("added_in") == latest, F.col("changed_in") == latest)
     return table.read().select(*MARKET_BRAND, "first_sale", "last_sale", change_type)
+
+
+def incremental_share_shift(
+    spark: SparkSession, source: Source, output_dir: Location | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Raise the weekly brand alerts from the two periods and the stored sale dates, without reading all history.
+
+    The summary of `first_last_sale_merge` is brought up to date first. It keeps past sales under the brand
+    and category that their product had when they were loaded.
+    """
+    tables = open_tables(spark, source)
+    known_dates = first_last_sale_merge(spark, tables, output_dir, settings)
+    totals = brand_totals(tables["fact_daily_product_sales"], tables["dim_product"], settings, known_dates)
+    return share_shift_alerts(totals.withColumn("week", F.lit(settings.run_date)), settings)

@@ -30,7 +30,8 @@ def _all_time_sales(tables: Tables, settings: Settings) -> DataFrame:
 
 def average_item_prices(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each brand's long-run sales per unit in each market, to hold an alert's item price against."""
-    return _all_time_sales(open_tables(spark, source), settings).withColumn("aip", ratio("total_sales", "total_quantity"))
+    totals = _all_time_sales(open_tables(spark, source), settings)
+    return totals.withColumn("aip", ratio("total_sales", "total_quantity"))
 
 
 def long_run_ranks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,7 +81,8 @@ def fired_alert_rules(spark: SparkSession, source: Source, settings: Settings =
 def newly_sold_products(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the products that a state has figures for in the current week and had none for in the prior one."""
     recent = recent_sales(open_tables(spark, source)["fact_daily_product_sales"], settings)
-    return recent.where("in_current").select("state", PRODUCT).subtract(recent.where("in_prior").select("state", PRODUCT))
+    current, prior = (recent.where(period).select("state", PRODUCT) for period in ("in_current", "in_prior"))
+    return current.subtract(prior)
 
 
 def brand_stockists(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,8 +16,8 @@ def _line_totals() -> list[Column]:
     return [F.count("*").alias("line_count"), money(F.sum(net_amount())).alias("net_sales")]
 
 
-def _state_days(tables: Tables, in_window: Column) -> DataFrame:
-    lines = tables["product_sales"].where(in_window & all_present("state"))
+def _state_days(lines: DataFrame, in_window: Column) -> DataFrame:
+    lines = lines.where(in_window & all_present("state"))
     return lines.groupBy("state", day_of(SOLD_AT).alias("sale_date")).agg(*_line_totals())
 
 
@@ -27,18 +27,20 @@ def _store_lines(tables: Tables) -> DataFrame:
 
 def current_period_days(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each state's lines and net sales per day of the current period, the morning of the run included."""
-    return _state_days(open_tables(spark, source), trailing_window(SOLD_AT, settings.run_date, settings.period_days))
+    lines = open_tables(spark, source).lines_dated(settings.current_start)
+    return _state_days(lines, trailing_window(SOLD_AT, settings.run_date, settings.period_days))
 
 
 def prior_period_days(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each state's lines and net sales per day of the prior period."""
-    return _state_days(open_tables(spark, source), prior_window(SOLD_AT, settings.run_date, settings.period_days))
+    lines = open_tables(spark, source).lines_dated(settings.prior_start)
+    return _state_days(lines, prior_window(SOLD_AT, settings.run_date, settings.period_days))
 
 
 def store_window_days(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each state's lines and net sales per day of the new-store window, whose last day is only its midnight."""
-    in_window = closed_window(SOLD_AT, settings.run_date, settings.store_window_days)
-    return _state_days(open_tables(spark, source), in_window)
+    lines = open_tables(spark, source).lines_dated(settings.days_ago(settings.store_window_days))
+    return _state_days(lines, closed_window(SOLD_AT, settings.run_date, settings.store_window_days))
 
 
 def net_sales_by_store(spark: SparkSession, source: Source) -> DataFrame:

@@ -29,11 +29,12 @@ def weekly_histories(daily_sales: DataFrame, dim_product: DataFrame, settings: S
     reach = max(LOOK_BACK_CHOICES) + TRIAL_WEEKS
     finished = dated_sales(daily_sales).where(F.col("sold_on") < settings.run_date)
     rows = finished.withColumn("back", F.least(periods_back, F.lit(reach + 1)))
+    sales_by_period = F.map_from_entries(F.collect_list(F.struct("back", "sales")))
     periods = F.sequence(F.lit(1), F.least("oldest", F.lit(reach)))
     return (
         per_brand(rows, dim_product, settings, sums("sales"), by=["back"])
         .groupBy(*MARKET_BRAND)
-        .agg(F.map_from_entries(F.collect_list(F.struct("back", "sales"))).alias("sales"), F.max("back").alias("oldest"))
+        .agg(sales_by_period.alias("sales"), F.max("back").alias("oldest"))
         .where(F.col("oldest") > 0)
         .select(
             *MARKET_BRAND,

@@ -26,8 +26,8 @@ _MIN_RELIABILITY = 0.1
 
 
 def _as_typed(items: DataFrame) -> DataFrame:
-    read = items.withColumns({"words": words("name"), "brand": folded("brand"), "size": first_size_text("unit", "name")})
-    return read.withColumn("size", typed_package_size("size"))
+    details = {"words": words("name"), "brand": folded("brand"), "size": first_size_text("unit", "name")}
+    return items.withColumns(details).withColumn("size", typed_package_size("size"))
 
 
 def _as_catalogued(catalogue: DataFrame) -> DataFrame:

@@ -67,6 +67,19 @@ def mark_listed(rows: DataFrame, listed: DataFrame, key: str, name: str) -> Data
     return marked.withColumn(name, F.coalesce(name, F.col(key).isNotNull()))
 
 
+def narrowed_to(lookup: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a large lookup its shuffle when only a few of its rows will be asked for.
+
+    `keys` is the one column that is going to be joined. If it has too many values to broadcast, or the
+    lookup is small anyway, the lookup comes back whole.
+    """
+    if fits_broadcast(lookup):
+        return lookup
+    keys = checkpoint(keys.distinct())
+    few = _measured_bytes(keys) <= BROADCAST_LIMIT_BYTES
+    return lookup.join(F.broadcast(keys), keys.columns, "left_semi") if few else lookup
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, which starts from the files' sizes, is within the session's broadcast limit."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -80,9 +93,10 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     join before finding out. Beyond the limit the frame comes back unmarked and joins by shuffle.
     """
     rows = checkpoint(rows)
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if _measured_bytes(rows) <= limit_bytes else rows
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long"))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

@@ -38,8 +38,9 @@ def rank_descending(rows: DataFrame, group: Sequence[str], value: str, rank: str
             "_negated": -F.coalesce(value, F.lit(0)),
         }
     )
-    place = [*group, "_band", "_negated"]
+    order = ["_band", "_negated"]
+    place = [*group, *order]
     values = banded.groupBy(*place).count()
-    ranked = sliced_scan(values, group, F.col("_band"), ["_negated"], sum_before={"_above": F.col("count")})
+    ranked = sliced_scan(values, group, F.col("_band"), order, sum_before={"_above": F.col("count")})
     ranks = ranked.select(*place, (F.col("_above") + 1).cast("int").alias(rank))
     return split_join(banded, ranks, place).select(*rows.columns, rank)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import money, ratio, share_of_total
 from tillwatch.functions.columns import ColumnOrName, all_present, maxima, minima, sums
 from tillwatch.functions.dates import prior_window, trailing_window, week_of
-from tillwatch.operators.joins import aggregate_through, split_join
+from tillwatch.operators.joins import aggregate_through, broadcast_if_small, split_join
 from tillwatch.settings import AlertRule, Settings
 
 PRODUCT = "insights_product_key"
@@ -25,9 +25,11 @@ def branded_products(dim_product: DataFrame, settings: Settings) -> DataFrame:
     return dim_product.where(all_present("category") & (F.col("brand") != settings.house_brand))
 
 
-def products_of_brands(dim_product: DataFrame, brands: DataFrame) -> DataFrame:
-    """The products of the given markets and brands, once per `state`, so that sales find them in a single join."""
-    return split_join(dim_product, brands.select(*MARKET_BRAND), ["category", "brand"])
+def of_brands(rows: DataFrame, dim_product: DataFrame, brands: DataFrame) -> DataFrame:
+    """The rows of products in states that belong to the given markets and brands, with `category` and `brand`."""
+    brands = broadcast_if_small(brands.select(*MARKET_BRAND))
+    products = split_join(dim_product, brands.drop("state"), ["category", "brand"], "left_semi")
+    return split_join(split_join(rows, products, PRODUCT), brands, MARKET_BRAND, "left_semi")
 
 
 def dated_sales(daily_sales: DataFrame) -> DataFrame:
@@ -70,15 +72,11 @@ def period_measures() -> list[Column]:
     ]
 
 
-def sales_by_period(daily_sales: DataFrame, settings: Settings) -> DataFrame:
-    """All daily figures, split into the run's prior and current period."""
-    window = ("sold_on", settings.run_date, settings.period_days)
-    return split_by_period(dated_sales(daily_sales), prior_window(*window), trailing_window(*window))
-
-
 def recent_sales(daily_sales: DataFrame, settings: Settings) -> DataFrame:
-    """`sales_by_period` without the history before the prior period, which is then not read."""
-    return sales_by_period(daily_sales.where(F.col("sold_on") >= settings.prior_start), settings)
+    """The daily figures of the run's prior and current period, after `split_by_period`."""
+    window = ("sold_on", settings.run_date, settings.period_days)
+    recent = dated_sales(daily_sales).where(F.col("sold_on") >= settings.prior_start)
+    return split_by_period(recent, prior_window(*window), trailing_window(*window))
 
 
 def recent_product_sales(daily_sales: DataFrame, settings: Settings) -> DataFrame:
@@ -101,10 +99,19 @@ def sale_dates(daily_sales: DataFrame, dim_product: DataFrame, settings: Setting
     return per_brand(with_sale_dates(dated_sales(daily_sales)), dim_product, settings, sale_date_measures())
 
 
-def brand_totals(daily_sales: DataFrame, dim_product: DataFrame, settings: Settings) -> DataFrame:
-    """All that an alert needs per market and brand, in one pass: both periods and the sale dates ever."""
-    rows = with_sale_dates(sales_by_period(daily_sales, settings))
-    return per_brand(rows, dim_product, settings, [*period_measures(), *sale_date_measures()])
+def brand_totals(
+    daily_sales: DataFrame, dim_product: DataFrame, settings: Settings, known_dates: DataFrame | None = None
+) -> DataFrame:
+    """All that an alert needs per market and brand: both periods and the sale dates ever.
+
+    Every figure is aggregated once. Of the long history before the two periods no amounts are read, and
+    nothing at all if its `sale_dates` are given as `known_dates`.
+    """
+    if known_dates is None:
+        known_dates = sale_dates(daily_sales.where(F.col("sold_on") < settings.prior_start), dim_product, settings)
+    measures = [*period_measures(), *sale_date_measures()]
+    recent = per_brand(with_sale_dates(recent_sales(daily_sales, settings)), dim_product, settings, measures)
+    return recent.unionByName(known_dates, allowMissingColumns=True).groupBy(*MARKET_BRAND).agg(*measures)
 
 
 def brand_rank(sales: str, quantity: str, *market: ColumnOrName) -> Column:

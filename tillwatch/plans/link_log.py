@@ -69,13 +69,13 @@ def logged_products(products: DataFrame, brands: DataFrame) -> DataFrame:
     )
 
 
-def describe_unlinks(events: DataFrame, tables: Tables) -> DataFrame:
+def describe_unlinks(events: DataFrame, items: DataFrame, tables: Tables) -> DataFrame:
     """The unlinks among `events` with their user, item, state and the product they were taken from.
 
     Unlinks of unknown users, items or stores drop out; an unknown product or brand leaves its columns null.
     """
     typed = ("vendor", "product_type", "category", "brand", "unit")
-    items = tables["imported_products"].select(
+    items = items.select(
         F.col("imported_product_id").alias(LOGGED_ITEM),
         "store_id",
         F.col("name").alias("imported_product_name"),

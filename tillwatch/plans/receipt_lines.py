@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import all_present, is_true
 from tillwatch.functions.dates import prior_window, trailing_window
 from tillwatch.operators.joins import split_join
-from tillwatch.plans.brand_sales import PRODUCT, branded_products, products_of_brands
+from tillwatch.plans.brand_sales import PRODUCT, branded_products, of_brands
 from tillwatch.settings import Settings
 
 SOLD_AT = "transaction_date_local"
@@ -51,8 +51,7 @@ def branded_lines(lines: DataFrame, dim_product: DataFrame, settings: Settings)
 
 def lines_of_brands(lines: DataFrame, dim_product: DataFrame, brands: DataFrame) -> DataFrame:
     """Like `branded_lines`, for the given markets and brands only."""
-    usable = lines.where(counts_for_insights() & all_present("store_id"))
-    return split_join(usable, products_of_brands(dim_product, brands), ["state", PRODUCT])
+    return of_brands(lines.where(counts_for_insights() & all_present("store_id")), dim_product, brands)
 
 
 def store_periods(lines: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:

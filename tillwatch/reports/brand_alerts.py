@@ -18,7 +18,7 @@ _KEPT_ALERTS = "kept_brand_alerts"
 
 
 def find_share_shifts(tables: Tables, settings: Settings) -> DataFrame:
-    """The rows of `brand_share_shift`, from a single pass over the daily figures."""
+    """The rows of `brand_share_shift`."""
     totals = brand_totals(tables["fact_daily_product_sales"], tables["dim_product"], settings)
     return share_shift_alerts(totals.withColumn("week", F.lit(settings.run_date)), settings)
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.dates import trailing_window
-from tillwatch.operators.joins import split_join
+from tillwatch.operators.joins import narrowed_to, split_join
 from tillwatch.operators.sampling import sample_rows
-from tillwatch.plans.link_log import LOGGED_AT, LOGGED_ITEM, describe_unlinks
+from tillwatch.plans.link_log import LOGGED_AT, LOGGED_ITEM, UNLINK, describe_unlinks
 from tillwatch.plans.menu_items import ITEM, audit_candidates, flagged_internally
 from tillwatch.reports.run_folder import RunFolder
 from tillwatch.settings import DEFAULTS, Settings
@@ -50,8 +50,9 @@ def flagged_items(
 
 def find_unlink_events(tables: Tables, settings: Settings) -> DataFrame:
     """The rows of `unlink_events`: one per logged unlink and listing of its item's store."""
-    recent = tables["link_events"].where(trailing_window(LOGGED_AT, settings.run_date, settings.unlink_days))
-    return describe_unlinks(recent, tables)
+    recent = tables.dated("link_events", LOGGED_AT, settings.days_ago(settings.unlink_days))
+    unlinked = recent.where(F.col("action") == UNLINK).select(F.col(LOGGED_ITEM).alias(ITEM))
+    return describe_unlinks(recent, narrowed_to(tables["imported_products"], unlinked), tables)
 
 
 def unlink_events(

@@ -11,6 +11,10 @@ from tillwatch.sources.schemas import SCHEMAS, check_schema
 
 StreamOpener = Callable[[str, Mapping[str, str]], DataFrame]
 
+# Spark does not skip Parquet row groups by a timestamp without a zone. A large table should therefore be
+# partitioned by an extra column that holds the timestamp's date, under the name given here.
+DAY_COLUMNS = {"transaction_date_local": "sale_date", "loaded_at": "load_date", "eventdatepst": "event_date"}
+
 
 class Tables:
     """The source tables by name: `tables["stores"]`. A table that no job asks for need not exist."""
@@ -48,18 +52,24 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._as_stored(name).to(SCHEMAS[name])
 
-    def lines_dated(self, first: date, last: date | None = None) -> DataFrame:
-        """The receipt lines sold on the days from `first` through `last`.
+    def dated(self, name: str, time: str, first: date | None, last: date | None = None) -> DataFrame:
+        """A table's rows whose timestamp `time` falls on the days from `first` through `last`.
 
-        If the stored table is partitioned by a `sale_date` column, the other days' files are not opened.
+        If the stored table is partitioned by that timestamp's entry in `DAY_COLUMNS`, the other days' files
+        are not opened.
         """
-        lines = self._as_stored("product_sales")
-        for column in ("transaction_date_local", "sale_date"):
-            if column in map(str.lower, lines.columns):
-                lines = lines.where(F.col(column) >= first)
+        rows = self._as_stored(name)
+        for column in rows.columns:
+            if column.lower() in (time, DAY_COLUMNS[time]):
+                if first is not None:
+                    rows = rows.where(F.col(column) >= first)
                 if last is not None:
-                    lines = lines.where(F.col(column) < last + timedelta(days=1))
-        return lines.to(SCHEMAS["product_sales"])
+                    rows = rows.where(F.col(column) < last + timedelta(days=1))
+        return rows.to(SCHEMAS[name])
+
+    def lines_dated(self, first: date, last: date | None = None) -> DataFrame:
+        """The receipt lines sold on the days from `first` through `last`."""
+        return self.dated("product_sales", "transaction_date_local", first, last)
 
     def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """A table as a stream: the rows that it holds now, then those that are added to it."""

@@ -50,7 +50,8 @@ def stream_unlink_events(
 ) -> DataFrame:
     """Append every unlink to a table as it is logged, with the details that the weekly export gives it."""
     tables, folder = open_tables(spark, source), output_folder(spark, output_dir, "live_unlinks")
-    unlinks, path = describe_unlinks(tables.stream("link_events", pace.read_options), tables), child(folder, "rows")
+    unlinks = describe_unlinks(tables.stream("link_events", pace.read_options), tables["imported_products"], tables)
+    path = child(folder, "rows")
     run_stream(unlinks.writeStream.format("parquet").option("path", path), folder, pace)
     return spark.read.schema(unlinks.schema).parquet(path)
 

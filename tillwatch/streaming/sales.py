@@ -98,7 +98,8 @@ def stream_brand_share_alerts(
         totals.upsert(brand_totals(figures, dim_product, settings), merge_totals, batch)
         alerts.upsert(current_alerts(), replace_all, batch)
 
-    run_stream(tables.stream("fact_daily_product_sales", pace.read_options).writeStream.foreachBatch(apply), folder, pace)
+    arriving = tables.stream("fact_daily_product_sales", pace.read_options)
+    run_stream(arriving.writeStream.foreachBatch(apply), folder, pace)
     return alerts.read()
 
 
