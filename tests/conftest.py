@@ -17,6 +17,10 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # On tiny tables the time goes into compiling plans and clearing memory pages, not into rows.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")

@@ -113,11 +113,11 @@ class TestUpsertTable:
     def test_a_load_that_dies_at_any_write_is_finished_by_its_repeat(self, table, add, monkeypatch, step, survived):
         write, calls = getattr(upsert, step), []
 
-        def dying_write(*arguments):
+        def dying_write(*arguments, **options):
             calls.append(arguments)
             if len(calls) == survived + 1:
                 raise OSError("lost the file system")
-            write(*arguments)
+            write(*arguments, **options)
 
         def add_both():
             add(0, {1: 1, 11: 1})

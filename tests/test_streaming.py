@@ -1,5 +1,7 @@
 """Streams that get their rows in several batches, out of order, with stops and crashes in between."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -107,3 +109,11 @@ def test_a_late_event_unites_two_sessions(feed):
     assert deliver(event("Link", "2024-06-23 23:30"), event("Unlink", "2024-06-24 00:30")).count() == 2
     united = deliver(event("Approve", "2024-06-24 00:00"))
     assert values(united, *united.columns) == [(1, at("2024-06-23 23:30"), at("2024-06-24 00:30"), 3, 1, 1)]
+
+
+def test_a_file_that_was_written_long_before_it_arrives_is_not_skipped(spark, tables, tmp_path):
+    source = tables(product_sales=[line(1, PRIOR_DAY)])
+    sales.stream_store_daily_sales(spark, source, tmp_path)
+    add_rows(source, "product_sales", [line(1, PRIOR_DAY)])
+    os.utime(source / "product_sales.parquet" / "part-001.parquet", (86_400, 86_400))
+    assert values(sales.stream_store_daily_sales(spark, source, tmp_path), "line_count") == [2]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import money, money_or_zero, ratio, share_of_total
 from tillwatch.functions.columns import sums
 from tillwatch.functions.dates import monday_of, week_of
-from tillwatch.operators.joins import split_join
+from tillwatch.operators.joins import aggregate_through, split_join
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.plans.brand_sales import (
     MARKET,
@@ -182,14 +182,10 @@ def item_price_shift(spark: SparkSession, source: Source, settings: Settings = D
 def weekly_category_mix(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Track each category's share of a state's weekly sales, and the part of it that brand alerts leave out."""
     tables = open_tables(spark, source)
-    weekly = (
-        dated_sales(tables["fact_daily_product_sales"])
-        .groupBy(week_of("sold_on").alias("week_start"), "state", PRODUCT)
-        .agg(*sums("sales"))
-    )
+    rows = dated_sales(tables["fact_daily_product_sales"]).withColumn("week_start", week_of("sold_on"))
     brand, sales = F.col("brand"), F.col("sales")
     return (
-        split_join(weekly, tables["dim_product"], PRODUCT, "left")
+        aggregate_through(rows, tables["dim_product"], PRODUCT, ["week_start", "state"], sums("sales"), "left")
         .groupBy("week_start", *MARKET)
         .agg(
             money_or_zero(F.sum(sales)).alias("total_sales"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import all_present
 from tillwatch.functions.dates import day_of, monday_of, week_of
 from tillwatch.operators.joins import broadcast_if_small, split_join
-from tillwatch.plans.brand_sales import MARKET_BRAND, PRODUCT, brand_totals, sale_dates, share_shift_alerts
+from tillwatch.plans.brand_sales import MARKET_BRAND, PRODUCT, brand_totals, run_date_alerts, sale_dates
 from tillwatch.plans.receipt_lines import SOLD_AT, counts_for_insights, net_amount
 from tillwatch.settings import DEFAULTS, Settings
 from tillwatch.sources.files import Location
@@ -171,4 +171,4 @@ def incremental_share_shift(
     tables = open_tables(spark, source)
     known_dates = first_last_sale_merge(spark, tables, output_dir, settings)
     totals = brand_totals(tables["fact_daily_product_sales"], tables["dim_product"], settings, known_dates)
-    return share_shift_alerts(totals.withColumn("week", F.lit(settings.run_date)), settings)
+    return run_date_alerts(totals, settings)

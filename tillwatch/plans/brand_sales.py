@@ -179,3 +179,8 @@ def share_shift_alerts(weekly_totals: DataFrame, settings: Settings) -> DataFram
             "last_sale",
         )
     )
+
+
+def run_date_alerts(totals: DataFrame, settings: Settings) -> DataFrame:
+    """`share_shift_alerts` for the `brand_totals` of the run date itself."""
+    return share_shift_alerts(totals.withColumn("week", F.lit(settings.run_date)), settings)

@@ -1,5 +1,6 @@
 """Checks of the source tables before a run. Findings are reported as rows and never stop the job."""
 
+from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -35,42 +36,54 @@ FOREIGN_KEYS = (
 )
 
 
-def profile_columns(table: DataFrame, key: str | None = None) -> DataFrame:
-    """One row per column with its rows, nulls, blank texts and, for `key`, values that repeat an earlier one."""
-    not_applicable = F.lit(None).cast("long")
+def _numbered_keys(tables: Tables, columns: list[tuple[str, str]]) -> DataFrame:
+    """The values (`key`) of the given table columns under each one's position (`number`); one scan per table."""
+    per_table: dict[str, list[Column]] = {}
+    for number, (table, column) in enumerate(columns):
+        per_table.setdefault(table, []).append(F.struct(F.lit(number).alias("number"), F.col(column).alias("key")))
+    return reduce(DataFrame.union, (tables[name].select(F.inline(F.array(*keys))) for name, keys in per_table.items()))
+
+
+def _named(counts: DataFrame, names: Iterable[tuple[str, ...]], schema: str) -> DataFrame:
+    """Put each of `names` in place of its `number` in the counts, with zeros where a table had no rows."""
+    numbered = [(number, *name) for number, name in enumerate(names)]
+    listed = literal_rows(counts.sparkSession, numbered, f"number int, {schema}")
+    return listed.join(counts, "number", "left").drop("number").fillna(0)
+
+
+def profile_columns(table: DataFrame) -> DataFrame:
+    """One row per column with its rows, its nulls and, for a text column, its blank values."""
 
     def findings(name: str, kind: str) -> Column:
-        blanks = F.count_if(F.trim(name) == "") if kind == "string" else not_applicable
-        surplus = F.count(name) - F.count_distinct(name) if name == key else not_applicable
+        blanks = F.count_if(F.trim(name) == "") if kind == "string" else F.lit(None).cast("long")
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(name)).alias("null_count"),
             blanks.alias("blank_count"),
-            surplus.alias("surplus_keys"),
         )
 
     return table.agg(F.array(*(findings(*column) for column in table.dtypes)).alias("all")).select(F.inline("all"))
 
 
+def _surplus_keys(tables: Tables) -> DataFrame:
+    """Per key column: the values that repeat an earlier one. Only the keys themselves are shuffled."""
+    counts = (
+        _numbered_keys(tables, list(KEYS.items()))
+        .groupBy("number")
+        .agg((F.count("key") - F.count_distinct("key")).alias("surplus_keys"))
+    )
+    return _named(counts, KEYS.items(), "table_name string, column_name string")
+
+
 def source_table_validation(spark: SparkSession, source: Source) -> DataFrame:
-    """Count rows, missing values and repeated keys in every column of the source tables, in one pass over each.
+    """Count rows, missing values and repeated keys in every column of the source tables.
 
     A table with a missing or wrongly typed column is refused with a `SchemaError` that names the column.
     """
     tables = open_tables(spark, source)
-    profiles = (
-        profile_columns(tables[name], KEYS.get(name)).select(F.lit(name).alias("table_name"), "*") for name in SCHEMAS
-    )
-    return reduce(DataFrame.union, profiles)
-
-
-def _numbered_keys(tables: Tables, columns: list[tuple[str, str]]) -> DataFrame:
-    """The values (`key`) of the given table columns under each one's position (`number`); one scan per table."""
-    per_table: dict[str, list[Column]] = {}
-    for number, (table, column) in enumerate(columns):
-        per_table.setdefault(table, []).append(F.struct(F.lit(number).alias("number"), F.col(column).alias("key")))
-    return reduce(DataFrame.union, (tables[name].select(F.inline(F.array(*keys))) for name, keys in per_table.items()))
+    profiles = (profile_columns(tables[name]).withColumn("table_name", F.lit(name)) for name in SCHEMAS)
+    return reduce(DataFrame.union, profiles).join(_surplus_keys(tables), ["table_name", "column_name"], "left")
 
 
 def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,9 +105,4 @@ def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
         F.sum(F.when(orphaned, F.col("uses"))).alias("orphan_rows"),
         F.count_if(orphaned).alias("orphan_keys"),
     )
-    names = literal_rows(
-        spark,
-        [(number, *key) for number, key in enumerate(FOREIGN_KEYS)],
-        "number int, child_table string, child_column string, parent_table string",
-    )
-    return names.join(counts, "number", "left").drop("number").fillna(0)
+    return _named(counts, FOREIGN_KEYS, "child_table string, child_column string, parent_table string")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import money
-from tillwatch.plans.brand_sales import MARKET_BRAND, brand_totals, share_shift_alerts
+from tillwatch.plans.brand_sales import MARKET_BRAND, brand_totals, run_date_alerts
 from tillwatch.plans.receipt_lines import lines_of_brands, store_periods
 from tillwatch.reports.run_folder import RunFolder
 from tillwatch.settings import DEFAULTS, Settings
@@ -20,7 +20,7 @@ _KEPT_ALERTS = "kept_brand_alerts"
 def find_share_shifts(tables: Tables, settings: Settings) -> DataFrame:
     """The rows of `brand_share_shift`."""
     totals = brand_totals(tables["fact_daily_product_sales"], tables["dim_product"], settings)
-    return share_shift_alerts(totals.withColumn("week", F.lit(settings.run_date)), settings)
+    return run_date_alerts(totals, settings)
 
 
 def brand_share_shift(

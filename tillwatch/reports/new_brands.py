@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.joins import broadcast_if_small, split_join
 from tillwatch.operators.lists import id_lists, ids_as_text
 from tillwatch.operators.novelty import first_seen_since
-from tillwatch.plans.menu_items import ITEM, branded_items, of_known_stores, product_brands
+from tillwatch.plans.menu_items import ITEM, branded_items, of_known_stores, product_brands, with_state
 from tillwatch.reports.run_folder import RunFolder
 from tillwatch.settings import DEFAULTS, Settings
 from tillwatch.sources.files import Location
@@ -25,7 +25,7 @@ def find_new_brands_in_states(tables: Tables, settings: Settings) -> DataFrame:
     """The rows of `new_brand_in_state`. An item is named once per listing of its store in the state."""
     items, listings = tables["imported_products"], tables["stores"].select("store_id", "state")
     products = product_brands(tables["products"], tables["dim_brand"]).drop("category")
-    placed = split_join(branded_items(items, products), listings, "store_id")
+    placed = with_state(branded_items(items, products), tables["stores"])
     pairs = first_seen_since(placed, ["state", "brand"], "link_date", settings.current_start, "link_dt")
     of_new_brands = branded_items(items, broadcast_if_small(split_join(products, pairs, "brand")))
     return _list_variations(split_join(of_new_brands, listings, ["store_id", "state"]), "state")

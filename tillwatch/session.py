@@ -8,13 +8,10 @@ RECOMMENDED_CONF = {
     # Hot join keys are split by adaptive execution; see `tillwatch.operators.joins`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark otherwise reports only average block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets Spark drop the checkpoints of frames that are no longer used, which matters in long streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Late rows are never dropped, so stream state outgrows the heap and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -35,11 +35,6 @@ def add_up(keys: Sequence[str], measures: Sequence[Column]) -> Merge:
     return lambda stored, changes: stored.unionByName(changes).groupBy(*keys).agg(*measures)
 
 
-def replace_by(keys: Sequence[str]) -> Merge:
-    """Merge by letting a new row take the place of the stored one with its key. Keys must not be null."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-
 def replace_all(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The merge for a small, unpartitioned table that every load computes afresh."""
     return changes
@@ -79,7 +74,10 @@ class UpsertTable:
         return max(map(int, names_in(self._spark, self._applied)), default=None)
 
     def upsert(self, changes: DataFrame, merge: Merge, load: int) -> None:
-        """Apply a load. `changes` has the table's columns and is what the table would hold after it alone."""
+        """Apply a load. `changes` has the table's columns and is what the table would hold after it alone.
+
+        `merge` gets the stored rows of the partitions that `changes` touches, and must leave none of them empty.
+        """
         self._finish_staged_load()
         if self._is_applied(load):
             return

@@ -6,6 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.sources.files import child
 
+# By default Spark ignores a new file that was last changed over a week before the newest one.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -24,10 +27,10 @@ class Pace:
 
     @property
     def read_options(self) -> dict[str, str]:
-        """The batch limit as options of Spark's file stream."""
+        """The options of Spark's file stream."""
         if self.max_files is not None:
-            return {"maxFilesPerTrigger": str(self.max_files)}
-        return {"maxBytesPerTrigger": str(self.max_bytes)}
+            return {**_ANY_FILE_AGE, "maxFilesPerTrigger": str(self.max_files)}
+        return {**_ANY_FILE_AGE, "maxBytesPerTrigger": str(self.max_bytes)}
 
 
 CATCH_UP = Pace()

@@ -12,15 +12,15 @@ from tillwatch.plans.brand_sales import (
     MARKET_BRAND,
     brand_totals,
     period_measures,
+    run_date_alerts,
     sale_date_measures,
-    share_shift_alerts,
 )
 from tillwatch.plans.receipt_lines import SOLD_AT, is_delivery, net_amount
 from tillwatch.settings import DEFAULTS, Settings
 from tillwatch.sources.files import Location, child
 from tillwatch.sources.tables import Source, open_tables
-from tillwatch.sources.upsert import Partitioning, UpsertTable, add_up, id_blocks, replace_all, replace_by
-from tillwatch.sources.workspace import checkpoint, output_folder
+from tillwatch.sources.upsert import Partitioning, UpsertTable, add_up, id_blocks, replace_all
+from tillwatch.sources.workspace import output_folder
 from tillwatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 LATE_AFTER = timedelta(hours=48)
@@ -34,11 +34,21 @@ _BRAND_TOTALS_SCHEMA = """
     prior_sales decimal(38,4), prior_quantity bigint, current_sales decimal(38,4), current_quantity bigint,
     first_sale date, last_sale date
 """
+_BRAND_ALERTS_SCHEMA = """
+    week date, state string, category string, brand string, current_sales decimal(38,4), current_quantity bigint,
+    current_brand_category_share double, brand_category_share_change double, current_aip double,
+    first_sale date, last_sale date
+"""
 _RECEIPTS_SCHEMA = """
     week date, state string, company_id bigint, store_id bigint, receipt_id bigint,
     net_sales decimal(38,4), days bigint, has_delivery boolean, has_demographics boolean, lacks_demographics boolean
 """
 _STATE_SALES_SCHEMA = "week date, state string, state_sales decimal(38,4)"
+_STORE_ALERTS_SCHEMA = """
+    state string, company_id bigint, store_id bigint, is_chain string, num_stores_in_chain bigint,
+    avg_daily_store_sales double, avg_daily_state_sales double, avg_daily_store_mkt_share double,
+    perc_demo_trxns double, perc_delivery double
+"""
 
 
 def stream_store_daily_sales(
@@ -46,28 +56,30 @@ def stream_store_daily_sales(
 ) -> DataFrame:
     """Keep each store's daily net sales current as receipt lines arrive, however late they are.
 
-    Spark's state holds the running totals and hands each batch the store days that changed.
+    Each batch is totalled and added to the weeks of the table that it touches. No day is ever closed, so
+    totals held in Spark's state would be a second, ever-growing copy of the table.
     """
-    folder = output_folder(spark, output_dir, "store_daily_sales")
+    folder, store_day = output_folder(spark, output_dir, "store_daily_sales"), ("store_id", "sale_date")
     table = UpsertTable(spark, folder, _STORE_DAYS_SCHEMA, Partitioning("sale_week", week_of("sale_date")))
-    store_days = (
+    totals = {
+        "line_count": F.count("*"),
+        "delivery_lines": F.count_if(is_delivery()),
+        "late_lines": F.count_if(F.col("loaded_at") > F.col(SOLD_AT) + LATE_AFTER),
+        "net_sales": F.sum(net_amount()),
+    }
+
+    def apply(lines: DataFrame, batch: int) -> None:
+        changes = lines.groupBy(*store_day).agg(*(total.alias(name) for name, total in totals.items()))
+        table.upsert(changes, add_up(store_day, sums(*totals)), batch)
+
+    lines = (
         open_tables(spark, source)
         .stream("product_sales", pace.read_options)
         .where(all_present("store_id", SOLD_AT))
-        .groupBy("store_id", day_of(SOLD_AT).alias("sale_date"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(is_delivery()).alias("delivery_lines"),
-            F.count_if(F.col("loaded_at") > F.col(SOLD_AT) + LATE_AFTER).alias("late_lines"),
-            F.sum(net_amount()).alias("net_sales"),
-        )
+        .select("store_id", SOLD_AT, "loaded_at", "is_delivery", "base_price", "discount")
+        .withColumn("sale_date", day_of(SOLD_AT))
     )
-
-    def apply(changed: DataFrame, batch: int) -> None:
-        # Computed even when a replayed batch is already in the table: that is what commits Spark's state.
-        table.upsert(checkpoint(changed), replace_by(["store_id", "sale_date"]), batch)
-
-    run_stream(store_days.writeStream.outputMode("update").foreachBatch(apply), folder, pace)
+    run_stream(lines.writeStream.foreachBatch(apply), folder, pace)
     return table.read()
 
 
@@ -88,17 +100,13 @@ def stream_brand_share_alerts(
     folder = output_folder(spark, output_dir, "live_brand_alerts", str(settings.run_date))
     totals = UpsertTable(spark, child(folder, "totals"), _BRAND_TOTALS_SCHEMA)
     merge_totals = add_up(MARKET_BRAND, [*period_measures(), *sale_date_measures()])
-
-    def current_alerts() -> DataFrame:
-        return share_shift_alerts(totals.read().withColumn("week", F.lit(settings.run_date)), settings)
-
-    alerts = UpsertTable(spark, folder, current_alerts().schema)
+    alerts = UpsertTable(spark, folder, _BRAND_ALERTS_SCHEMA)
 
     def apply(figures: DataFrame, batch: int) -> None:
         totals.upsert(brand_totals(figures, dim_product, settings), merge_totals, batch)
-        alerts.upsert(current_alerts(), replace_all, batch)
+        alerts.upsert(run_date_alerts(totals.read(), settings), replace_all, batch)
 
-    arriving = tables.stream("fact_daily_product_sales", pace.read_options)
+    arriving = tables.stream("fact_daily_product_sales", pace.read_options).drop("loaded_at")
     run_stream(arriving.writeStream.foreachBatch(apply), folder, pace)
     return alerts.read()
 
@@ -123,16 +131,12 @@ def stream_new_store_monitor(
     states = UpsertTable(spark, child(folder, "state_sales"), _STATE_SALES_SCHEMA)
     merge_receipts = add_up(new_stores.RECEIPT, new_stores.receipt_measures())
     merge_states = add_up(new_stores.STATE_WEEK, sums("state_sales"))
-
-    def current_alerts() -> DataFrame:
-        return new_stores.alerts(receipts.read(), states.read(), chains, settings).drop("week")
-
-    alerts = UpsertTable(spark, folder, current_alerts().schema)
+    alerts = UpsertTable(spark, folder, _STORE_ALERTS_SCHEMA)
 
     def apply(lines: DataFrame, batch: int) -> None:
         receipts.upsert(new_stores.receipts(lines, added, customers, settings), merge_receipts, batch)
         states.upsert(new_stores.state_sales(lines, weeks, settings), merge_states, batch)
-        alerts.upsert(current_alerts(), replace_all, batch)
+        alerts.upsert(new_stores.alerts(receipts.read(), states.read(), chains, settings), replace_all, batch)
 
     in_window = closed_window(SOLD_AT, settings.run_date, settings.store_window_days)
     lines = tables.stream("product_sales", pace.read_options).where(in_window)
