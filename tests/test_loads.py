@@ -51,6 +51,11 @@ def test_next_weeks_upsert_restates_old_days_and_counts_the_run_morning_once(spa
     assert untouched and file_stamps(april) == untouched
 
 
+def test_a_placeholder_date_is_restated_like_any_other(spark, tables):
+    source = tables(product_sales=[line(1, "0001-01-01", loaded_at=day) for day in ("2024-06-01", "2024-06-24")])
+    assert values(daily_sales_upsert(spark, source), "line_count", "change_type") == [(2, "updated")]
+
+
 def test_next_weeks_merge_needs_no_history_and_lets_a_late_row_move_the_first_sale(spark, tables, tmp_path):
     history = [figure(key, day, 1, loaded_at=day) for key in (1, 2) for day in ("2024-03-01", "2024-06-01")]
     first_last_sale_merge(spark, tables(dim_product=TWO_BRANDS, fact_daily_product_sales=history), tmp_path)

@@ -1,6 +1,9 @@
 """Streams that get their rows in several batches, out of order, with stops and crashes in between."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.messy_tables import messy_rows
 from tests.rows import ACME_GAINS, CURRENT_DAY, CUSTOMERS, PRIOR_DAY, TWO_BRANDS, event, figure, item, line, store
 from tests.support import add_rows, assert_matches_definition, at, values
+from tillwatch import Tables
 from tillwatch.sources import upsert
 from tillwatch.streaming import link_log, menus, sales
 from tillwatch.streaming.runner import Pace
@@ -117,3 +121,27 @@ def test_a_file_that_was_written_long_before_it_arrives_is_not_skipped(spark, ta
     add_rows(source, "product_sales", [line(1, PRIOR_DAY)])
     os.utime(source / "product_sales.parquet" / "part-001.parquet", (86_400, 86_400))
     assert values(sales.stream_store_daily_sales(spark, source, tmp_path), "line_count") == [2]
+
+
+def test_placeholder_dates_are_days_like_any_other(feed):
+    deliver, lines = feed(sales.stream_store_daily_sales), [line(1, "0001-01-01"), line(1, "9999-12-31 23:59:59")]
+    deliver(*lines)
+    assert values(deliver(*lines), "sale_date", "line_count") == [(date.min, 2), (date.max, 2)]
+
+
+def test_a_running_stream_follows_a_table_in_the_catalog(spark, tables, tmp_path):
+    lines = Tables.in_folder(spark, tables(product_sales=[line(1, PRIOR_DAY)]))["product_sales"]
+    lines.write.saveAsTable("product_sales")
+    source = Tables.in_catalog(spark, "default")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(sales.stream_store_daily_sales, spark, source, tmp_path, Pace(every_seconds=1))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                lines.write.insertInto("product_sales")
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert values(job.result(), "line_count") == [2]

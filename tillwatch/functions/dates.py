@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import ColumnOrName, as_column
 
 
+def date_literal(day: date) -> Column:
+    """A date as a constant. Unlike `lit`, this also takes the year 1, a common placeholder."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def trailing_window(time: ColumnOrName, run_date: date | Column, days: int) -> Column:
     """From `days` days before the run date, with no end: the morning of the run belongs to it."""
     return as_column(time) >= F.date_sub(F.lit(run_date), days)

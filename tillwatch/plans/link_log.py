@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import all_present, is_true
 from tillwatch.functions.text import contains_any_case
-from tillwatch.operators.joins import split_join
+from tillwatch.operators.joins import narrowed_to, split_join
 from tillwatch.operators.sequences import followed_within
 from tillwatch.settings import Settings
 from tillwatch.sources.tables import Tables
@@ -69,13 +69,13 @@ def logged_products(products: DataFrame, brands: DataFrame) -> DataFrame:
     )
 
 
-def describe_unlinks(events: DataFrame, items: DataFrame, tables: Tables) -> DataFrame:
+def describe_unlinks(events: DataFrame, tables: Tables) -> DataFrame:
     """The unlinks among `events` with their user, item, state and the product they were taken from.
 
     Unlinks of unknown users, items or stores drop out; an unknown product or brand leaves its columns null.
     """
     typed = ("vendor", "product_type", "category", "brand", "unit")
-    items = items.select(
+    items = tables["imported_products"].select(
         F.col("imported_product_id").alias(LOGGED_ITEM),
         "store_id",
         F.col("name").alias("imported_product_name"),
@@ -84,9 +84,10 @@ def describe_unlinks(events: DataFrame, items: DataFrame, tables: Tables) -> Dat
         "linked_by",
     )
     catalogue = logged_products(tables["products"], tables["brands"])
-    unlinks = events.where(F.col("action") == UNLINK).join(user_names(tables["app_users"]), "userid")
-    unlinks = split_join(split_join(unlinks, catalogue, LOGGED_PRODUCT, "left"), items, LOGGED_ITEM)
-    return split_join(unlinks, tables["stores"].select("store_id", "state"), "store_id").select(
+    unlinks = events.where(F.col("action") == UNLINK)
+    named = split_join(unlinks.join(user_names(tables["app_users"]), "userid"), catalogue, LOGGED_PRODUCT, "left")
+    described = split_join(named, narrowed_to(items, unlinks.select(LOGGED_ITEM)), LOGGED_ITEM)
+    return split_join(described, tables["stores"].select("store_id", "state"), "store_id").select(
         "user_name",
         "action",
         LOGGED_AT,

@@ -19,7 +19,7 @@ _ACCURACY = 1000
 def approx_price_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate quantiles of net line prices per week, state and category, to spot keying errors.
 
-    Each estimate is a price that occurs; the lowest and the highest price are exact.
+    Each estimate is a price that occurs, to 15 digits; the lowest and the highest price are exact.
     """
     tables = open_tables(spark, source)
     lines = tables["product_sales"].where(

@@ -3,13 +3,23 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.sources.files import child, names_in
 from tillwatch.sources.workspace import checkpoint
 
 
+def partitions_of(rows: DataFrame, value: Column) -> list[str]:
+    """The distinct values of a partition column, as they are spelled in folder names."""
+    return [row[0] for row in rows.select(value.cast("string")).distinct().collect()]
+
+
+def in_partitions(column: str, partitions: Sequence[str]) -> Column:
+    """A filter that opens only the given folders of a table."""
+    return F.col(column).cast("string").isin(*partitions)
+
+
 def gathered_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle rows for writing: a small partition becomes one file and a large one is split between tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -36,7 +46,7 @@ def store_dates(rows: DataFrame, path: str, column: str, dates: Sequence[date])
     stored = set(names_in(spark, path)) & {f"{column}={day}" for day in dates}
     if stored:
         rows = checkpoint(rows)
-        filled = {f"{column}={row[column]}" for row in rows.select(column).distinct().collect()}
+        filled = {f"{column}={day}" for day in partitions_of(rows, F.col(column))}
         for partition in stored - filled:
             write_table(rows.drop(column).limit(0), child(path, partition))
     write_table(gathered_by(rows, [column]), path, [column], keep_others=True)

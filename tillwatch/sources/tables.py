@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.dates import date_literal
 from tillwatch.sources.files import Location, child, is_file
 from tillwatch.sources.schemas import SCHEMAS, check_schema
 
@@ -62,9 +63,9 @@ class Tables:
         for column in rows.columns:
             if column.lower() in (time, DAY_COLUMNS[time]):
                 if first is not None:
-                    rows = rows.where(F.col(column) >= first)
+                    rows = rows.where(F.col(column) >= date_literal(first))
                 if last is not None:
-                    rows = rows.where(F.col(column) < last + timedelta(days=1))
+                    rows = rows.where(F.col(column) < date_literal(last + timedelta(days=1)))
         return rows.to(SCHEMAS[name])
 
     def lines_dated(self, first: date, last: date | None = None) -> DataFrame:

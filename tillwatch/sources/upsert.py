@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.sources.files import child, exists, names_in, write_text
 from tillwatch.sources.literals import literal_rows
-from tillwatch.sources.parquet_tables import gathered_by, write_table
+from tillwatch.sources.parquet_tables import gathered_by, in_partitions, partitions_of, write_table
 from tillwatch.sources.workspace import checkpoint
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -59,14 +59,14 @@ class UpsertTable:
         self._staged_for = child(self._staged, "_load")
         self._applied = child(path, "applied")
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the named ones; none before the first load."""
         if not exists(self._spark, self._applied):
             return self._no_rows
         rows = self._files(self._rows)
         if partitions is not None:
             (name,) = self._partition
-            rows = rows.where(F.col(name).isin(*partitions))
+            rows = rows.where(in_partitions(name, partitions))
         return rows.select(self._no_rows.columns)
 
     def last_load(self) -> int | None:
@@ -88,7 +88,7 @@ class UpsertTable:
         touched = None
         if self._partition:
             changes = checkpoint(changes)
-            touched = [row[0] for row in changes.select(*self._partition.values()).distinct().collect()]
+            touched = partitions_of(changes, *self._partition.values())
         self._write(merge(self.read(touched), changes), self._staged)
         write_text(self._spark, child(self._staged_for, str(load)))
         self._finish_staged_load()

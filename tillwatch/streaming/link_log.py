@@ -24,7 +24,7 @@ from tillwatch.plans.link_log import (
 )
 from tillwatch.settings import DEFAULTS, Settings
 from tillwatch.sources.files import Location, child, exists
-from tillwatch.sources.parquet_tables import gathered_by
+from tillwatch.sources.parquet_tables import gathered_by, in_partitions, partitions_of, write_table
 from tillwatch.sources.tables import Source, open_tables
 from tillwatch.sources.upsert import Partitioning, UpsertTable, add_up, id_blocks
 from tillwatch.sources.workspace import output_folder
@@ -48,12 +48,19 @@ _SESSIONS_SCHEMA = """
 def stream_unlink_events(
     spark: SparkSession, source: Source, output_dir: Location | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append every unlink to a table as it is logged, with the details that the weekly export gives it."""
+    """Append every unlink to a table as it is logged, with the details that the weekly export gives it.
+
+    Each batch has its own partition, which a replay of that batch replaces. Joining batch by batch lets a
+    small one pick out its few items; a join on the stream itself would shuffle all items every time.
+    """
     tables, folder = open_tables(spark, source), output_folder(spark, output_dir, "live_unlinks")
-    unlinks = describe_unlinks(tables.stream("link_events", pace.read_options), tables["imported_products"], tables)
-    path = child(folder, "rows")
-    run_stream(unlinks.writeStream.format("parquet").option("path", path), folder, pace)
-    return spark.read.schema(unlinks.schema).parquet(path)
+
+    def apply(events: DataFrame, batch: int) -> None:
+        write_table(describe_unlinks(events, tables), child(folder, "rows", f"batch={batch}"))
+
+    events = tables.stream("link_events", pace.read_options)
+    run_stream(events.where(F.col("action") == UNLINK).writeStream.foreachBatch(apply), folder, pace)
+    return spark.read.parquet(child(folder, "rows")).drop("batch")
 
 
 def _as_current_links(changes: DataFrame) -> DataFrame:
@@ -108,8 +115,8 @@ def _with_neighbours(arrived: DataFrame, archive: str) -> DataFrame:
     by_week = arrived.withColumn("event_week", week_of(LOGGED_AT))
     if exists(spark, archive):
         reach = F.array(week_of(F.col(LOGGED_AT) - QUICK_UNLINK), week_of(F.col(LOGGED_AT) + QUICK_UNLINK))
-        weeks = [row[0] for row in arrived.select(F.explode(reach)).distinct().collect()]
-        nearby = spark.read.schema(by_week.schema).parquet(archive).where(F.col("event_week").isin(*weeks))
+        weeks = partitions_of(arrived.select(F.explode(reach).alias("week")), F.col("week"))
+        nearby = spark.read.schema(by_week.schema).parquet(archive).where(in_partitions("event_week", weeks))
         of_same_pairs = split_join(nearby, arrived.select(*_PAIR).distinct(), _PAIR, "left_semi")
         related = arrived.union(of_same_pairs.select(arrived.columns))
     gathered_by(by_week, ["event_week"]).write.mode("append").partitionBy("event_week").parquet(archive)
