@@ -13,7 +13,14 @@ from tests.support import assert_same_rows, at, configured, final_plan, on, valu
 from tillwatch.functions.columns import sums
 from tillwatch.operators import sequences
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.joins import aggregate_through, broadcast_if_small, mark_listed, split_join
+from tillwatch.operators.joins import (
+    aggregate_through,
+    broadcast_if_small,
+    fits_broadcast,
+    mark_listed,
+    narrowed_to,
+    split_join,
+)
 from tillwatch.operators.lists import id_lists, id_pages
 from tillwatch.operators.partners import find_partners
 from tillwatch.operators.ranking import rank_descending
@@ -68,14 +75,29 @@ def test_split_join_spreads_a_hot_key_even_against_an_aggregate(spark, kind, hot
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(200_000, True), (100_000, False)])
-def test_broadcast_depends_on_measured_bytes(spark, limit, broadcast):
+def test_broadcast_depends_on_measured_bytes(spark, monkeypatch, limit, broadcast):
+    monkeypatch.setattr("tillwatch.operators.joins.BROADCAST_LIMIT_BYTES", limit)
     lookup = spark.range(100).withColumn("text", F.repeat(F.lit("é"), 500))
     with configured(spark, NO_BROADCAST):
-        joined = split_join(spark.range(1000), broadcast_if_small(lookup, limit), "id")
+        joined = split_join(spark.range(1000), broadcast_if_small(lookup), "id")
         assert len(joined.collect()) == 100
     assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
 
 
+def test_a_frame_of_unknown_or_vast_size_does_not_count_as_small(spark):
+    unknown = spark.createDataFrame([(1,)], "id bigint")
+    assert fits_broadcast(spark.range(10))
+    assert not any(map(fits_broadcast, [spark.range(10**12), unknown, unknown.join(unknown, "id")]))
+
+
+@pytest.mark.parametrize(("limit", "rows_left"), [(1000, 3), (0, 50)])
+def test_a_lookup_is_narrowed_only_by_keys_that_can_be_broadcast(spark, monkeypatch, limit, rows_left):
+    monkeypatch.setattr("tillwatch.operators.joins.BROADCAST_LIMIT_BYTES", limit)
+    keys = literal_rows(spark, [(key,) for key in (1, 1, 2, 3, 99, None)], "id bigint")
+    with configured(spark, NO_BROADCAST):
+        assert narrowed_to(spark.range(50), keys).count() == rows_left
+
+
 @pytest.mark.parametrize("conf", [{}, NO_BROADCAST])
 def test_lookups_give_the_same_rows_with_and_without_a_broadcast(spark, conf):
     amounts = [(1, "a", 5), (1, "a", 5), (2, "a", None), (3, None, 7), (None, "a", 1)]

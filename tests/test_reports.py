@@ -17,12 +17,13 @@ from tests.rows import (
     product_key,
     store,
 )
-from tests.support import at, csv_records, on, run_sql, values
+from tests.support import at, configured, csv_records, on, run_sql, values
 from tillwatch import AlertRule, Settings
 from tillwatch.definitions import definition
 from tillwatch.reports.brand_alerts import brand_share_shift, new_brand_stores
 from tillwatch.reports.catalogue_work import flagged_items, link_audit_sample, unlink_events
 from tillwatch.reports.new_brands import new_brand_in_category, new_brand_in_state
+from tillwatch.reports.run_folder import RunFolder
 from tillwatch.reports.store_alerts import new_store_monitor
 
 RUN = "run_date=2024-07-01"
@@ -208,6 +209,14 @@ def test_an_empty_alert_is_not_published_and_leaves_no_stale_rows(spark, messy_d
     assert csv_records(folder) == []
 
 
+def test_copies_of_one_row_are_written_by_several_tasks_and_stay_in_order(spark, tmp_path):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, id, 4500) AS place")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        RunFolder(spark, tmp_path, on("2024-07-01")).publish("copies", rows, ["place"])
+    assert [int(record["place"]) for record in csv_records(tmp_path / RUN / "copies")] == values(rows, "place")
+    assert max(len(path.read_text().splitlines()) for path in (tmp_path / RUN / "copies").glob("*.csv")) < 3000
+
+
 def test_each_run_date_has_its_own_output(spark, tables, tmp_path):
     source = tables(dim_product=TWO_BRANDS, fact_daily_product_sales=ACME_GAINS)
     brand_share_shift(spark, source, tmp_path)

@@ -80,6 +80,15 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert values(kept, "id") == [0, 1, 2]
 
 
+def test_a_checkpoint_outlives_everything_that_executors_hold(spark):
+    kept = checkpoint(spark.range(100).groupBy(F.col("id") % 2).count())
+    environment = spark._jsc.sc().env()
+    for cached in list(spark._jsc.getPersistentRDDs().keys()):
+        environment.blockManager().master().removeRdd(cached, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert values(kept, "count") == [50, 50]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_folder(master):
     session = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})

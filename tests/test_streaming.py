@@ -123,6 +123,19 @@ def test_a_file_that_was_written_long_before_it_arrives_is_not_skipped(spark, ta
     assert values(sales.stream_store_daily_sales(spark, source, tmp_path), "line_count") == [2]
 
 
+def test_each_batch_sees_the_static_tables_as_they_are_then(spark, tables, monkeypatch):
+    source = tables(stores=[store(1)], app_users=[{"id": 1}], link_events=[event("Unlink", PRIOR_DAY)])
+    add_rows(source, "link_events", [event("Unlink", PRIOR_DAY)])
+    write_table = link_log.write_table
+
+    def write_and_then_learn_of_the_item(rows, path):
+        write_table(rows, path)
+        add_rows(source, "imported_products", [item(1)] if path.endswith("batch=0") else [])
+
+    monkeypatch.setattr(link_log, "write_table", write_and_then_learn_of_the_item)
+    assert link_log.stream_unlink_events(spark, source, pace=FILE_BY_FILE).count() == 1
+
+
 def test_placeholder_dates_are_days_like_any_other(feed):
     deliver, lines = feed(sales.stream_store_daily_sales), [line(1, "0001-01-01"), line(1, "9999-12-31 23:59:59")]
     deliver(*lines)

@@ -62,20 +62,22 @@ def brand_store_distribution(spark: SparkSession, source: Source, settings: Sett
     """Measure each week the share of a market's stores that sell a brand, plain and weighted by their sales."""
     tables = open_tables(spark, source)
     market_week = ("week_start", *MARKET)
-    # Both windows hold one row per brand. Counting each store at its first brand saves a second pass.
-    shelf, market = Window.partitionBy(*market_week, "store_id"), Window.partitionBy(*market_week)
+    market = Window.partitionBy(*market_week)
+    # Counting each store at the first brand of its list gives the market's totals without a second pass.
+    first_brand = F.col("place") == 0
     return (
         branded_lines(tables["product_sales"], tables["dim_product"], settings)
-        .groupBy(week_of(SOLD_AT).alias("week_start"), *MARKET_BRAND, "store_id")
-        .agg(money_or_zero(F.sum(net_amount())).alias("brand_sales"))
-        .withColumns(
-            {
-                "store_sales": F.sum("brand_sales").over(shelf),
-                "stores_counted": (F.col("brand") == F.min("brand").over(shelf)).cast("long"),
-            }
-        )
+        .groupBy(week_of(SOLD_AT).alias("week_start"), *MARKET, "store_id")
+        # However many lines a store has, its list is no longer than that of the category's brands.
+        .agg(money_or_zero(F.sum(net_amount())).alias("store_sales"), F.collect_set("brand").alias("brands"))
+        .select(*market_week, "store_sales", F.posexplode(F.sort_array("brands")).alias("place", "brand"))
         .groupBy(*market_week, "brand")
-        .agg(F.count("*").alias("selling_stores"), *sums("brand_sales", "store_sales", "stores_counted"))
+        .agg(
+            F.count("*").alias("selling_stores"),
+            *sums("store_sales"),
+            F.count_if(first_brand).alias("stores_counted"),
+            F.sum(F.when(first_brand, F.col("store_sales"))).alias("sales_counted"),
+        )
         .withColumn("category_stores", F.sum("stores_counted").over(market))
         .select(
             *market_week,
@@ -83,6 +85,6 @@ def brand_store_distribution(spark: SparkSession, source: Source, settings: Sett
             "selling_stores",
             "category_stores",
             ratio("selling_stores", "category_stores").alias("store_share"),
-            ratio("store_sales", F.sum("brand_sales").over(market)).alias("weighted_share"),
+            ratio("store_sales", F.sum("sales_counted").over(market)).alias("weighted_share"),
         )
     )

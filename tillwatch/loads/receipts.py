@@ -52,19 +52,24 @@ def receipt_line_load(spark: SparkSession, source: Source, output_dir: Location
 
 def receipt_totals(spark: SparkSession, source: Source, output_dir: Location | None = None) -> DataFrame:
     """Store one row per transaction, with its net sales and its delivery and demographic marks."""
-    tables = open_tables(spark, source)
-    lines = tables["product_sales"].where(all_present("store_id", "receipt_id"))
-    transactions = (
+    tables, receipt = open_tables(spark, source), ["store_id", "receipt_id"]
+    lines = tables["product_sales"].where(all_present(*receipt))
+    # Counting products shuffles nearly every line twice. Kept apart from it, amounts add up before their shuffle.
+    counts = lines.groupBy(receipt).agg(
+        F.count("*").alias("line_count"), F.count_distinct(PRODUCT).alias("product_count")
+    )
+    totals = (
         with_demographics(lines, tables["customers"])
-        .groupBy("store_id", "receipt_id")
+        .groupBy(receipt)
         .agg(
             F.min(SOLD_AT).alias("sold_at"),
-            F.count("*").alias("line_count"),
-            F.count_distinct(PRODUCT).alias("product_count"),
             money(F.sum(net_amount())).alias("net_sales"),
             money(F.sum(F.when(all_present("base_price"), F.col("discount")))).alias("total_discount"),
             F.max(is_delivery()).alias("has_delivery"),
             *maxima("has_demographics"),
         )
     )
+    transactions = totals.join(counts, receipt).select(
+        *receipt, "sold_at", "line_count", "product_count", *totals.drop(*receipt, "sold_at").columns
+    )
     return store_table(transactions, output_folder(spark, output_dir, "transactions"))

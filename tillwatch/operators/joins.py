@@ -76,8 +76,7 @@ def narrowed_to(lookup: DataFrame, keys: DataFrame) -> DataFrame:
     if fits_broadcast(lookup):
         return lookup
     keys = checkpoint(keys.distinct())
-    few = _measured_bytes(keys) <= BROADCAST_LIMIT_BYTES
-    return lookup.join(F.broadcast(keys), keys.columns, "left_semi") if few else lookup
+    return lookup.join(F.broadcast(keys), keys.columns, "left_semi") if _measures_small(keys) else lookup
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -86,17 +85,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a frame of plain columns, measure it, and mark it for broadcast only if it is within the limit.
 
     Spark cannot foresee how few rows a selective filter leaves, and would shuffle the large side of the
     join before finding out. Beyond the limit the frame comes back unmarked and joins by shuffle.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if _measured_bytes(rows) <= limit_bytes else rows
+    return F.broadcast(rows) if _measures_small(rows) else rows
 
 
-def _measured_bytes(rows: DataFrame) -> int:
+def _measures_small(rows: DataFrame) -> bool:
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
     row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES

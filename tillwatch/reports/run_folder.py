@@ -6,6 +6,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName
 from tillwatch.sources.csv_files import read_csv, write_csv
@@ -45,12 +46,12 @@ class RunFolder:
         the new files together, so a report that fails leaves nothing partial.
         """
         rows = checkpoint(rows)
-        ordered = rows.orderBy(*order)
         if only_if_rows and rows.isEmpty():
             self.withdraw(report)
         else:
-            write_csv(ordered, self.path(report))
-        return ordered
+            # The last sort key lets Spark spread countless copies of one row over several tasks.
+            write_csv(rows.orderBy(*order, F.monotonically_increasing_id()), self.path(report))
+        return rows.orderBy(*order)
 
     def has_output(self, report: str) -> bool:
         """Whether a complete CSV of the report is there."""

@@ -40,16 +40,23 @@ class Tables:
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str) -> "Tables":
         """Tables or views of one database in the session's catalog."""
-        return cls(
-            lambda name: spark.table(f"{database}.{name}"),
-            lambda name, options: spark.readStream.options(**options).table(f"{database}.{name}"),
-        )
+
+        def open_table(name: str) -> DataFrame:
+            # The session would otherwise keep the list of files that it made on first use.
+            spark.catalog.refreshTable(f"{database}.{name}")
+            return spark.table(f"{database}.{name}")
+
+        return cls(open_table, lambda name, options: spark.readStream.options(**options).table(f"{database}.{name}"))
 
     @classmethod
     def of(cls, **frames: DataFrame) -> "Tables":
         """Tables that the caller has already opened, say through a warehouse connector."""
         return cls(frames.__getitem__)
 
+    def reopened(self) -> "Tables":
+        """The same tables with the files that they have now. An instance keeps those it found on first use."""
+        return Tables(self._open_table, self._open_stream)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._as_stored(name).to(SCHEMAS[name])
 

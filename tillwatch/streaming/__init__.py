@@ -2,4 +2,5 @@
 
 Rows may come months late and none may be dropped, so there are no watermarks. Running a job again on
 the same output folder resumes it; no row is lost or counted twice, wherever it was stopped.
+Each batch is joined to the other tables as they are at that moment.
 """

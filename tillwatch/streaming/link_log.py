@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import all_present, is_true, minima, sums
 from tillwatch.functions.dates import seconds_between, week_of
-from tillwatch.operators.joins import split_join
+from tillwatch.operators.joins import broadcast_if_small, split_join
 from tillwatch.operators.sequences import merge_sessions, minute_slices, sessionize, sliced_scan
 from tillwatch.plans.link_log import (
     LINK,
@@ -56,7 +56,7 @@ def stream_unlink_events(
     tables, folder = open_tables(spark, source), output_folder(spark, output_dir, "live_unlinks")
 
     def apply(events: DataFrame, batch: int) -> None:
-        write_table(describe_unlinks(events, tables), child(folder, "rows", f"batch={batch}"))
+        write_table(describe_unlinks(events, tables.reopened()), child(folder, "rows", f"batch={batch}"))
 
     events = tables.stream("link_events", pace.read_options)
     run_stream(events.where(F.col("action") == UNLINK).writeStream.foreachBatch(apply), folder, pace)
@@ -117,7 +117,7 @@ def _with_neighbours(arrived: DataFrame, archive: str) -> DataFrame:
         reach = F.array(week_of(F.col(LOGGED_AT) - QUICK_UNLINK), week_of(F.col(LOGGED_AT) + QUICK_UNLINK))
         weeks = partitions_of(arrived.select(F.explode(reach).alias("week")), F.col("week"))
         nearby = spark.read.schema(by_week.schema).parquet(archive).where(in_partitions("event_week", weeks))
-        of_same_pairs = split_join(nearby, arrived.select(*_PAIR).distinct(), _PAIR, "left_semi")
+        of_same_pairs = split_join(nearby, broadcast_if_small(arrived.select(*_PAIR).distinct()), _PAIR, "left_semi")
         related = arrived.union(of_same_pairs.select(arrived.columns))
     gathered_by(by_week, ["event_week"]).write.mode("append").partitionBy("event_week").parquet(archive)
     return related
@@ -156,7 +156,6 @@ def stream_reviewer_sessions(
     A pause of more than half an hour ends a session. A late event can extend one or unite two.
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output_dir, "work_sessions")
-    people = user_names(tables["app_users"]).where(~is_automatic(settings))
     table = UpsertTable(spark, folder, _SESSIONS_SCHEMA)
     counts = {
         "event_count": F.lit(1),
@@ -168,6 +167,7 @@ def stream_reviewer_sessions(
         return merge_sessions(stored.unionByName(changes), ["userid"], SESSION_GAP, sums(*counts))
 
     def apply(events: DataFrame, batch: int) -> None:
+        people = user_names(tables.reopened()["app_users"]).where(~is_automatic(settings))
         counted = events.join(people, "userid", "left_semi").withColumns(counts)
         table.upsert(sessionize(counted, ["userid"], LOGGED_AT, SESSION_GAP, sums(*counts)), unite, batch)
 

@@ -27,13 +27,13 @@ def stream_new_brand_in_state(
     The registry holds old pairs too, so a late item with an older link withdraws its pair from the result.
     """
     tables, pair = open_tables(spark, source), ("state", "brand")
-    products = product_brands(tables["products"], tables["dim_brand"])
-    stores = tables["stores"].where(all_present("state"))
     folder = output_folder(spark, output_dir, "brand_state_registry")
     registry = UpsertTable(spark, folder, _REGISTRY_SCHEMA)
 
     def apply(items: DataFrame, batch: int) -> None:
-        placed = with_state(branded_items(items, products), stores)
+        static = tables.reopened()
+        products = product_brands(static["products"], static["dim_brand"])
+        placed = with_state(branded_items(items, products), static["stores"].where(all_present("state")))
         seen = placed.groupBy(*pair).agg(F.min("link_date").alias("link_dt"), F.count("*").alias("item_count"))
         registry.upsert(seen, add_up(pair, [*minima("link_dt"), *sums("item_count")]), batch)
 

@@ -96,14 +96,13 @@ def stream_brand_share_alerts(
     shares, so the alerts are then derived afresh from those totals, which are as few as the brands.
     """
     tables = open_tables(spark, source)
-    dim_product = tables["dim_product"]
     folder = output_folder(spark, output_dir, "live_brand_alerts", str(settings.run_date))
     totals = UpsertTable(spark, child(folder, "totals"), _BRAND_TOTALS_SCHEMA)
     merge_totals = add_up(MARKET_BRAND, [*period_measures(), *sale_date_measures()])
     alerts = UpsertTable(spark, folder, _BRAND_ALERTS_SCHEMA)
 
     def apply(figures: DataFrame, batch: int) -> None:
-        totals.upsert(brand_totals(figures, dim_product, settings), merge_totals, batch)
+        totals.upsert(brand_totals(figures, tables.reopened()["dim_product"], settings), merge_totals, batch)
         alerts.upsert(run_date_alerts(totals.read(), settings), replace_all, batch)
 
     arriving = tables.stream("fact_daily_product_sales", pace.read_options).drop("loaded_at")
@@ -124,8 +123,6 @@ def stream_new_store_monitor(
     Of all other stores only one total per state is kept.
     """
     tables, weeks = open_tables(spark, source), [settings.run_date]
-    customers, chains = tables["customers"], new_stores.chain_sizes(tables["stores"])
-    added = new_stores.newly_added(tables["stores"], weeks, settings)
     folder = output_folder(spark, output_dir, "live_store_alerts", str(settings.run_date))
     receipts = UpsertTable(spark, child(folder, "receipts"), _RECEIPTS_SCHEMA, id_blocks("receipt_id"))
     states = UpsertTable(spark, child(folder, "state_sales"), _STATE_SALES_SCHEMA)
@@ -134,7 +131,10 @@ def stream_new_store_monitor(
     alerts = UpsertTable(spark, folder, _STORE_ALERTS_SCHEMA)
 
     def apply(lines: DataFrame, batch: int) -> None:
-        receipts.upsert(new_stores.receipts(lines, added, customers, settings), merge_receipts, batch)
+        static = tables.reopened()
+        added = new_stores.newly_added(static["stores"], weeks, settings)
+        chains = new_stores.chain_sizes(static["stores"])
+        receipts.upsert(new_stores.receipts(lines, added, static["customers"], settings), merge_receipts, batch)
         states.upsert(new_stores.state_sales(lines, weeks, settings), merge_states, batch)
         alerts.upsert(new_stores.alerts(receipts.read(), states.read(), chains, settings), replace_all, batch)
 
