@@ -30,7 +30,7 @@ from tillwatch.sources.tables import Source, open_tables
 FAULTS = ("repeated_rows", "corrections", "missing_days", "wrong_link", "store_feed_gap", "new_store")
 # A fault takes the blame if it explains at least this part of the move.
 BLAME_FROM = 0.5
-# A move of fewer standard errors than this could be chance, given how few units the market sells.
+# A move of fewer standard errors than this could be chance, given how little the market sells.
 MIN_Z_SCORE = 2
 # A product whose unit price changes by this factor in a week is probably being credited with another's sales.
 PRICE_JUMP = 2
@@ -115,10 +115,13 @@ def _explained_by(fault: str) -> Column:
 
 
 def _z_score() -> Column:
-    """The share change in standard errors, as if every unit sold were an independent choice of brand."""
-    share = (F.col("prior_share") + F.col("current_share")) / 2
-    per_unit = (ratio(F.lit(1), F.sum(f"{period}_quantity").over(Window.partitionBy(*MARKET))) for period in _PERIODS)
-    return ratio(F.abs("share_change"), F.sqrt(F.greatest(share * (1 - share) * sum(per_unit), F.lit(0))))
+    """The share change in standard errors, taking each daily figure of a product as one independent draw.
+
+    Units would overstate the evidence several times over, because they sell in lumps.
+    """
+    share, market = (F.col("prior_share") + F.col("current_share")) / 2, Window.partitionBy(*MARKET)
+    variances = (ratio(share * (1 - share), F.sum(f"{period}_figures").over(market)) for period in _PERIODS)
+    return ratio(F.abs("share_change"), F.sqrt(F.greatest(sum(variances), F.lit(0))))
 
 
 def share_shift_triage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
