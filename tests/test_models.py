@@ -27,6 +27,15 @@ def unlinked_from(day):
     return lambda items: items.withColumns({"product_id": product_id, "predicted_category_id": F.lit(1).cast("long")})
 
 
+def weekly_figures(histories):
+    """Figures of products 0, 1, ... from their weekly sales, which run back from the prior week."""
+    return [
+        figure(key, on(PRIOR_DAY) - timedelta(weeks=back), sales)
+        for key, history in enumerate(histories)
+        for back, sales in enumerate(history)
+    ]
+
+
 class TestCategoryModel:
     def test_it_beats_a_lookup_of_the_category_text_without_seeing_later_links(self, spark, sample_data):
         _, labelled = run_sql(
@@ -161,15 +170,19 @@ class TestForecast:
         histories = {"Growing": range(100, 0, -5), "Spiky": [90, 10, 10] * 7, "Refunded": [-5], "Unknown": [None]}
         source = tables(
             dim_product=[product_key(key, "Acme", category) for key, category in enumerate(histories)],
-            fact_daily_product_sales=[
-                figure(key, on(PRIOR_DAY) - timedelta(weeks=back), sales)
-                for key, history in enumerate(histories.values())
-                for back, sales in enumerate(history)
-            ],
+            fact_daily_product_sales=weekly_figures(histories.values()),
         )
         forecasts = dict(values(brand_sales_forecast(spark, source), "category", "forecast_sales"))
         assert forecasts == {"Growing": 100, "Spiky": 10, "Refunded": 0, "Unknown": 0}
 
+    def test_a_brand_that_has_left_is_not_expected_back(self, spark, tables):
+        histories = {"Staying": [900, 100, 100] * 7, "Gone": [0] * 5 + [10] * 16}
+        source = tables(
+            dim_product=[product_key(key, brand) for key, brand in enumerate(histories)],
+            fact_daily_product_sales=weekly_figures(histories.values()),
+        )
+        assert values(brand_sales_forecast(spark, source), "brand", "forecast_sales") == [("Gone", 0), ("Staying", 100)]
+
 
 class TestSegments:
     def test_four_tight_segments_of_exactly_measured_stores(self, spark, sample_data):

@@ -1,7 +1,8 @@
 """Each brand's expected weekly sales: the median of its recent weeks, which one strong week does not move.
 
-How many weeks to look back is learned per category, by replaying the forecast on the last finished weeks.
-All of it is exact decimal arithmetic, so the same history always gives the same forecast.
+How many weeks to look back is learned by replaying the forecast on the last finished weeks: per category,
+and apart for brands that have gone quiet and may have left the market. All of it is exact decimal
+arithmetic, so the same history always gives the same forecast.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tillwatch.sources.workspace import checkpoint
 
 LOOK_BACK_CHOICES = (1, 3, 5, 9, 13, 26)
 TRIAL_WEEKS = 6
+QUIET_WEEKS = 2
 
 
 def weekly_histories(daily_sales: DataFrame, dim_product: DataFrame, settings: Settings) -> DataFrame:
@@ -51,16 +53,21 @@ def _forecast(hidden: Column, look_back: Column) -> Column:
     return F.greatest((ordered[F.shiftright(count - 1, 1)] + ordered[F.shiftright(count, 1)]) / 2, F.lit(0))
 
 
+def _quiet(hidden: Column) -> Column:
+    """Whether the brand sold nothing in the last weeks of the history that are not hidden."""
+    return F.array_max(F.slice("history", hidden + 1, QUIET_WEEKS)) <= 0
+
+
 def learn_look_backs(histories: DataFrame) -> DataFrame:
-    """Per category, the `look_back` with the least absolute error in the trial weeks; ties go to the longest."""
+    """Per category and `quiet`: the `look_back` with the least absolute error in the trials, the longest on a tie."""
     error = F.abs(_forecast(F.col("hidden"), F.col("look_back")) - F.element_at("history", F.col("hidden")))
     return (
         histories.withColumn("hidden", F.explode(F.sequence(F.lit(1), F.lit(TRIAL_WEEKS))))
         .where(F.size("history") > F.col("hidden"))
         .withColumn("look_back", F.explode(F.lit(list(LOOK_BACK_CHOICES))))
-        .groupBy("category", "look_back")
+        .groupBy("category", _quiet(F.col("hidden")).alias("quiet"), "look_back")
         .agg(F.sum(error).alias("error"))
-        .groupBy("category")
+        .groupBy("category", "quiet")
         .agg(F.min_by("look_back", F.struct("error", -F.col("look_back"))).alias("look_back"))
     )
 
@@ -70,7 +77,8 @@ def brand_sales_forecast(spark: SparkSession, source: Source, settings: Settings
     tables = open_tables(spark, source)
     histories = checkpoint(weekly_histories(tables["fact_daily_product_sales"], tables["dim_product"], settings))
     look_back = F.coalesce("look_back", F.lit(max(LOOK_BACK_CHOICES)))
-    return split_join(histories, learn_look_backs(histories), "category", "left").select(
+    brands = histories.withColumn("quiet", _quiet(F.lit(0)))
+    return split_join(brands, learn_look_backs(histories), ["category", "quiet"], "left").select(
         *MARKET_BRAND,
         _forecast(F.lit(0), look_back).cast("double").alias("forecast_sales"),
         "actual_sales",

@@ -10,6 +10,7 @@ from tillwatch.functions.dates import closed_window, day_of, week_of
 from tillwatch.plans import new_stores
 from tillwatch.plans.brand_sales import (
     MARKET_BRAND,
+    PRODUCT,
     brand_totals,
     period_measures,
     run_date_alerts,
@@ -139,6 +140,7 @@ def stream_new_store_monitor(
         alerts.upsert(new_stores.alerts(receipts.read(), states.read(), chains, settings), replace_all, batch)
 
     in_window = closed_window(SOLD_AT, settings.run_date, settings.store_window_days)
-    lines = tables.stream("product_sales", pace.read_options).where(in_window)
+    unused = (PRODUCT, "exclude_from_insights", "loaded_at")
+    lines = tables.stream("product_sales", pace.read_options).where(in_window).drop(*unused)
     run_stream(lines.writeStream.foreachBatch(apply), folder, pace)
     return alerts.read()
