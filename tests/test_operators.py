@@ -200,7 +200,7 @@ def test_sliced_scan_is_the_same_whichever_keys_count_as_hot(spark, hot_from):
     scanned = sequences.sliced_scan(
         literal_rows(spark, rows * 2, "key bigint, step bigint, amount bigint"),
         ["key"],
-        F.floor(F.col("step") / 7),
+        F.floor(F.col("step") / 7) * 300 - 2000,
         ["step"],
         sum_before={"before": F.col("amount")},
         min_after={"after": F.col("amount")},

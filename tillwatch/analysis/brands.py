@@ -67,7 +67,7 @@ def brand_period_compare(spark: SparkSession, source: Source, settings: Settings
 
 
 def weekly_share_moves(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """`weekly_brand_ranking` of the finished weeks, with `share_change` and `prior_rank` against the week before."""
+    """Give every brand's change in share, and its rank the week before, for all finished weeks."""
     return (
         weekly_brand_ranking(spark, source, settings)
         .where(F.col("week_start") < monday_of(settings.run_date))

@@ -17,8 +17,8 @@ def split_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     Adaptive execution splits oversized join partitions, but quietly declines in two common cases: when a
     side is already partitioned by the key, as an aggregate is, and when the next step wants to reuse the
     join's partitioning. Both would leave a whole hot key in one task. Joining on a one-to-one image of the
-    key gives the join a partitioning that no neighbouring step shares, so the split always applies. Spark
-    remains free to broadcast a side whose size allows it.
+    key gives the join a partitioning that no neighbouring step shares, so any partition beyond the session's
+    skew thresholds is split. Spark remains free to broadcast a side whose size allows it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     kinds = dict(rows.dtypes)

@@ -15,6 +15,8 @@ from tillwatch.functions.columns import is_true, maxima, minima
 from tillwatch.functions.dates import time_slice
 from tillwatch.operators.joins import broadcast_if_small, split_join
 
+_SLICES_PER_LEVEL = 1024
+
 
 def minute_slices(time: str) -> Column:
     """Slices for `sliced_scan` over events: fine enough to spread a burst, and about half a million a year."""
@@ -31,6 +33,8 @@ def _rows_after(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 class _Scan(NamedTuple):
+    """What `sliced_scan` has to work out, and its two ways of doing so."""
+
     keys: Sequence[str]
     order: Sequence[str]
     sum_before: Mapping[str, Column]
@@ -44,22 +48,28 @@ class _Scan(NamedTuple):
             **{name: F.min(value).over(after) for name, value in self.min_after.items()},
         }
 
-    def across(self, rows: DataFrame, slices: Column) -> DataFrame:
-        """Add the results from a scan inside each slice and a second one over the slices' totals."""
-        in_slice, sliced = [*self.keys, "_slice"], rows.withColumn("_slice", slices)
+    def across(self, rows: DataFrame, slices: Column, levels: int = 2) -> DataFrame:
+        """Add the results from a scan inside each slice and one over the slices' totals, which is sliced in turn."""
+        if levels == 0:
+            return rows.withColumns(self.within(self.keys))
+        number = f"_slice_{levels}"
+        in_slice, sliced = [*self.keys, number], rows.withColumn(number, slices)
         totals = sliced.groupBy(*in_slice).agg(
             *(F.sum(value).alias(name) for name, value in self.sum_before.items()),
             *(F.min(value).alias(name) for name, value in self.min_after.items()),
         )
-        other_slices = F.struct(
-            *(F.sum(name).over(_rows_before(self.keys, ["_slice"])).alias(name) for name in self.sum_before),
-            *(F.min(name).over(_rows_after(self.keys, ["_slice"])).alias(name) for name in self.min_after),
+        over_totals = _Scan(
+            self.keys,
+            [number],
+            {f"_earlier_{name}": F.col(name) for name in self.sum_before},
+            {f"_later_{name}": F.col(name) for name in self.min_after},
         )
+        others = over_totals.across(totals, F.floor(F.col(number) / _SLICES_PER_LEVEL), levels - 1)
         own = self.within(in_slice)
-        return sliced.join(totals.select(*in_slice, other_slices.alias("_others")), in_slice).select(
+        return sliced.join(others.drop(*own), in_slice).select(
             *rows.columns,
-            *((own[name] + F.zeroifnull(f"_others.{name}")).alias(name) for name in self.sum_before),
-            *(F.least(own[name], f"_others.{name}").alias(name) for name in self.min_after),
+            *((own[name] + F.col(f"_earlier_{name}")).alias(name) for name in self.sum_before),
+            *(F.least(own[name], f"_later_{name}").alias(name) for name in self.min_after),
         )
 
 

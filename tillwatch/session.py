@@ -8,6 +8,9 @@ RECOMMENDED_CONF = {
     # Hot join keys are split by adaptive execution; see `tillwatch.operators.joins`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffled rows here are narrow: Spark's default of 256 MB would leave tens of millions to one task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Beyond 2,000 shuffle partitions Spark otherwise reports only average block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets Spark drop the checkpoints of frames that are no longer used, which matters in long streams.
