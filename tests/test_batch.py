@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import changed_tables, csv_records, file_stamps
+from tillwatch import Tables
 from tillwatch.reports.batch import REPORTS, verify_published, weekly_monitoring_batch
 
 RUN = "run_date=2024-07-01"
@@ -78,3 +79,14 @@ def test_a_report_that_dies_among_its_rows_leaves_no_files(spark, sample_data, t
     assert [row.report for row in result.collect() if row.status == "failed"] == ["flagged_items"]
     assert not (tmp_path / RUN / "flagged_items").exists()
     assert len(csv_records(tmp_path / RUN / "manifest")) == len(REPORTS)
+
+
+def test_a_rerun_that_is_killed_leaves_no_older_outcomes_to_be_trusted(spark, empty_data, tmp_path):
+    def killed(table):
+        raise SystemExit
+
+    first = outcomes(weekly_monitoring_batch(spark, empty_data, tmp_path))
+    with pytest.raises(SystemExit):
+        weekly_monitoring_batch(spark, Tables(killed), tmp_path)
+    assert csv_records(tmp_path / RUN / "manifest") == []
+    assert outcomes(weekly_monitoring_batch(spark, empty_data, tmp_path, restart=True)) == first

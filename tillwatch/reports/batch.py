@@ -65,7 +65,8 @@ def weekly_monitoring_batch(
     tables, output_dir = open_tables(spark, source), output_folder(spark, output_dir)
     folder = RunFolder(spark, output_dir, settings.run_date)
     if not restart:
-        # Should this run die, its restart must not mistake an older run's outcomes for finished work.
+        # Should this run die, nobody must mistake an older run's outcomes for its finished work.
+        folder.withdraw(_MANIFEST)
         for report in REPORTS:
             folder.record(Outcome(report, PENDING))
 
