@@ -75,7 +75,7 @@ def learn_unlink_risk(links: DataFrame) -> LogisticRegressionModel:
     One featureless link of each outcome acts as a prior, so even a log without links gives a model.
     """
     prior = literal_rows(links.sparkSession, [(True,), (False,)], "undone boolean")
-    examples = (
+    examples = checkpoint(
         links.unionByName(prior, allowMissingColumns=True)
         .groupBy(*_FEATURES, F.col("undone").cast("double").alias("label"))
         .count()
