@@ -1,7 +1,7 @@
 """The library's jobs by name.
 
 A job is a public function that needs nothing but `spark` and `source` and returns a DataFrame. Adding one
-to any module is enough for the command line to offer it.
+to any module of the packages named here is enough for the command line to offer it.
 """
 
 import importlib
@@ -11,10 +11,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import tillwatch
-
 Job = Callable[..., DataFrame]
 
+_PACKAGES = "analysis groups history loads measures models quality reports sketches streaming".split()
+
 
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
@@ -25,7 +25,12 @@ def _is_job(function: Callable) -> bool:
 
 def all_jobs() -> dict[str, Job]:
     """Every job under its function's name, in the order of the modules."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(tillwatch.__path__, "tillwatch."))
+    packages = (importlib.import_module(f"tillwatch.{name}") for name in _PACKAGES)
+    modules = (
+        importlib.import_module(f"{package.__name__}.{found.name}")
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__)
+    )
     return {
         name: function
         for module in modules

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillwatch.sources.workspace import checkpoint
 
@@ -86,16 +87,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a frame of plain columns, measure it, and mark it for broadcast only if it is within the limit.
+    """Compute a frame, measure it, and mark it for broadcast only if it is within the limit.
 
     Spark cannot foresee how few rows a selective filter leaves, and would shuffle the large side of the
     join before finding out. Beyond the limit the frame comes back unmarked and joins by shuffle.
     """
-    rows = checkpoint(rows)
+    return broadcast_stored_if_small(checkpoint(rows))
+
+
+def broadcast_stored_if_small(rows: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for rows that come straight from a stored table, and so are cheap to read twice."""
     return F.broadcast(rows) if _measures_small(rows) else rows
 
 
 def _measures_small(rows: DataFrame) -> bool:
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long"))
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return fixed + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return F.zeroifnull(F.aggregate(value, fixed, lambda total, item: total + _bytes_of(item, kind.elementType)))
+    return fixed

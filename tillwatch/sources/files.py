@@ -2,6 +2,9 @@
 
 import os
 import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,16 +39,33 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(target)] if system.exists(target) else []
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create or replace a small file, such as a marker or a status record."""
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside `parent`, and remove that folder again on the way out."""
+    path = child(parent, f"scratch-{uuid.uuid4().hex}")
+    system, made = _locate(spark, path)
+    system.mkdirs(made)
+    try:
+        yield path
+    finally:
+        system.delete(made, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     system, target = _locate(spark, path)
     stream = system.create(target, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small text file, such as a marker or a status record."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a file written by `write_text`."""
     system, target = _locate(spark, path)

@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.sources.files import Location, child
+from tillwatch.sources.files import Location, child, temporary_folder
+
+Keep = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,3 +40,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, for use by several later steps."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: its size is known, and later steps read only their columns."""
+    spark = rows.sparkSession
+    path = child(folder or shared_folder(spark), f"table-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """For a job of many steps: a form of `written` whose tables are removed at the end of the block.
+
+    Meanwhile each step's shuffle files go as soon as its table is complete, so the job needs the disk of its
+    largest step and not that of all steps together.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with temporary_folder(spark, shared_folder(spark)) as folder:
+            yield partial(written, folder=folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
