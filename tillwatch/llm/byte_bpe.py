@@ -26,7 +26,7 @@ from tillwatch.sources.files import Location
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PAIRS = 2**17
+_REMEMBERED_PAIRS = 2**18
 
 
 def encode(docs: DataFrame, ranks_file: Location) -> DataFrame:
@@ -130,14 +130,16 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Places that no match of the pattern spans: the texts' ends, and white space after a visible character.
+    """Places that no match of the pattern spans, so that the chunks between them can be remembered.
 
-    A character is known to be visible if it is printable ASCII or lies between U+00C0 and U+07FF.
+    They are the texts' ends, white space after a visible character (printable ASCII, or U+00C0 to U+07FF), and
+    any other ASCII character after an ASCII letter.
     """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & is_space(data[1:])
+    is_cut[1:-1] = (visible[:-1] & is_space(data[1:])) | (is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80))
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 

@@ -87,6 +87,11 @@ class _Search:
         self._unverified = shard.ids != query_id
         self.nearest, self.distances = np.empty(0, np.int64), np.empty(0)
 
+    @property
+    def verified(self) -> int:
+        """How many vectors, the query's own included, have had their true distance taken."""
+        return np.count_nonzero(~self._unverified)
+
     def collide(self, places: np.ndarray) -> None:
         """Count the vectors that entered a window, and verify those that reach the threshold."""
         self._collisions += np.bincount(places, minlength=len(self._collisions))

@@ -4,6 +4,7 @@ One plan is made for the whole corpus from its histogram of lengths (see `bin_pl
 place from nothing but its length and its rank among the pieces of that length.
 """
 
+import os
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwatch.llm.bin_plan import Bins, plan_bins
-from tillwatch.llm.support.arrays import bounds_of, from_lists, ranges, row_numbers, to_binary, to_lists, to_struct
+from tillwatch.llm.support.arrays import bounds_of, ranges, row_numbers, to_binary, to_lists, to_struct
 from tillwatch.llm.support.numbering import numbered
 from tillwatch.llm.support.words import TokenCache, Words
 from tillwatch.llm.support.workers import over_texts, ship_library
 from tillwatch.sources.files import Location
 
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 256
+_MARKER = b" ~ "
 
 
 def tokenized_pieces(
@@ -109,15 +111,18 @@ class _Places:
 
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> tuple[Tokenizer, TokenCache]:
+    # A task has one core, and a text must not be cut or filled up by settings that the file may bring.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
     return tokenizer, TokenCache(partial(_encode_words, tokenizer))
 
 
 def _ids_by_text(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     tokenizer, _ = _tokenizer(definition)
-    encoded = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
-    ids, bounds = from_lists(pa.array(encoded, pa.list_(pa.int32())))
-    return ids.to_numpy(), bounds
+    encoded = _encode(tokenizer, texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
+    return np.concatenate(encoded), bounds_of(list(map(len, encoded)))
 
 
 def _ids_by_word(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -127,10 +132,23 @@ def _ids_by_word(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    encoded = []
+    """A call costs more than a word, so many words share one, with a marker after each.
+
+    If the words themselves give the marker's id, the count shows it, and they are encoded one by one.
+    """
+    encoded, marker_id = [], _encode(tokenizer, [_MARKER])[0]
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL]]
-        tokens = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1))
-        encoded.extend(to_binary(np.array(tokens.ids, "<i4"), bounds).to_numpy(zero_copy_only=False))
+        some = words[first : first + _WORDS_PER_CALL]
+        ids = _encode(tokenizer, [_MARKER.join([*some, b""])])[0]
+        markers = np.flatnonzero(ids == marker_id[0]) if len(marker_id) == 1 else []
+        if len(markers) == len(some):
+            bounds = np.append(0, markers - np.arange(len(some)))
+            encoded.extend(to_binary(np.delete(ids, markers), bounds).to_numpy(zero_copy_only=False))
+        else:
+            encoded.extend(ids.tobytes() for ids in _encode(tokenizer, some))
     return encoded
+
+
+def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[np.ndarray]:
+    calls = (tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False) for text in texts)
+    return [np.array(tokens.ids, "<i4") for (tokens,) in calls]

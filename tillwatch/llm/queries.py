@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from tillwatch.llm.byte_bpe import decode, encode
 from tillwatch.llm.chat import rotate_perspectives
 from tillwatch.llm.language_id import identify_language, learn_prototypes
+from tillwatch.llm.language_model import score_texts, train_language_model
+from tillwatch.llm.near_duplicates import near_duplicate_groups
 from tillwatch.llm.neighbours import nearest_neighbours
 from tillwatch.llm.packing import pack, tokenized_pieces
 from tillwatch.llm.quality import learn_quality, score_quality
+from tillwatch.llm.repeats import remove_repeats
 from tillwatch.llm.top_k import top_inner_products
 from tillwatch.sources.files import Location, child
 
@@ -45,6 +48,26 @@ def packed_documents(spark: SparkSession, folder: Location, tokenizer_dir: Locat
     return packing_layout(corpus_table(spark, folder, "documents"), tokenizer_dir)
 
 
+def duplicate_documents(spark: SparkSession, folder: Location) -> DataFrame:
+    """The group of near duplicates that each document is in, and whether it is the one to keep."""
+    return near_duplicate_groups(corpus_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: Location) -> DataFrame:
+    """Every document's text without the paragraphs and passages that an earlier one has, and what was cut."""
+    return remove_repeats(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_likelihoods(spark: SparkSession, folder: Location) -> DataFrame:
+    """How likely every document is under a language model trained on six sevenths of them."""
+    docs, held_out = corpus_table(spark, folder, "documents"), in_fold(2, 7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.lexicon.total).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def token_round_trip(spark: SparkSession, folder: Location, tokenizer_dir: Location | None = None) -> DataFrame:
     """Encode and decode every document, with digests that show whether ids and text came through unchanged."""
     ranks = _vocabulary(tokenizer_dir, BYTE_RANKS)

@@ -55,7 +55,13 @@ class Words:
     def phrase_hashes(self, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """A 64-bit hash of the `lengths` words from each of `firsts`, at a cost that does not depend on the length."""
         sums, inverse_powers = self._polynomial
-        return mixed((sums[firsts + lengths] - sums[firsts]) * inverse_powers[firsts])
+        return mixed((sums[firsts + lengths] - sums[firsts]) * inverse_powers[firsts]).view(np.int64)
+
+    def spans(self, firsts: np.ndarray, lengths: np.ndarray | int) -> dict[str, np.ndarray]:
+        """The `start` and `end` of the same stretches of words, in bytes of their own text."""
+        offsets = self.text_bounds[np.searchsorted(self.bounds, firsts, "right") - 1]
+        starts, ends = self.starts[firsts] - offsets, self.ends[firsts + lengths - 1] - offsets
+        return {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
 
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
