@@ -92,25 +92,25 @@ class Encoder:
         longest = [""] * (size + 1)
         for last, token in self._automaton.iter(piece):
             longest[last + 1 - len(token)] = token
-        tokens, dead_ends, position, token = [], set(), 0, longest[0]
+        tokens, dead_ends, position, token = [""], set(), 0, longest[0]
         while position < size:
             end = position + len(token)
             if not token:
                 dead_ends.add(position)
                 position -= len(tokens[-1])
                 token = shorter[tokens.pop()]
-            elif end in dead_ends or (tokens and not compatible(tokens[-1], token)):
+            elif end in dead_ends or not compatible(tokens[-1], token):
                 token = shorter[token]
             else:
                 tokens.append(token)
                 position, token = end, longest[end]
-        return tokens
+        return tokens[1:]
 
     def _longest_prefix(self, token: str) -> str:
         return next((token[:size] for size in range(len(token) - 1, 0, -1) if token[:size] in self._ranks), "")
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends in those two tokens."""
+        """Whether merging the bytes of two tokens, lowest rank first, ends in those two. The first may be empty."""
         parts, rank_of, never = list(left + right), self._ranks.get, float("inf")
         ranks = [rank_of(one + other, never) for one, other in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) != never:
@@ -120,7 +120,7 @@ class Encoder:
             for beside in (place - 1, place):
                 if 0 <= beside < len(ranks):
                     ranks[beside] = rank_of(parts[beside] + parts[beside + 1], never)
-        return parts == [left, right]
+        return parts == ([left, right] if left else [right])
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
