@@ -1,14 +1,18 @@
 """What keeps the reports cheap on large tables: few scans, few columns and filters that reach the files."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import configured, final_plan
 from tillwatch import Settings, Tables
 from tillwatch.analysis.brands import brand_period_compare
 from tillwatch.history.backfills import replay_share_shifts
+from tillwatch.loads import receipts
 from tillwatch.operators import joins
+from tillwatch.plans.receipt_lines import with_demographics
 from tillwatch.quality.links import link_audit_stratified_sample
 from tillwatch.quality.source_tables import orphan_key_audit
 from tillwatch.reports.brand_alerts import find_share_shifts
@@ -44,6 +48,20 @@ def test_all_foreign_keys_of_a_table_are_audited_in_one_scan(spark, source):
     assert len(scans(orphan_key_audit(spark, source), "product_sales")) == 1
 
 
+def test_receipts_are_totalled_in_one_scan(spark, source, monkeypatch):
+    monkeypatch.setattr(receipts, "store_table", lambda rows, path: rows)
+    assert len(scans(receipts.receipt_totals(spark, source), "product_sales")) == 1
+
+
+def test_anonymous_lines_do_not_meet_in_one_task(spark, source):
+    lines = source["product_sales"]
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        described = with_demographics(lines, source["customers"], ["store_id", "receipt_id"])
+        rows = described.select("customer_key", F.spark_partition_id()).collect()
+    anonymous = Counter(task for customer, task in rows if customer is None)
+    assert len(rows) == lines.count() and max(anonymous.values()) < anonymous.total() / 4
+
+
 def test_date_windows_reach_the_files(spark, source):
     store_alerts = find_new_store_alerts(source, [SETTINGS.run_date], SETTINGS)
     for result, table, bound in [

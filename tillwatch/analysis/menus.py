@@ -20,6 +20,7 @@ def link_coverage(spark: SparkSession, source: Source, settings: Settings = DEFA
     """
     tables = open_tables(spark, source)
     items = tables["imported_products"].select(
+        ITEM,
         "store_id",
         "product_id",
         "flagged",
@@ -29,7 +30,7 @@ def link_coverage(spark: SparkSession, source: Source, settings: Settings = DEFA
     catalogue = tables["products"].select("product_id", F.lit(True).alias("in_catalogue"))
     linked, unlinked = is_true("in_catalogue"), F.col("product_id").isNull()
     return (
-        split_join(items, catalogue, "product_id", "left")
+        split_join(items, catalogue, "product_id", "left", spread_by=[ITEM])
         .groupBy("store_id")
         .agg(
             F.count("*").alias("item_count"),

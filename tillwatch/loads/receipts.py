@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import money
-from tillwatch.functions.columns import all_present, maxima
+from tillwatch.functions.columns import all_present, maxima, minima, sums
 from tillwatch.functions.dates import day_of
 from tillwatch.operators.joins import mark_listed
 from tillwatch.plans.brand_sales import PRODUCT
@@ -54,22 +54,19 @@ def receipt_totals(spark: SparkSession, source: Source, output_dir: Location | N
     """Store one row per transaction, with its net sales and its delivery and demographic marks."""
     tables, receipt = open_tables(spark, source), ["store_id", "receipt_id"]
     lines = tables["product_sales"].where(all_present(*receipt))
-    # Counting products shuffles nearly every line twice. Kept apart from it, amounts add up before their shuffle.
-    counts = lines.groupBy(receipt).agg(
-        F.count("*").alias("line_count"), F.count_distinct(PRODUCT).alias("product_count")
-    )
-    totals = (
-        with_demographics(lines, tables["customers"])
-        .groupBy(receipt)
-        .agg(
-            F.min(SOLD_AT).alias("sold_at"),
-            money(F.sum(net_amount())).alias("net_sales"),
-            money(F.sum(F.when(all_present("base_price"), F.col("discount")))).alias("total_discount"),
-            F.max(is_delivery()).alias("has_delivery"),
-            *maxima("has_demographics"),
-        )
-    )
-    transactions = totals.join(counts, receipt).select(
-        *receipt, "sold_at", "line_count", "product_count", *totals.drop(*receipt, "sold_at").columns
+    amounts = {
+        "line_count": F.lit(1),
+        "net_sales": net_amount(),
+        "total_discount": F.when(all_present("base_price"), F.col("discount")),
+    }
+    measures = [*minima("sold_at"), *sums(*amounts), *maxima("has_delivery", "has_demographics")]
+    transactions = (
+        with_demographics(lines, tables["customers"], [*receipt, PRODUCT])
+        .withColumns({"sold_at": F.col(SOLD_AT), "has_delivery": is_delivery(), **amounts})
+        .groupBy(*receipt, PRODUCT)
+        .agg(*measures)
+        .groupBy(*receipt)
+        .agg(*measures[:2], F.count(PRODUCT).alias("product_count"), *measures[2:])
+        .withColumns({amount: money(amount) for amount in ("net_sales", "total_discount")})
     )
     return store_table(transactions, output_folder(spark, output_dir, "transactions"))

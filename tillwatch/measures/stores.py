@@ -79,10 +79,10 @@ def demographic_share(spark: SparkSession, source: Source) -> DataFrame:
 
     The difference shows what `Settings.count_stand_in_receipt` does, which matters for small stores.
     """
-    tables = open_tables(spark, source)
+    tables, receipt = open_tables(spark, source), ("store_id", "receipt_id")
     return (
-        with_demographics(_store_lines(tables), tables["customers"])
-        .groupBy("store_id", "receipt_id")
+        with_demographics(_store_lines(tables), tables["customers"], receipt, [F.count("*")])
+        .groupBy(*receipt)
         .agg(*maxima("has_demographics"), F.max(~F.col("has_demographics")).alias("lacks_demographics"))
         .groupBy("store_id")
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import all_present, is_true
 from tillwatch.functions.text import folded, words
-from tillwatch.operators.joins import split_join
+from tillwatch.operators.joins import broadcast_if_small, fits_broadcast, split_join
 from tillwatch.plans.menu_items import ITEM
 from tillwatch.settings import DEFAULTS, Settings
 from tillwatch.sources.files import Location
@@ -21,50 +21,62 @@ from tillwatch.sources.tables import Source, open_tables
 from tillwatch.sources.workspace import output_folder
 
 _SHORT_TEXTS = ("category", "product_type", "unit")
-# Every item has this clue, so its counts are the sizes of the categories.
+# Every training item has this clue, so its counts are the sizes of the categories.
 _ANY_ITEM = ""
 # Clues repeat each other's evidence. Scores are divided by this much to keep confidence near accuracy.
 _TEMPERATURE = 3
+MAX_CATEGORIES = 1000
 
 
-def _clues(items: DataFrame, *keep: str) -> DataFrame:
-    """One row per item and distinct `clue`: each word of its name, and each of its short texts as a whole."""
+def _clues() -> Column:
+    """An item's distinct clues: each word of its name, and each of its short texts as a whole."""
     whole = (F.concat(F.lit(f"{text}="), folded(text)) for text in _SHORT_TEXTS)
-    clues = F.concat(F.array(F.lit(_ANY_ITEM), *whole), F.array_distinct(words("name")))
-    return items.select(*keep, F.explode(clues).alias("clue")).where(all_present("clue"))
+    return F.array_union(F.array_compact(F.array(*whole)), words("name"))
 
 
 def learn_categories(items: DataFrame, label: str) -> DataFrame:
     """The model: how many of the items have each `clue` and `label`. Models of separate items can be added up."""
-    return _clues(items, label).groupBy("clue", F.col(label).alias("label")).count()
+    clue = F.explode(F.concat(F.array(F.lit(_ANY_ITEM)), _clues()))
+    return items.select(clue.alias("clue"), F.col(label).alias("label")).groupBy("clue", "label").count()
 
 
 def _priors(model: DataFrame) -> dict[str, float]:
-    """Each category's share of the training items, in the order of the names. There are a dozen or two."""
-    sizes = dict(model.where(F.col("clue") == _ANY_ITEM).select("label", "count").collect())
+    """Each category's share of the training items, in the order of the names. Each becomes a column of the plan."""
+    sizes = dict(model.where(F.col("clue") == _ANY_ITEM).select("label", "count").take(MAX_CATEGORIES + 1))
+    if len(sizes) > MAX_CATEGORIES:
+        raise ValueError(f"the catalogue has more than {MAX_CATEGORIES} categories")
     return {label: sizes[label] / sum(sizes.values()) for label in sorted(sizes)}
 
 
 def _log_odds(label: str, prior: float) -> Column:
     """Over a clue's rows: its weight for one category, smoothed by one item's worth of the overall mix."""
-    count = F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0))
-    return F.when(F.col("clue") == _ANY_ITEM, math.log(prior)).otherwise(F.log1p(count / prior)) / _TEMPERATURE
+    return F.log1p(F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)) / prior)
+
+
+def _score(place: int, prior: float) -> Column:
+    """Over an item's rows: its score for the category at one place of the weights."""
+    return (math.log(prior) + F.zeroifnull(F.sum(F.col("weights")[place]))) / _TEMPERATURE
 
 
 def predict_categories(items: DataFrame, model: DataFrame, *keep: str) -> DataFrame:
     """Each item's `predicted_category` and the model's `confidence` in it, beside the item's columns `keep`.
 
-    Both are null if the model has seen no items.
+    Both are null if the model has seen no items. The weights are broadcast if they measure small.
     """
     priors = _priors(model)
     weights = model.groupBy("clue").agg(F.array(*starmap(_log_odds, priors.items())).alias("weights"))
-    scores = F.array(*(F.sum(F.col("weights")[place]) for place in range(len(priors)))).cast("array<double>")
+    weights = weights if fits_broadcast(weights) else broadcast_if_small(weights)
+    scores = F.array(*starmap(_score, enumerate(priors.values()))).cast("array<double>")
     winner = F.get(F.lit(list(priors)).cast("array<string>"), F.array_position("scores", F.col("top")).cast("int") - 1)
     odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("top")))
+    # An item without clues gets one of its own, which matches nothing and crowds no task.
+    clues = items.select(ITEM, *keep, F.explode_outer(_clues()).alias("clue"))
+    clues = clues.withColumn("clue", F.coalesce("clue", F.concat(F.lit("#"), ITEM)))
     return (
-        split_join(_clues(items, ITEM, *keep), weights, "clue", "left")
+        split_join(clues, weights, "clue", "left")
         .groupBy(ITEM, *keep)
-        .agg(scores.alias("scores"), F.array_max(scores).alias("top"))
+        .agg(scores.alias("scores"))
+        .withColumn("top", F.array_max("scores"))
         .select(ITEM, winner.alias("predicted_category"), F.try_divide(F.lit(1), odds).alias("confidence"), *keep)
     )
 
@@ -82,7 +94,7 @@ def item_category_model(
     """
     tables = open_tables(spark, source)
     labels = tables["products"].select("product_id", F.col("category").alias("actual_category"))
-    items = split_join(tables["imported_products"], labels, "product_id", "left")
+    items = split_join(tables["imported_products"], labels, "product_id", "left", spread_by=[ITEM])
     for_training = (F.col("link_date_filled") < settings.days_ago(held_out_days)) & all_present("actual_category")
     model = learn_categories(items.where(for_training), "actual_category")
     saved = store_table(model, output_folder(spark, output_dir, "category_model"))

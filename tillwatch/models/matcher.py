@@ -104,7 +104,7 @@ def item_product_matcher(
     """
     tables = open_tables(spark, source)
     known = tables["products"].select("product_id", F.col("product_id").alias("recorded_product_id"))
-    items = split_join(tables["imported_products"], known, "product_id", "left")
+    items = split_join(tables["imported_products"], known, "product_id", "left", spread_by=[ITEM])
     for_training = (F.col("link_date_filled") < settings.current_start) & all_present("recorded_product_id")
     model = learn_matches(items.where(for_training), catalogue_details(tables["products"], tables["brands"]))
     saved = store_table(model, output_folder(spark, output_dir, "product_match_model"))

@@ -12,7 +12,9 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 24
 
 
-def split_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def split_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """An inner or left equi-join in which the rows of a hot key, or of null keys, are split between tasks.
 
     Adaptive execution splits oversized join partitions, but quietly declines in two common cases: when a
@@ -20,10 +22,18 @@ def split_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     join's partitioning. Both would leave a whole hot key in one task. Joining on a one-to-one image of the
     key gives the join a partitioning that no neighbouring step shares, so any partition beyond the session's
     skew thresholds is split. Spark remains free to broadcast a side whose size allows it.
+
+    A null id matches nothing, so a left join on one id needs no such help for it. Those rows are dealt out by
+    their columns `spread_by` or, without any, by the partition that they come from.
     """
     keys = [on] if isinstance(on, str) else list(on)
     kinds = dict(rows.dtypes)
     images = {f"_{key}": _image(key, kinds[key]) for key in keys}
+    if how == "left" and [kinds[key] for key in keys] == ["bigint"]:
+        (key,), (image,) = keys, images.values()
+        dealt = rows.withColumn("_dealt", F.coalesce(image, F.xxhash64(*spread_by or [F.spark_partition_id()])))
+        matches = (F.col("_dealt") == F.col("_image")) & F.col(key).isNotNull()
+        return dealt.join(lookup.withColumn("_image", image).drop(key), matches, how).drop("_dealt", "_image")
     return rows.withColumns(images).join(lookup.withColumns(images).drop(*keys), list(images), how).drop(*images)
 
 
@@ -80,6 +90,14 @@ def narrowed_to(lookup: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup.join(F.broadcast(keys), keys.columns, "left_semi") if _measures_small(keys) else lookup
 
 
+def join_few(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join for rows that are few but costly to find: they are found once, and the lookup is narrowed."""
+    if not fits_broadcast(lookup):
+        rows = checkpoint(rows)
+        lookup = narrowed_to(lookup, rows.select(key))
+    return split_join(rows, lookup, key)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, which starts from the files' sizes, is within the session's broadcast limit."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

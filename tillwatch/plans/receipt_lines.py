@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import all_present, is_true
 from tillwatch.functions.dates import prior_window, trailing_window
-from tillwatch.operators.joins import split_join
+from tillwatch.operators.joins import fits_broadcast, split_join
 from tillwatch.plans.brand_sales import PRODUCT, branded_products, of_brands
 from tillwatch.settings import Settings
 
@@ -36,10 +36,18 @@ def customer_demographics(customers: DataFrame) -> DataFrame:
     return customers.select("customer_key", usable.alias("has_demographics"))
 
 
-def with_demographics(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add `has_demographics` to all lines; it is false for anonymous and unknown buyers."""
+def with_demographics(
+    lines: DataFrame, customers: DataFrame, by: Sequence[str], measures: Sequence[Column] = ()
+) -> DataFrame:
+    """Add `has_demographics` to lines that will be aggregated `by`; it is false for anonymous and unknown buyers.
+
+    Unless the customers can be broadcast, any `measures`, which must merge their own results, are first taken per
+    group and buyer, so that fewer rows go through the join. Anonymous rows are spread over its tasks by `by`.
+    """
     described = customer_demographics(customers).where("has_demographics")
-    joined = split_join(lines, described, "customer_key", "left")
+    if measures and not fits_broadcast(described):
+        lines = lines.groupBy(*by, "customer_key").agg(*measures)
+    joined = split_join(lines, described, "customer_key", "left", spread_by=by)
     return joined.withColumn("has_demographics", is_true("has_demographics"))
 
 
