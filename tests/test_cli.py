@@ -47,7 +47,7 @@ def test_settings_are_built_from_json():
     )
 
 
-@pytest.mark.parametrize("wrong", [{"period_days": 0}, {"store_window_days": 65}, {"perod_days": 7}])
+@pytest.mark.parametrize("wrong", [{"period_days": 0}, {"store_window_days": 0}, {"perod_days": 7}])
 def test_wrong_settings_are_refused_by_name(wrong):
     with pytest.raises((TypeError, ValueError), match=next(iter(wrong))):
         Settings.from_mapping(wrong)

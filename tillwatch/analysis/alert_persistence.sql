@@ -2,8 +2,8 @@
 WITH weeks AS (
     ${weekly_share_moves}
 ), alerts AS (
-    SELECT DISTINCT weeks.* FROM weeks JOIN (${alert_rules}) USING (category)
-    WHERE abs(share_change) >= min_change AND prior_rank <= max_prior_rank
+    SELECT DISTINCT moves.* FROM (${exact_share_moves}) AS moves JOIN (${alert_rules}) USING (category)
+    WHERE moved >= min_change * whole AND prior_rank <= max_prior_rank
 ), followed AS (
     SELECT alerts.*, least(4, (DATE '2024-06-24' - week_start) // 7)::INT AS weeks_observed, (
         SELECT coalesce(sum(later.market_share), 0) FROM weeks AS later

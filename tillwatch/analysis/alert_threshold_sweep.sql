@@ -1,13 +1,8 @@
 -- Alerts per category under each of twelve trial rules.
-WITH weeks AS (
-    SELECT * FROM (${weekly_brand_ranking}) WHERE week_start < DATE '2024-07-01' AND market_share IS NOT NULL
-), moves AS (
-    SELECT category, brand, later.week_start, earlier.brand_rank,
-           abs(later.market_share - earlier.market_share) AS size, unnest([2, 5, 10, 20]) AS min_change_points
-    FROM weeks AS later JOIN weeks AS earlier USING (state, category, brand)
-    WHERE later.week_start = earlier.week_start + 7
+WITH moves AS (
+    SELECT *, unnest([2, 5, 10, 20]) AS min_change_points FROM (${exact_share_moves})
 ), trials AS (
-    SELECT *, size >= min_change_points / 100 AND brand_rank <= max_prior_rank AS fires
+    SELECT *, 100 * moved >= min_change_points * whole AND prior_rank <= max_prior_rank AS fires
     FROM (SELECT *, unnest([5, 10, 30]) AS max_prior_rank FROM moves)
 )
 SELECT category, min_change_points, max_prior_rank, count(*) FILTER (fires) AS alert_count,

@@ -19,6 +19,8 @@ from tillwatch.plans.brand_sales import (
     brand_rank,
     branded_products,
     dated_sales,
+    exact_share_change,
+    moved_by,
     of_brands,
     period_measures,
     recent_comparison,
@@ -66,20 +68,27 @@ def brand_period_compare(spark: SparkSession, source: Source, settings: Settings
     )
 
 
-def weekly_share_moves(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give every brand's change in share, and its rank the week before, for all finished weeks."""
+def _exact_moves(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
+    amounts = ((_week_before(amount, *MARKET_BRAND), amount) for amount in ("total_sales", "market_sales"))
     return (
         weekly_brand_ranking(spark, source, settings)
         .where(F.col("week_start") < monday_of(settings.run_date))
+        .withColumn("market_sales", F.sum("total_sales").over(Window.partitionBy("week_start", *MARKET)))
         .withColumns(
             {
                 "share_change": F.col("market_share") - _week_before("market_share", *MARKET_BRAND),
                 "prior_rank": _week_before("brand_rank", *MARKET_BRAND),
+                "exact_change": exact_share_change(*amounts),
             }
         )
     )
 
 
+def weekly_share_moves(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give every brand's change in share, and its rank the week before, for all finished weeks."""
+    return _exact_moves(spark, source, settings).drop("market_sales", "exact_change")
+
+
 def alert_persistence(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, weeks_after: int = 4
 ) -> DataFrame:
@@ -92,7 +101,7 @@ def alert_persistence(
     finished_since = F.floor(F.datediff(F.lit(monday_of(settings.run_date)), "week_start") / 7).cast("int") - 1
     later_shares = F.zeroifnull(F.sum("market_share").over(days.rangeBetween(7, 7 * weeks_after)))
     return (
-        weekly_share_moves(spark, source, settings)
+        _exact_moves(spark, source, settings)
         .withColumn("weeks_observed", F.least(finished_since, F.lit(weeks_after)))
         .withColumn("later_share", ratio(later_shares, "weeks_observed"))
         .where(any_rule_fires(settings))
@@ -109,14 +118,13 @@ def alert_threshold_sweep(
     prior_ranks: Sequence[int] = (5, 10, 30),
 ) -> DataFrame:
     """Count the alerts that each share threshold and rank cut-off would have raised per category, over all history."""
-    fires = (F.abs("share_change") >= F.col("min_change_points") / 100) & (
-        F.col("prior_rank") <= F.col("max_prior_rank")
-    )
+    verdicts = F.create_map(*(part for points in change_points for part in (F.lit(points), moved_by(points / 100))))
+    fires = F.col("moved") & (F.col("prior_rank") <= F.col("max_prior_rank"))
     tried = ("category", "min_change_points", "max_prior_rank")
     return (
-        weekly_share_moves(spark, source, settings)
+        _exact_moves(spark, source, settings)
         .where(F.col("share_change").isNotNull())
-        .withColumn("min_change_points", F.explode(F.lit(list(change_points))))
+        .select("*", F.explode(verdicts).alias("min_change_points", "moved"))
         .withColumn("max_prior_rank", F.explode(F.lit(list(prior_ranks))))
         # Moves that raise nothing, by far the most, collapse here into one row that keeps the rule listed.
         .groupBy(*tried, *(F.when(fires, F.col(name)).alias(name) for name in ("brand", "week_start")))

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import money, money_or_zero, ratio, share_of_total
-from tillwatch.functions.columns import all_present, maxima
+from tillwatch.functions.columns import all_present, maxima, sums
 from tillwatch.functions.dates import completed_years, day_of
 from tillwatch.operators.joins import split_join
 from tillwatch.operators.ranking import rank_descending
 from tillwatch.operators.sequences import fill_days
 from tillwatch.plans.brand_sales import MARKET, PRODUCT
-from tillwatch.plans.new_stores import chain_sizes, day_bit, is_chain, receipt_share
+from tillwatch.plans.new_stores import chain_sizes, day_bits, is_chain, merged_days, receipt_share, selling_days
 from tillwatch.plans.receipt_lines import (
     KNOWN_GENDERS,
     SOLD_AT,
@@ -43,20 +43,18 @@ def store_scorecard(spark: SparkSession, source: Source, settings: Settings = DE
     """Give every store the new-store measures over the last 30 whole days, and its rank in its state."""
     tables = open_tables(spark, source)
     lines = _window_lines(tables, settings).where(all_present("store_id"))
+    marks = {"net_sales": net_amount(), "has_delivery": is_delivery(), **day_bits(settings.run_date, settings)}
+    receipt = ("state", "store_id", "receipt_id")
+    measures = [*sums("net_sales"), *maxima("has_delivery"), *merged_days(settings)]
     stores = checkpoint(
-        with_demographics(lines, tables["customers"])
-        .groupBy("state", "store_id", "receipt_id")
-        .agg(
-            F.sum(net_amount()).alias("net_sales"),
-            F.bit_or(day_bit(settings.run_date)).alias("days"),
-            F.max(is_delivery()).alias("has_delivery"),
-            *maxima("has_demographics"),
-        )
+        with_demographics(lines.withColumns(marks), tables["customers"], receipt, measures)
+        .groupBy(*receipt)
+        .agg(*measures, *maxima("has_demographics"))
         .groupBy("state", "store_id")
         .agg(
             money(F.sum("net_sales")).alias("net_sales"),
             F.count("receipt_id").alias("receipts"),
-            F.bit_count(F.bit_or("days")).cast("long").alias("active_days"),
+            selling_days(settings).alias("active_days"),
             receipt_share("has_delivery").alias("delivery_share"),
             receipt_share("has_demographics").alias("demo_share"),
         )

@@ -1,5 +1,7 @@
 """Money and ratios. Amounts are summed as exact decimals and become doubles only to be divided."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
@@ -30,3 +32,21 @@ def share_of_total(value: ColumnOrName, *group: str) -> Column:
     the data, such as the brands of a market. Groups of stores or items get their total by a join.
     """
     return ratio(value, F.sum(value).over(Window.partitionBy(*group)))
+
+
+def exact_product(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """The product of two amounts or counts as a whole number of their smallest units; null beyond 38 digits."""
+    units = (F.try_multiply(money(value), F.lit(10_000)).cast("decimal(38,0)") for value in (one, other))
+    return F.try_multiply(*units)
+
+
+def compare_ratio(numerator: ColumnOrName, denominator: ColumnOrName, threshold: float, rounded: Column) -> Column:
+    """-1, 0 or 1 as a quotient of `exact_product`s is below, at or above a threshold; null for a zero divisor.
+
+    Doubles cannot tell: 0.35 - 0.3 is less than 0.05. They decide, as `rounded`, only for amounts so vast that
+    the products overflow, which begins near 10 ** 14.
+    """
+    above, below = Fraction(threshold).limit_denominator(10**9).as_integer_ratio()
+    excess = F.try_subtract(F.try_multiply(numerator, F.lit(below)), F.try_multiply(denominator, F.lit(above)))
+    exact = F.when(as_column(denominator) != 0, F.signum(excess) * F.signum(denominator))
+    return F.coalesce(exact, F.signum(rounded - threshold))

@@ -5,7 +5,7 @@ WITH mondays AS (
     SELECT * FROM mondays JOIN (${branded_sales}) ON loaded_at <= week + INTERVAL 5 HOUR
 ), standings AS (
     SELECT week, state, category, brand, sold_on >= week - 7 AS is_later, sum(sales) AS amount, sum(quantity) AS units,
-           amount::DOUBLE / nullif(sum(amount) OVER market, 0)::DOUBLE AS share,
+           sum(amount) OVER market AS total, amount::DOUBLE / nullif(total, 0)::DOUBLE AS share,
            rank() OVER (market ORDER BY amount DESC NULLS FIRST, units DESC NULLS FIRST) AS place
     FROM seen
     WHERE sold_on >= week - 14
@@ -22,4 +22,5 @@ JOIN standings AS earlier USING (week, state, category, brand)
 JOIN history USING (week, state, category, brand)
 JOIN (${alert_rules}) USING (category)
 WHERE later.is_later AND NOT earlier.is_later
-  AND abs(later.share - earlier.share) >= min_change AND earlier.place <= max_prior_rank
+  AND later.total <> 0 AND earlier.total <> 0 AND earlier.place <= max_prior_rank
+  AND abs(later.amount * earlier.total - earlier.amount * later.total) >= min_change * abs(later.total * earlier.total)

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.amounts import money, ratio, share_of_total
+from tillwatch.functions.amounts import compare_ratio, exact_product, money, ratio
 from tillwatch.functions.columns import ColumnOrName, all_present, maxima, minima, sums
 from tillwatch.functions.dates import prior_window, trailing_window, week_of
-from tillwatch.operators.joins import aggregate_through, broadcast_if_small, split_join
+from tillwatch.operators.joins import aggregate_through, broadcast_if_small, fits_broadcast, split_join
 from tillwatch.settings import AlertRule, Settings
 
 PRODUCT = "insights_product_key"
@@ -27,7 +27,8 @@ def branded_products(dim_product: DataFrame, settings: Settings) -> DataFrame:
 
 def of_brands(rows: DataFrame, dim_product: DataFrame, brands: DataFrame) -> DataFrame:
     """The rows of products in states that belong to the given markets and brands, with `category` and `brand`."""
-    brands = broadcast_if_small(brands.select(*MARKET_BRAND))
+    brands = brands.select(*MARKET_BRAND)
+    brands = brands if fits_broadcast(brands) else broadcast_if_small(brands)
     products = split_join(dim_product, brands.drop("state"), ["category", "brand"], "left_semi")
     return split_join(split_join(rows, products, PRODUCT), brands, MARKET_BRAND, "left_semi")
 
@@ -120,14 +121,28 @@ def brand_rank(sales: str, quantity: str, *market: ColumnOrName) -> Column:
     return F.rank().over(Window.partitionBy(*market).orderBy(*order))
 
 
+def exact_share_change(sales: Sequence[ColumnOrName], market_sales: Sequence[ColumnOrName]) -> Column:
+    """The size of a move as a fraction, from the brand's and the market's sales before and after."""
+    (before, after), (market_before, market_after) = sales, market_sales
+    gain = F.try_subtract(exact_product(after, market_before), exact_product(before, market_after))
+    return F.struct(F.abs(gain).alias("above"), F.abs(exact_product(market_before, market_after)).alias("below"))
+
+
+def moved_by(min_change: float) -> Column:
+    """Whether a row's `share_change`, given exactly in `exact_change`, is at least this large in either direction."""
+    return compare_ratio("exact_change.above", "exact_change.below", min_change, F.abs("share_change")) >= 0
+
+
 def compare_periods(totals: DataFrame, market: Sequence[str] = MARKET) -> DataFrame:
-    """Add each period's share and rank, and `share_change`, to the brands present in either period."""
-    standing = {}
+    """Add each period's share and rank, `share_change` and `exact_change` to the brands present in either period."""
+    standing, market_sales = {}, []
     for period in ("prior", "current"):
         present, sales, quantity = f"in_{period}", f"{period}_sales", f"{period}_quantity"
-        standing[f"{period}_share"] = share_of_total(sales, *market)
+        market_sales.append(F.sum(sales).over(Window.partitionBy(*market)))
+        standing[f"{period}_share"] = ratio(sales, market_sales[-1])
         # Brands absent from the period are ranked apart, or their null sales would take the first places.
         standing[f"{period}_rank"] = F.when(F.col(present), brand_rank(sales, quantity, *market, present))
+    standing["exact_change"] = exact_share_change(("prior_sales", "current_sales"), market_sales)
     return (
         totals.where(F.col("in_prior") | F.col("in_current"))
         .withColumns(standing)
@@ -144,8 +159,8 @@ def rule_fires(rule: AlertRule) -> Column:
     """Whether a row of `compare_periods` meets a rule. A brand missing from a period has no change to judge."""
     return (
         F.col("category").isin(*rule.categories)
-        & (F.abs("share_change") >= rule.min_change)
         & (F.col("prior_rank") <= rule.max_prior_rank)
+        & moved_by(rule.min_change)
     )
 
 

@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.amounts import ratio
+from tillwatch.functions.amounts import compare_ratio, exact_product, ratio
 from tillwatch.functions.columns import all_present, is_true, maxima, sums
 from tillwatch.functions.dates import at_hour, closed_window, day_of
-from tillwatch.operators.joins import broadcast_if_small, split_join
+from tillwatch.operators.joins import broadcast_if_small, join_few, split_join
 from tillwatch.plans.receipt_lines import SOLD_AT, customer_demographics, is_delivery, net_amount
 from tillwatch.settings import Settings
 
@@ -21,6 +21,7 @@ STATE_WEEK = ("week", "state")
 STORE_WEEK = (*STATE_WEEK, "company_id", "store_id")
 RECEIPT = (*STORE_WEEK, "receipt_id")
 STAND_IN_RECEIPT = 0
+UNUSED_COLUMNS = ("insights_product_key", "exclude_from_insights", "loaded_at")
 
 
 def active_stores(stores: DataFrame) -> DataFrame:
@@ -39,10 +40,27 @@ def is_chain() -> Column:
     return F.when(F.col("num_stores_in_chain") > 1, "Y").otherwise("N")
 
 
-def day_bit(run_date: date | Column) -> Column:
-    """A line's day as one bit of a number, so that distinct days merge by `bit_or` and need no extra shuffle."""
+def day_words(settings: Settings) -> list[str]:
+    """The columns that hold selling days as bits, one for every 64 days of the store window."""
+    return [f"days_{first}" if first else "days" for first in range(0, settings.store_window_days, 64)]
+
+
+def day_bits(run_date: date | Column, settings: Settings) -> dict[str, Column]:
+    """A line's day as one bit of `day_words`, so that distinct days merge by `merged_days` without an extra shuffle."""
     days_back = F.datediff(F.lit(run_date), day_of(SOLD_AT)) - 1
-    return F.call_function("shiftleft", F.lit(1).cast("long"), days_back)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), days_back % 64)
+    word = F.floor(days_back / 64)
+    return {name: F.when(word == number, bit).otherwise(0) for number, name in enumerate(day_words(settings))}
+
+
+def merged_days(settings: Settings) -> list[Column]:
+    """Aggregates that unite the days in `day_words`."""
+    return [F.bit_or(name).alias(name) for name in day_words(settings)]
+
+
+def selling_days(settings: Settings) -> Column:
+    """The aggregate that counts the distinct days in `day_words`."""
+    return sum(F.bit_count(F.bit_or(name)) for name in day_words(settings)).cast("long")
 
 
 def _weeks_covering(time: str, weeks: Sequence[date], days: int) -> Column:
@@ -56,11 +74,11 @@ def newly_added(stores: DataFrame, weeks: Sequence[date], settings: Settings) ->
     return broadcast_if_small(added.groupBy("week", "store_id").agg(F.count("*").alias("listings")))
 
 
-def receipt_measures() -> list[Column]:
+def receipt_measures(settings: Settings) -> list[Column]:
     """How the lines of a receipt, or its parts from several loads, add up."""
     return [
         *sums("net_sales"),
-        F.bit_or("days").alias("days"),
+        *merged_days(settings),
         *maxima("has_delivery", "has_demographics", "lacks_demographics"),
     ]
 
@@ -70,18 +88,19 @@ def receipts(lines: DataFrame, added: DataFrame, customers: DataFrame, settings:
     at_new_stores = split_join(lines.where(all_present("state")), added, "store_id").where(
         closed_window(SOLD_AT, F.col("week"), settings.store_window_days)
     )
+    at_new_stores = at_new_stores.drop(*UNUSED_COLUMNS)
     return (
-        split_join(at_new_stores, customer_demographics(customers), "customer_key")
+        join_few(at_new_stores, customer_demographics(customers), "customer_key")
         .withColumns(
             {
                 "net_sales": net_amount() * F.col("listings"),
-                "days": day_bit(F.col("week")),
+                **day_bits(F.col("week"), settings),
                 "has_delivery": is_delivery(),
                 "lacks_demographics": ~F.col("has_demographics"),
             }
         )
         .groupBy(*RECEIPT)
-        .agg(*receipt_measures())
+        .agg(*receipt_measures(settings))
     )
 
 
@@ -121,27 +140,29 @@ def alerts(store_receipts: DataFrame, state_totals: DataFrame, chains: DataFrame
         demographic_share_with_stand_in() if settings.count_stand_in_receipt else receipt_share("has_demographics")
     )
     stores = store_receipts.groupBy(*STORE_WEEK).agg(
-        ratio(F.sum("net_sales"), F.bit_count(F.bit_or("days"))).alias("avg_daily_store_sales"),
+        *sums("net_sales"),
+        selling_days(settings).alias("selling_days"),
         demographic_share.alias("perc_demo_trxns"),
         receipt_share("has_delivery").alias("perc_delivery"),
     )
-    states = state_totals.withColumn(
-        "avg_daily_state_sales", ratio("state_sales", F.lit(settings.store_window_days))
+    window_days, limits = F.lit(settings.store_window_days), settings.store_thresholds
+    store_daily, state_daily = ratio("net_sales", "selling_days"), ratio("state_sales", window_days)
+    share = ratio(store_daily, state_daily)
+    exact_share = exact_product("net_sales", window_days), exact_product("state_sales", "selling_days")
+    matters = (
+        (compare_ratio(*exact_share, limits.market_share, share) > 0)
+        | (F.col("perc_demo_trxns") > limits.demographic_share)
+        | (F.col("perc_delivery") > limits.delivery_share)
+        | (F.col("num_stores_in_chain") > limits.chain_stores)
     )
-    measured = split_join(split_join(stores, states, STATE_WEEK), chains, "company_id", "left").select(
+    measured = split_join(split_join(stores, state_totals, STATE_WEEK), chains, "company_id", "left")
+    return measured.where(matters).select(
         *STORE_WEEK,
         is_chain().alias("is_chain"),
         "num_stores_in_chain",
-        "avg_daily_store_sales",
-        "avg_daily_state_sales",
-        ratio("avg_daily_store_sales", "avg_daily_state_sales").alias("avg_daily_store_mkt_share"),
+        store_daily.alias("avg_daily_store_sales"),
+        state_daily.alias("avg_daily_state_sales"),
+        share.alias("avg_daily_store_mkt_share"),
         "perc_demo_trxns",
         "perc_delivery",
     )
-    limits = settings.store_thresholds
-    return measured.where(
-        (F.col("avg_daily_store_mkt_share") > limits.market_share)
-        | (F.col("perc_demo_trxns") > limits.demographic_share)
-        | (F.col("perc_delivery") > limits.delivery_share)
-        | (F.col("num_stores_in_chain") > limits.chain_stores)
-    )

@@ -74,12 +74,9 @@ class Settings:
     count_stand_in_receipt: bool = True
 
     def __post_init__(self) -> None:
-        for name in ("period_days", "unlink_days", "audit_size", "audit_stratum_size"):
+        for name in ("period_days", "unlink_days", "store_window_days", "audit_size", "audit_stratum_size"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
-        # A store's selling days are kept as the bits of one 64-bit number.
-        if not 1 <= self.store_window_days <= 64:
-            raise ValueError("store_window_days must be between 1 and 64")
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":

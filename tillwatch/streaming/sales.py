@@ -10,7 +10,6 @@ from tillwatch.functions.dates import closed_window, day_of, week_of
 from tillwatch.plans import new_stores
 from tillwatch.plans.brand_sales import (
     MARKET_BRAND,
-    PRODUCT,
     brand_totals,
     period_measures,
     run_date_alerts,
@@ -42,7 +41,7 @@ _BRAND_ALERTS_SCHEMA = """
 """
 _RECEIPTS_SCHEMA = """
     week date, state string, company_id bigint, store_id bigint, receipt_id bigint,
-    net_sales decimal(38,4), days bigint, has_delivery boolean, has_demographics boolean, lacks_demographics boolean
+    net_sales decimal(38,4), has_delivery boolean, has_demographics boolean, lacks_demographics boolean
 """
 _STATE_SALES_SCHEMA = "week date, state string, state_sales decimal(38,4)"
 _STORE_ALERTS_SCHEMA = """
@@ -125,9 +124,10 @@ def stream_new_store_monitor(
     """
     tables, weeks = open_tables(spark, source), [settings.run_date]
     folder = output_folder(spark, output_dir, "live_store_alerts", str(settings.run_date))
-    receipts = UpsertTable(spark, child(folder, "receipts"), _RECEIPTS_SCHEMA, id_blocks("receipt_id"))
+    schema = ", ".join([_RECEIPTS_SCHEMA, *(f"{name} bigint" for name in new_stores.day_words(settings))])
+    receipts = UpsertTable(spark, child(folder, "receipts"), schema, id_blocks("receipt_id"))
     states = UpsertTable(spark, child(folder, "state_sales"), _STATE_SALES_SCHEMA)
-    merge_receipts = add_up(new_stores.RECEIPT, new_stores.receipt_measures())
+    merge_receipts = add_up(new_stores.RECEIPT, new_stores.receipt_measures(settings))
     merge_states = add_up(new_stores.STATE_WEEK, sums("state_sales"))
     alerts = UpsertTable(spark, folder, _STORE_ALERTS_SCHEMA)
 
@@ -140,7 +140,6 @@ def stream_new_store_monitor(
         alerts.upsert(new_stores.alerts(receipts.read(), states.read(), chains, settings), replace_all, batch)
 
     in_window = closed_window(SOLD_AT, settings.run_date, settings.store_window_days)
-    unused = (PRODUCT, "exclude_from_insights", "loaded_at")
-    lines = tables.stream("product_sales", pace.read_options).where(in_window).drop(*unused)
+    lines = tables.stream("product_sales", pace.read_options).where(in_window).drop(*new_stores.UNUSED_COLUMNS)
     run_stream(lines.writeStream.foreachBatch(apply), folder, pace)
     return alerts.read()
