@@ -175,6 +175,14 @@ class TestForecast:
         forecasts = dict(values(brand_sales_forecast(spark, source), "category", "forecast_sales"))
         assert forecasts == {"Growing": 100, "Spiky": 10, "Refunded": 0, "Unknown": 0}
 
+    def test_the_oldest_of_sixty_weeks_can_change_the_forecast(self, spark, tables):
+        recent = [50, 10, 50, 90, 50, 50] + [10] * 26
+        histories = {"Long": recent + [50] * 28, "Short": recent}
+        products = [product_key(key, brand) for key, brand in enumerate(histories)]
+        source = tables(dim_product=products, fact_daily_product_sales=weekly_figures(histories.values()))
+        forecasts = dict(values(brand_sales_forecast(spark, source), "brand", "forecast_sales"))
+        assert forecasts == {"Long": 50, "Short": 10}
+
     def test_a_brand_that_has_left_is_not_expected_back(self, spark, tables):
         histories = {"Staying": [900, 100, 100] * 7, "Gone": [0] * 5 + [10] * 16}
         source = tables(

@@ -1,8 +1,8 @@
 """Each brand's expected weekly sales: the median of its recent weeks, which one strong week does not move.
 
-How many weeks to look back is learned by replaying the forecast on the last finished weeks: per category,
-and apart for brands that have gone quiet and may have left the market. All of it is exact decimal
-arithmetic, so the same history always gives the same forecast.
+How many weeks to look back, up to all of them, is learned by replaying the forecast on the last finished
+weeks: per category, and apart for brands that have gone quiet and may have left the market. All of it is exact
+decimal arithmetic, so the same history always gives the same forecast.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,9 @@ from tillwatch.settings import DEFAULTS, Settings
 from tillwatch.sources.tables import Source, open_tables
 from tillwatch.sources.workspace import checkpoint
 
-LOOK_BACK_CHOICES = (1, 3, 5, 9, 13, 26)
+# More periods than the calendar has days.
+WHOLE_HISTORY = 10**7
+LOOK_BACK_CHOICES = (1, 3, 5, 9, 13, 26, WHOLE_HISTORY)
 TRIAL_WEEKS = 6
 QUIET_WEEKS = 2
 
@@ -24,15 +26,13 @@ QUIET_WEEKS = 2
 def weekly_histories(daily_sales: DataFrame, dim_product: DataFrame, settings: Settings) -> DataFrame:
     """Per market and brand that sold before the current period: that period's `actual_sales` and a `history`.
 
-    The history starts with the prior period and runs back to the brand's first one, or as far as any trial
-    looks. Periods without sales are 0.
+    The history starts with the prior period and runs back to the brand's first one. Periods without sales are 0.
     """
     periods_back = F.floor(F.datediff(F.lit(settings.days_ago(1)), "sold_on") / settings.period_days)
-    reach = max(LOOK_BACK_CHOICES) + TRIAL_WEEKS
     finished = dated_sales(daily_sales).where(F.col("sold_on") < settings.run_date)
-    rows = finished.withColumn("back", F.least(periods_back, F.lit(reach + 1)))
+    rows = finished.withColumn("back", periods_back)
     sales_by_period = F.map_from_entries(F.collect_list(F.struct("back", "sales")))
-    periods = F.sequence(F.lit(1), F.least("oldest", F.lit(reach)))
+    periods = F.sequence(F.lit(1), "oldest")
     return (
         per_brand(rows, dim_product, settings, sums("sales"), by=["back"])
         .groupBy(*MARKET_BRAND)
@@ -76,7 +76,7 @@ def brand_sales_forecast(spark: SparkSession, source: Source, settings: Settings
     """Forecast each brand's sales of the past week from the weeks before, a steadier yardstick than the prior one."""
     tables = open_tables(spark, source)
     histories = checkpoint(weekly_histories(tables["fact_daily_product_sales"], tables["dim_product"], settings))
-    look_back = F.coalesce("look_back", F.lit(max(LOOK_BACK_CHOICES)))
+    look_back = F.coalesce("look_back", F.lit(WHOLE_HISTORY))
     brands = histories.withColumn("quiet", _quiet(F.lit(0)))
     return split_join(brands, learn_look_backs(histories), ["category", "quiet"], "left").select(
         *MARKET_BRAND,
