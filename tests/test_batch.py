@@ -63,6 +63,7 @@ def test_a_rerun_replaces_everything_and_a_failed_alert_skips_its_follow_up(spar
     assert outcomes(rerun) == {**normal, "brand_share_shift": ("failed", None), "new_brand_stores": ("skipped", None)}
     assert "column quantity is missing" in rerun.where("status = 'failed'").first().error
     assert exports(tmp_path) == {**normal_exports, "brand_share_shift": [], "new_brand_stores": []}
+    assert not any((tmp_path / RUN / report).exists() for report in ("brand_share_shift", "new_brand_stores"))
 
     restarted = outcomes(weekly_monitoring_batch(spark, sample_data, tmp_path, restart=True))
     assert [report for report in REPORTS if restarted[report][0] != "kept"] == ["brand_share_shift", "new_brand_stores"]

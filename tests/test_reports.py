@@ -1,6 +1,8 @@
 """The eight weekly reports on rows that sit exactly on their rules' edges, with results worked out by hand."""
 
 import itertools
+from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -19,14 +21,29 @@ from tests.rows import (
 )
 from tests.support import at, configured, csv_records, on, run_sql, values
 from tillwatch import AlertRule, Settings
+from tillwatch.analysis.brands import alert_persistence, alert_threshold_sweep
+from tillwatch.analysis.stores import store_scorecard
 from tillwatch.definitions import definition
+from tillwatch.history.backfills import brand_share_shift_backfill, new_store_monitor_backfill
 from tillwatch.reports.brand_alerts import brand_share_shift, new_brand_stores
 from tillwatch.reports.catalogue_work import flagged_items, link_audit_sample, unlink_events
 from tillwatch.reports.new_brands import new_brand_in_category, new_brand_in_state
 from tillwatch.reports.run_folder import RunFolder
 from tillwatch.reports.store_alerts import new_store_monitor
+from tillwatch.streaming.sales import stream_brand_share_alerts, stream_new_store_monitor
 
 RUN = "run_date=2024-07-01"
+# A brand's sales in both weeks, and its market's in either.
+EXACT_MOVES = {
+    "30 to 35": (30, 35, 100),
+    "10 to 15": (10, 15, 100),
+    "45 to 50": (45, 50, 100),
+    "negative": (-30, -35, -100),
+    "vast": (3 * 10**13, 35 * 10**12, 10**14),
+    "beyond exact products": (10**15, 2 * 10**15, 9 * 10**15),
+    "short": (30, Decimal("34.9999"), 100),
+    "vast and short": (15 * 10**12, 2 * 10**13 - Decimal("0.0001"), 10**14),
+}
 
 
 def test_flags_from_outside_in_the_last_week_appear_once_per_store_listing(spark, tables):
@@ -104,6 +121,20 @@ def test_alert_rules_go_by_category_prior_rank_and_size_of_the_move(spark, table
     }
 
 
+def test_a_move_of_exactly_five_points_alerts_both_brands_and_one_just_short_does_not(spark, tables):
+    figures = []
+    for state, (before, after, market) in EXACT_MOVES.items():
+        sales = [(1, PRIOR_DAY, before), (2, PRIOR_DAY, market - before)]
+        sales += [(1, CURRENT_DAY, after), (2, CURRENT_DAY, market - after)]
+        figures += [figure(*sale, state=state) for sale in sales]
+    source = tables(dim_product=TWO_BRANDS, fact_daily_product_sales=figures)
+    expected = [(state, brand) for state in sorted(EXACT_MOVES) if "short" not in state for brand in ("Acme", "Birch")]
+    for job in (brand_share_shift, brand_share_shift_backfill, stream_brand_share_alerts, alert_persistence):
+        assert values(job(spark, source), "state", "brand") == expected
+    sweep = alert_threshold_sweep(spark, source).where("min_change_points = 5")
+    assert values(sweep, "alert_count") == [len(expected)] * 3
+
+
 def test_brands_absent_from_the_prior_week_take_no_rank_and_raise_no_alert(spark, tables):
     source = tables(
         dim_product=[*TWO_BRANDS, product_key(3, "Newcomer"), product_key(4, "Gone"), product_key(5, "House Brand")],
@@ -199,6 +230,27 @@ def test_a_new_store_has_to_exceed_a_threshold_not_just_reach_it(spark, tables):
     assert values(new_store_monitor(spark, source), "store_id") == [2, 3, 4, 5]
 
 
+@pytest.mark.parametrize("job", [new_store_monitor, new_store_monitor_backfill, stream_new_store_monitor])
+def test_a_store_with_exactly_five_percent_raises_no_alert(spark, tables, job):
+    # Sales of 7 on 25 days are exactly 5% of a state's 168 in 30.
+    totals, lines = {1: (7, 168), 2: (Decimal("7.01"), 168), 3: (-7, -168), 4: (-8, -168), 5: (7, 0)}, []
+    for key, (own, state) in totals.items():
+        usual = {"state": str(key), "company_id": key}
+        lines += [line(key, f"2024-06-{day:02}", own * (day == 1), receipt_id=day, **usual) for day in range(1, 26)]
+        lines.append(line(9, PRIOR_DAY, state - own, **usual))
+    stores = [store(key, CURRENT_DAY, company_id=key) for key in totals]
+    assert values(job(spark, tables(customers=CUSTOMERS, stores=stores, product_sales=lines)), "store_id") == [2, 4]
+
+
+def test_selling_days_are_exact_in_a_window_of_any_length(spark, tables):
+    days = [on("2024-07-01") - timedelta(back) for back in (1, 1, 2, 64, 65, 66, 90, 129, 130, 131)]
+    lines = [line(1, str(day), receipt_id=number % 3) for number, day in enumerate(days)]
+    source = tables(customers=CUSTOMERS, stores=[store(1, CURRENT_DAY)], product_sales=lines)
+    assert values(store_scorecard(spark, source, Settings(store_window_days=90)), "active_days") == [6]
+    for job in (new_store_monitor, stream_new_store_monitor):
+        assert values(job(spark, source, settings=Settings(store_window_days=130)), "avg_daily_store_sales") == [90 / 8]
+
+
 @pytest.mark.parametrize("report", [brand_share_shift, link_audit_sample, new_store_monitor])
 def test_an_empty_alert_is_not_published_and_leaves_no_stale_rows(spark, messy_data, empty_data, tmp_path, report):
     folder = tmp_path / RUN / report.__name__
@@ -206,7 +258,9 @@ def test_an_empty_alert_is_not_published_and_leaves_no_stale_rows(spark, messy_d
     assert not folder.exists()
     assert report(spark, messy_data, tmp_path).count() == len(csv_records(folder)) > 0
     report(spark, empty_data, tmp_path)
-    assert csv_records(folder) == []
+    assert not folder.exists()
+    (withdrawn,) = (tmp_path / RUN / "_withdrawn").iterdir()
+    assert csv_records(withdrawn)
 
 
 def test_copies_of_one_row_are_written_by_several_tasks_and_stay_in_order(spark, tmp_path):

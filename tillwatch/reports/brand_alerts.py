@@ -30,7 +30,7 @@ def brand_share_shift(
     folder = RunFolder(spark, output_dir, settings.run_date)
     alerts = store_table(find_share_shifts(open_tables(spark, source), settings), folder.path(_KEPT_ALERTS))
     order = [F.abs("brand_category_share_change").desc(), *MARKET_BRAND]
-    return folder.publish("brand_share_shift", alerts, order, only_if_rows=True)
+    return folder.publish("brand_share_shift", alerts, order, only_if_rows=True, stored=True)
 
 
 def find_new_brand_stores(alerts: DataFrame, tables: Tables, settings: Settings) -> DataFrame:

@@ -1,6 +1,7 @@
 """The folder that holds one run date's reports, and the record of how each of them ended."""
 
 import json
+import uuid
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName
-from tillwatch.sources.csv_files import read_csv, write_csv
-from tillwatch.sources.files import Location, child, exists, read_text, write_text
+from tillwatch.sources.csv_files import write_csv
+from tillwatch.sources.files import Location, child, exists, move, read_text, write_text
 from tillwatch.sources.workspace import checkpoint, output_folder
 
 PENDING, PUBLISHED, EMPTY, SKIPPED, FAILED, KEPT = "pending", "published", "empty", "skipped", "failed", "kept"
@@ -38,14 +39,19 @@ class RunFolder:
         return child(self._root, *names)
 
     def publish(
-        self, report: str, rows: DataFrame, order: Sequence[ColumnOrName], only_if_rows: bool = False
+        self,
+        report: str,
+        rows: DataFrame,
+        order: Sequence[ColumnOrName],
+        only_if_rows: bool = False,
+        stored: bool = False,
     ) -> DataFrame:
         """Replace a report's CSV and return the published rows.
 
-        The rows are computed in full before the earlier output is touched, and Spark's job commit shows
-        the new files together, so a report that fails leaves nothing partial.
+        Rows that are not `stored` already are computed in full before the earlier output is touched, and Spark's
+        job commit shows the new files together, so a report that fails leaves nothing partial.
         """
-        rows = checkpoint(rows)
+        rows = rows if stored else checkpoint(rows)
         if only_if_rows and rows.isEmpty():
             self.withdraw(report)
         else:
@@ -58,9 +64,9 @@ class RunFolder:
         return exists(self.spark, self.path(report, "_SUCCESS"))
 
     def withdraw(self, report: str) -> None:
-        """If an earlier run published the report, replace it by its bare header, so no stale rows remain."""
-        if self.has_output(report):
-            write_csv(checkpoint(read_csv(self.spark, self.path(report)).limit(0)), self.path(report))
+        """Leave the report without a folder, as a first run would. An earlier run's is kept under `_withdrawn`."""
+        if exists(self.spark, self.path(report)):
+            move(self.spark, self.path(report), self.path("_withdrawn", f"{report}-{uuid.uuid4().hex}"))
 
     def record(self, outcome: Outcome) -> None:
         """Keep a report's outcome beside its output."""

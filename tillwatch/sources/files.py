@@ -39,6 +39,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(target)] if system.exists(target) else []
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a new place, where nothing is yet."""
+    system, source = _locate(spark, path)
+    _, target = _locate(spark, destination)
+    if system.exists(target) or not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"cannot move {path} to {destination}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder inside `parent`, and remove that folder again on the way out."""
