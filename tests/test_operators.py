@@ -6,6 +6,7 @@ from datetime import timedelta
 from decimal import Decimal
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,19 @@ def test_split_join_spreads_a_hot_key_even_against_an_aggregate(spark, kind, hot
     assert max(sizes) < 6_000
 
 
+@pytest.mark.parametrize("spread_by", [(), ("id",)])
+def test_null_ids_are_spread_without_adaptive_execution_and_match_nothing(spark, spread_by):
+    rows = spark.range(30_000, numPartitions=30).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    # The last keys are the very numbers under which null ids travel.
+    keys = F.array("id", F.lit(None), *(F.bitwise_not(F.xxhash64(F.col("id").cast(kind))) for kind in ("int", "long")))
+    lookup = spark.range(100).select(F.explode(keys).alias("key"), F.col("id").alias("found"))
+    with configured(spark, {**TINY_TASKS, "spark.sql.adaptive.enabled": "false"}):
+        joined = split_join(rows, lookup, "key", "left", spread_by).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in joined).values()) < 2500
+    expected = rows.join(lookup, "key", "left").select("id", "key", "found")
+    assert_same_rows([row[:3] for row in joined], expected.collect())
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(200_000, True), (100_000, False)])
 def test_broadcast_depends_on_measured_bytes(spark, monkeypatch, limit, broadcast):
     monkeypatch.setattr("tillwatch.operators.joins.BROADCAST_LIMIT_BYTES", limit)
@@ -144,6 +158,14 @@ def test_two_holders_of_everything_do_not_pair_up_their_members(spark):
     assert found.links.count() <= 50_000
 
 
+def test_busy_holders_of_random_halves_get_exact_counts_without_a_table_of_pairs(spark):
+    held = np.random.default_rng(0).integers(0, 2**14, 20_000)
+    rows = [(holder, member << 40) for member, mask in enumerate(held) for holder in range(14) if mask >> holder & 1]
+    found = find_partners(literal_rows(spark, rows, "holder bigint, member bigint"), "holder", "member")
+    expected = {member << 40: (np.bitwise_count(held & mask) > 1).sum() - 1 for member, mask in enumerate(held)}
+    assert dict(found.counts.collect()) == {member: count for member, count in expected.items() if count > 0}
+
+
 def test_ranks_with_ties_nulls_and_values_that_differ_in_the_last_digit(spark):
     rng, huge = random.Random(1), Decimal(10**20)
     amounts = [None, huge, huge + Decimal("0.0001"), -huge, *(Decimal(n) / 10_000 for n in range(-20, 20))]

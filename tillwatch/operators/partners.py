@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import sums
 from tillwatch.operators.joins import split_join
-from tillwatch.sources.workspace import checkpoint
+from tillwatch.sources.workspace import checkpoint, written
 
 
 class Partners(NamedTuple):
@@ -83,20 +83,26 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
 def _count_with_cliques(pairs: DataFrame, cliques: DataFrame) -> DataFrame:
     """Count partners in cliques that may overlap each other and the pairs.
 
-    Members of exactly the same cliques are one kind, told by a 128-bit fingerprint of those cliques. They
-    have the same partners there, so kinds are matched instead of members.
+    Members of exactly the same cliques are one kind, told by a 128-bit fingerprint of those cliques, and have the
+    same partners there. A clique is held as bitmaps over blocks of 32,768 members, so a kind's partners are the
+    union of a few bitmaps and are never listed.
     """
     fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "clique")) for half in (1, 2)))
-    kinds = checkpoint(cliques.groupBy("member").agg(fingerprint.alias("kind")))
-    other_kinds = kinds.toDF("partner", "other_kind")
-    kinds_in = split_join(cliques, kinds, "member").select("clique", "kind").distinct()
-    met = split_join(kinds_in, kinds_in.toDF("clique", "other_kind"), "clique").drop("clique")
-    met = checkpoint(met.distinct())
-
-    reach = split_join(met, other_kinds.groupBy("other_kind").count(), "other_kind")
-    reach = reach.groupBy("kind").agg((F.sum("count") - 1).alias("partners"))
+    kinds = cliques.groupBy("member").agg(fingerprint.alias("kind"))
+    # Members are renumbered, because scattered ids would give every one a bitmap of its own.
+    kinds = written(kinds.withColumn("number", F.monotonically_increasing_id() + 1))
+    kinds = kinds.withColumns({"block": F.bitmap_bucket_number("number"), "bit": F.bitmap_bit_position("number")})
+    members = split_join(cliques, kinds, "member")
+    bitmaps = members.groupBy("clique", "block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    reached = split_join(members.select("clique", "kind").distinct(), bitmaps, "clique")
+    reached = written(reached.groupBy("kind", "block").agg(F.bitmap_or_agg("bitmap").alias("bitmap")))
+
+    reach = reached.groupBy("kind").agg((F.sum(F.bitmap_count("bitmap")) - 1).alias("partners"))
     in_cliques = split_join(kinds, reach, "kind").select("member", "partners")
 
-    with_kinds = split_join(split_join(pairs, kinds, "member", "left"), other_kinds, "partner", "left")
-    outside_cliques = _count_pairs(split_join(with_kinds, met, ["kind", "other_kind"], "left_anti"))
-    return in_cliques.union(outside_cliques).groupBy("member").agg(*sums("partners"))
+    placed = split_join(pairs, kinds.select("member", "kind"), "member")
+    placed = split_join(placed, kinds.select(F.col("member").alias("partner"), "block", "bit"), "partner")
+    byte = F.conv(F.hex(F.col("bitmap").substr(F.floor(F.col("bit") / 8) + 1, F.lit(1))), 16, 10).cast("int")
+    counted_twice = split_join(placed, reached, ["kind", "block"]).where(F.getbit(byte, F.col("bit") % 8) == 1)
+    corrections = _count_pairs(counted_twice).withColumn("partners", -F.col("partners"))
+    return in_cliques.union(_count_pairs(pairs)).union(corrections).groupBy("member").agg(*sums("partners"))
