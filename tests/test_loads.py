@@ -1,6 +1,7 @@
 """Loads and backfills when they are repeated, continued a week later, or meet late rows."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.rows import ACME_GAINS, PRIOR_DAY, TWO_BRANDS, figure, line
@@ -11,10 +12,18 @@ from tillwatch.loads.exports import menu_csv_roundtrip
 from tillwatch.loads.receipts import receipt_line_load
 from tillwatch.loads.weekly_upserts import daily_sales_upsert, first_last_sale_merge, incremental_share_shift
 from tillwatch.reports.brand_alerts import find_share_shifts
+from tillwatch.sources import upsert
 
 NEXT_WEEK = Settings(run_date=on("2024-07-08"))
 
 
+def with_only(figures, source):
+    """The source after new figures have arrived and its first file has expired."""
+    add_rows(source, "fact_daily_product_sales", figures)
+    (source / "fact_daily_product_sales.parquet" / "part-000.parquet").unlink()
+    return source
+
+
 @pytest.mark.parametrize("job", [menu_csv_roundtrip, receipt_line_load, daily_sales_upsert, first_last_sale_merge])
 def test_running_a_load_again_changes_nothing(spark, messy_data, tmp_path, job):
     job(spark, messy_data, tmp_path)
@@ -39,7 +48,7 @@ def test_next_weeks_upsert_restates_old_days_and_counts_the_run_morning_once(spa
         ]
     )
     daily_sales_upsert(spark, source, tmp_path)
-    april = tmp_path / "daily_product_sales" / "rows" / "sale_week=2024-04-01"
+    april = tmp_path / "daily_product_sales" / "rows" / "sale_day=2024-04-02"
     untouched = file_stamps(april)
     add_rows(source, "product_sales", [line(store_id, "2024-05-02", loaded_at="2024-07-03") for store_id in (1, 2)])
     stored = daily_sales_upsert(spark, source, tmp_path, NEXT_WEEK)
@@ -51,6 +60,48 @@ def test_next_weeks_upsert_restates_old_days_and_counts_the_run_morning_once(spa
     assert untouched and file_stamps(april) == untouched
 
 
+def test_a_rerun_in_the_same_week_and_a_late_file_give_the_table_of_a_rebuild(spark, tables, tmp_path):
+    source = tables(product_sales=[line(1, day, loaded_at=day) for day in ("2024-06-18", "2024-06-19", "2024-06-25")])
+    daily_sales_upsert(spark, source, tmp_path)
+    # Made up for the test: files that fail any job that opens a day without new lines.
+    quiet_day = {path: path.read_bytes() for path in tmp_path.rglob("*=2024-06-19/*.parquet")}
+    for path in quiet_day:
+        path.write_bytes(b"not to be read")
+    for store_id, loaded_at in ((1, "2024-07-01 09:00"), (2, "2024-06-30 23:00"), (None, "2024-06-20")):
+        add_rows(source, "product_sales", [line(store_id, "2024-06-18", loaded_at=loaded_at)])
+        daily_sales_upsert(spark, source, tmp_path)
+    for path, content in quiet_day.items():
+        path.write_bytes(content)
+    before = file_stamps(tmp_path / "daily_product_sales" / "rows")
+    stored = daily_sales_upsert(spark, source, tmp_path)
+    assert len(quiet_day) == 2 and file_stamps(tmp_path / "daily_product_sales" / "rows") == before
+    assert values(stored, "sale_date", "line_count", "store_count")[0] == (on("2024-06-18"), 4, 2)
+    assert_same_rows(stored.collect(), daily_sales_upsert(spark, source).collect())
+
+
+def test_a_load_that_dies_counts_once_when_it_is_restarted_a_week_later(spark, messy_data, tmp_path, monkeypatch):
+    write_text = upsert.write_text
+
+    def die_before_noting_the_second_load(session, path):
+        if path.endswith("/applied/1"):
+            raise OSError("lost the file system")
+        write_text(session, path)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the file system"):
+        patch.setattr(upsert, "write_text", die_before_noting_the_second_load)
+        daily_sales_upsert(spark, messy_data, tmp_path)
+    daily_sales_upsert(spark, messy_data, tmp_path, NEXT_WEEK)
+    assert_matches_definition(daily_sales_upsert(spark, messy_data, tmp_path), "daily_sales_upsert", messy_data)
+
+
+def test_incremental_alerts_see_a_late_row_in_the_same_week(spark, tables, tmp_path):
+    source = tables(dim_product=TWO_BRANDS, fact_daily_product_sales=ACME_GAINS)
+    incremental_share_shift(spark, source, tmp_path)
+    add_rows(source, "fact_daily_product_sales", [figure(1, "2024-03-01", 1, loaded_at="2024-06-01")])
+    alerts = incremental_share_shift(spark, source, tmp_path)
+    assert values(alerts, "brand", "first_sale") == [("Acme", on("2024-03-01")), ("Birch", on(PRIOR_DAY))]
+
+
 def test_a_placeholder_date_is_restated_like_any_other(spark, tables):
     source = tables(product_sales=[line(1, "0001-01-01", loaded_at=day) for day in ("2024-06-01", "2024-06-24")])
     assert values(daily_sales_upsert(spark, source), "line_count", "change_type") == [(2, "updated")]
@@ -58,10 +109,10 @@ def test_a_placeholder_date_is_restated_like_any_other(spark, tables):
 
 def test_next_weeks_merge_needs_no_history_and_lets_a_late_row_move_the_first_sale(spark, tables, tmp_path):
     history = [figure(key, day, 1, loaded_at=day) for key in (1, 2) for day in ("2024-03-01", "2024-06-01")]
-    first_last_sale_merge(spark, tables(dim_product=TWO_BRANDS, fact_daily_product_sales=history), tmp_path)
+    source = tables(dim_product=TWO_BRANDS, fact_daily_product_sales=history)
+    first_last_sale_merge(spark, source, tmp_path)
     late = [figure(1, "2024-02-01", 1, loaded_at="2024-07-02"), figure(2, "2024-04-01", 1, loaded_at="2024-07-02")]
-    only_late = tables(dim_product=TWO_BRANDS, fact_daily_product_sales=late)
-    merged = first_last_sale_merge(spark, only_late, tmp_path, NEXT_WEEK)
+    merged = first_last_sale_merge(spark, with_only(late, source), tmp_path, NEXT_WEEK)
     assert values(merged, "brand", "first_sale", "last_sale", "change_type") == [
         ("Acme", on("2024-02-01"), on("2024-06-01"), "updated"),
         ("Birch", on("2024-03-01"), on("2024-06-01"), "unchanged"),
@@ -71,9 +122,9 @@ def test_next_weeks_merge_needs_no_history_and_lets_a_late_row_move_the_first_sa
 def test_incremental_alerts_know_a_first_sale_that_has_left_the_source(spark, tables, tmp_path):
     history = [figure(1, "2024-03-01", 1, loaded_at="2024-03-02")]
     last_week = Settings(run_date=on("2024-06-24"))
-    then, now = (tables(dim_product=TWO_BRANDS, fact_daily_product_sales=rows) for rows in (history, ACME_GAINS))
-    incremental_share_shift(spark, then, tmp_path, last_week)
-    alerts = incremental_share_shift(spark, now, tmp_path)
+    source = tables(dim_product=TWO_BRANDS, fact_daily_product_sales=history)
+    incremental_share_shift(spark, source, tmp_path, last_week)
+    alerts = incremental_share_shift(spark, with_only(ACME_GAINS, source), tmp_path)
     assert values(alerts, "brand", "first_sale") == [("Acme", on("2024-03-01")), ("Birch", on(PRIOR_DAY))]
 
 

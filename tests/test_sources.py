@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, configured, csv_records, file_stamps, final_plan, on, values
 from tillwatch import Tables
+from tillwatch.functions.columns import sums
 from tillwatch.sources import upsert
 from tillwatch.sources.csv_files import read_csv, write_csv
 from tillwatch.sources.files import names_in
+from tillwatch.sources.files import exists
 from tillwatch.sources.literals import literal_rows
 from tillwatch.sources.parquet_tables import store_dates
 from tillwatch.sources.schemas import SCHEMAS, SchemaError
-from tillwatch.sources.upsert import Partitioning, UpsertTable, add_up
-from tillwatch.sources.workspace import checkpoint, shared_folder
+from tillwatch.sources.upsert import LayeredTable, Partitioning, UpsertTable, add_up
+from tillwatch.sources.workspace import checkpoint, scratch, shared_folder, written
 
 # Made up to trip a CSV writer or reader.
 AWKWARD_TEXTS = [
@@ -109,7 +111,7 @@ class TestUpsertTable:
         return lambda load, amounts: table.upsert(literal_rows(spark, amounts.items(), self.SCHEMA), merge, load)
 
     def test_a_repeated_load_counts_once_and_touches_only_its_partitions(self, table, add, tmp_path):
-        assert table.read().isEmpty() and table.last_load() is None
+        assert table.read().isEmpty()
         add(0, {1: 1, 11: 1})
         untouched = file_stamps(tmp_path / "rows" / "tens=1")
         for load, amounts in [(1, {1: 5, 21: 5}), (1, {1: 5, 21: 5}), (0, {1: 1, 11: 1}), (2, {})]:
@@ -137,3 +139,20 @@ class TestUpsertTable:
             add_both()
         add_both()
         assert dict(table.read().collect()) == {1: 6, 11: 1, 21: 5}
+
+
+def test_a_layered_table_counts_each_load_once_and_keeps_few_layers(spark, tmp_path):
+    schema = "key bigint, amount bigint"
+    table = LayeredTable(spark, str(tmp_path), schema, lambda layers: layers.groupBy("key").agg(*sums("amount")))
+    assert table.read().isEmpty()
+    for load in sorted([*range(1, 17)] * 2):
+        table.upsert(literal_rows(spark, [(0, 1), (load, load)], schema), load)
+    assert dict(table.read().collect()) == {0: 16, **{load: load for load in range(1, 17)}}
+    assert len(list((tmp_path / "layers").iterdir())) <= 5
+
+
+def test_scratch_tables_are_gone_after_their_block_and_others_stay(spark):
+    with scratch(spark) as keep:
+        passing = keep(spark.range(5))
+        lasting, files = written(passing), passing.inputFiles()
+    assert files and not any(exists(spark, path) for path in files) and lasting.count() == 5

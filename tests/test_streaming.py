@@ -3,14 +3,14 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.messy_tables import messy_rows
 from tests.rows import ACME_GAINS, CURRENT_DAY, CUSTOMERS, PRIOR_DAY, TWO_BRANDS, event, figure, item, line, store
-from tests.support import add_rows, assert_matches_definition, at, values
+from tests.support import add_rows, assert_matches_definition, at, file_stamps, values
 from tillwatch import Tables
 from tillwatch.sources import upsert
 from tillwatch.streaming import link_log, menus, sales
@@ -55,10 +55,10 @@ def test_no_row_is_lost_or_doubled_by_a_stop_or_a_crash(spark, tables, tmp_path,
 
     write_text = upsert.write_text
 
-    def die_before_noting_the_batch(session, path):
+    def die_before_noting_the_batch(session, path, *text):
         if "/applied/" in path:
             raise OSError("lost the file system")
-        write_text(session, path)
+        write_text(session, path, *text)
 
     if job is not link_log.stream_unlink_events:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the file system"):
@@ -115,6 +115,16 @@ def test_a_late_event_unites_two_sessions(feed):
     assert values(united, *united.columns) == [(1, at("2024-06-23 23:30"), at("2024-06-24 00:30"), 3, 1, 1)]
 
 
+@pytest.mark.parametrize("job", [link_log.stream_current_links, link_log.stream_reviewer_sessions])
+def test_one_new_event_writes_one_row_and_leaves_the_rest_of_the_table_alone(spark, feed, tmp_path, job):
+    deliver = feed(job, app_users=[{"id": 1}])
+    deliver(*(event("Link", at(PRIOR_DAY) - timedelta(hours=key), importedproductid=key) for key in range(2000)))
+    before = {path: stamp for path, stamp in file_stamps(tmp_path).items() if path.suffix == ".parquet"}
+    assert deliver(event("Unlink", f"{PRIOR_DAY} 00:10")).count() == 2000
+    assert before.items() <= file_stamps(tmp_path).items()
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - set(before))).count() == 1
+
+
 def test_a_file_that_was_written_long_before_it_arrives_is_not_skipped(spark, tables, tmp_path):
     source = tables(product_sales=[line(1, PRIOR_DAY)])
     sales.stream_store_daily_sales(spark, source, tmp_path)

@@ -1,108 +1,86 @@
-"""Summary tables that are brought up to date with each week's arrivals instead of being rebuilt."""
+"""Summary tables that are brought up to date with each week's arrivals instead of being rebuilt.
 
+Arrivals are found by file, as a stream finds them, so a run takes in every file that no earlier run has seen,
+whatever its rows' timestamps. The source's files must therefore never be rewritten.
+"""
+
+from collections.abc import Callable
 from datetime import date, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import all_present
+from tillwatch.functions.columns import all_present, maxima, minima, sums
 from tillwatch.functions.dates import day_of, monday_of, week_of
-from tillwatch.operators.joins import broadcast_if_small, split_join
 from tillwatch.plans.brand_sales import MARKET_BRAND, PRODUCT, brand_totals, run_date_alerts, sale_dates
 from tillwatch.plans.receipt_lines import SOLD_AT, counts_for_insights, net_amount
 from tillwatch.settings import DEFAULTS, Settings
-from tillwatch.sources.files import Location
-from tillwatch.sources.tables import Source, Tables, open_tables
-from tillwatch.sources.upsert import Partitioning, UpsertTable, replace_all
-from tillwatch.sources.workspace import output_folder
-
-_DAY, _WEEK = timedelta(days=1), timedelta(days=7)
+from tillwatch.sources.files import Location, child, exists, names_in, write_text
+from tillwatch.sources.parquet_tables import gathered_by, in_partitions, partitions_of, write_table
+from tillwatch.sources.tables import Source, open_tables
+from tillwatch.sources.upsert import Partitioning, UpsertTable, add_up
+from tillwatch.sources.workspace import checkpoint, output_folder
+from tillwatch.streaming.runner import CATCH_UP, run_stream
+
+_WEEK = timedelta(days=7)
 _PRODUCT_DAY = ("state", PRODUCT, "sale_date")
+_SELLER = [*_PRODUCT_DAY, "store_id"]
 _DAILY_SALES_SCHEMA = """
     state string, insights_product_key bigint, sale_date date,
     line_count bigint, store_count bigint, net_sales decimal(38,4),
     first_arrival_week date, last_arrival_week date
 """
+_SELLERS_SCHEMA = "state string, insights_product_key bigint, store_id bigint, load int, sale_date date"
 _SALE_DATES_SCHEMA = """
-    state string, category string, brand string, first_sale date, last_sale date, added_in int, changed_in int
+    state string, category string, brand string, first_sale date, last_sale date, added_in date, changed_in date
 """
 
 
-class Load(NamedTuple):
-    """The rows that arrived between two Mondays; without `since`, all that arrived before `until`.
+def _apply_arrivals(
+    arriving: DataFrame, folder: str, run_date: date, apply: Callable[[DataFrame, int, date], None]
+) -> None:
+    """Call `apply` with the rows of every unseen load, its number, and the Monday of the run that it counts for.
 
-    The latest load is open-ended and takes in the morning of the run, which next week's load brings again.
-    Whoever applies loads must therefore be unharmed by meeting a row twice.
+    Each batch of new files makes two loads: any backlog, loaded over a week before the table's first run, and the
+    rest. That line is noted in the folder, so a restart on another day splits a batch in the same way.
     """
+    noted = child(folder, "backlog_until")
+    if not names_in(arriving.sparkSession, noted):
+        write_text(arriving.sparkSession, child(noted, str(monday_of(run_date) - _WEEK)))
+    (backlog_until,) = map(date.fromisoformat, names_in(arriving.sparkSession, noted))
+    is_backlog = F.col("loaded_at") < backlog_until
 
-    since: date | None
-    until: date
-    open_ended: bool
-
-    @property
-    def number(self) -> int:
-        """`until` as YYYYMMDD, so that a table's last load tells how far the table has got."""
-        return int(f"{self.until:%Y%m%d}")
-
-    def so_far(self, rows: DataFrame) -> DataFrame:
-        """The rows of this load and of all earlier ones."""
-        return rows if self.open_ended else rows.where(F.col("loaded_at") < self.until)
-
-    def own(self, tables: Tables, name: str) -> DataFrame:
-        """A table's rows of this load alone."""
-        return tables.dated(name, "loaded_at", self.since, None if self.open_ended else self.until - _DAY)
-
-
-def _complete_before(table: UpsertTable) -> date | None:
-    number = table.last_load()
-    return None if number is None else date.fromisoformat(str(number))
-
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        if not rows.where(is_backlog).isEmpty():
+            apply(rows.where(is_backlog), 2 * batch, backlog_until)
+        apply(rows.where(~is_backlog), 2 * batch + 1, monday_of(run_date))
 
-def due_loads(table: UpsertTable, run_date: date) -> list[Load]:
-    """The loads that a table still lacks: any backlog from before last week, then last week's arrivals."""
-    this_week, done = monday_of(run_date), _complete_before(table)
-    loads = [Load(done, this_week - _WEEK, open_ended=False), Load(this_week - _WEEK, this_week, open_ended=True)]
-    return [load for load in loads if done is None or done < load.until]
+    run_stream(arriving.writeStream.foreachBatch(apply_batch), folder, CATCH_UP)
 
 
 def _change_type(inserted: Column, updated: Column) -> Column:
     return F.when(inserted, "inserted").when(updated, "updated").otherwise("unchanged").alias("change_type")
 
 
-def _usable(lines: DataFrame) -> DataFrame:
-    placed = lines.where(counts_for_insights() & all_present("state", PRODUCT, SOLD_AT))
-    return placed.withColumn("sale_date", day_of(SOLD_AT))
+def _daily_measures() -> list[Column]:
+    return [*sums("line_count", "net_sales"), *minima("first_arrival_week"), *maxima("last_arrival_week")]
 
 
-def _product_days(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*_PRODUCT_DAY).agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("store_id").alias("store_count"),
-        F.sum(net_amount()).alias("net_sales"),
-        F.min(week_of("loaded_at")).alias("first_arrival_week"),
-        F.max(week_of("loaded_at")).alias("last_arrival_week"),
-    )
-
+def _count_new_sellers(totals: DataFrame, sellers: str, load: int) -> DataFrame:
+    """Add `store_count`: 1 if no earlier load had the store for that product day, so that the counts add up.
 
-def _restate(table: UpsertTable, tables: Tables, load: Load) -> None:
-    """Total the days that a load brings, and once more those earlier product days for which it has late lines.
-
-    Distinct stores cannot be added up from load to load, so such a product day is counted again from all
-    its lines. Late lines are few; as long as their keys can be broadcast, history is filtered without a shuffle.
+    The new ones are noted in the load's own folder under `sellers`, which a repeat of the load replaces. Of the
+    earlier folders, only the dates that the load has lines for are opened.
     """
-    earlier = F.col("sale_date") < load.since
-    late_lines = _usable(load.own(tables, "product_sales")).where(earlier)
-    late = broadcast_if_small(late_lines.select(*_PRODUCT_DAY).distinct())
-    oldest = late.agg(F.min("sale_date")).first()[0] or load.since
-    history = _usable(load.so_far(tables.lines_dated(oldest, load.since - _DAY)))
-    new_days = _usable(load.so_far(tables.lines_dated(load.since)))
-    touched = new_days.union(split_join(history, late, _PRODUCT_DAY, "left_semi"))
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return split_join(stored.where(earlier), late, _PRODUCT_DAY, "left_anti").unionByName(changes)
-
-    table.upsert(_product_days(touched), merge, load.number)
+    spark, is_new = totals.sparkSession, all_present("store_id")
+    totals = checkpoint(totals)
+    if exists(spark, sellers):
+        touched = in_partitions("sale_date", partitions_of(totals, F.col("sale_date")))
+        earlier = spark.read.schema(_SELLERS_SCHEMA).parquet(sellers).where(touched & (F.col("load") < load))
+        totals, is_new = checkpoint(totals.join(earlier, _SELLER, "left")), is_new & F.col("load").isNull()
+    new_sellers = gathered_by(totals.where(is_new).select(_SELLER), ["sale_date"])
+    write_table(new_sellers, child(sellers, f"load={load}"), ["sale_date"])
+    return totals.withColumn("store_count", is_new.cast("int"))
 
 
 def daily_sales_upsert(
@@ -110,17 +88,24 @@ def daily_sales_upsert(
 ) -> DataFrame:
     """Bring the table of daily product sales per state up to date, restating days whose lines came late.
 
-    Returns the stored table with what the latest load did to each row. The source has to keep the lines of
-    every day that may still be restated.
+    Only the new files and the stored days that they touch are read. Returns the stored table with what the
+    arrivals since the Monday before the run's did to each row.
     """
-    tables, path = open_tables(spark, source), output_folder(spark, output_dir, "daily_product_sales")
-    table = UpsertTable(spark, path, _DAILY_SALES_SCHEMA, Partitioning("sale_week", week_of("sale_date")))
-    for load in due_loads(table, settings.run_date):
-        if load.since is None:
-            table.upsert(_product_days(_usable(load.own(tables, "product_sales"))), replace_all, load.number)
-        else:
-            _restate(table, tables, load)
-    latest = _complete_before(table) - _WEEK
+    folder = output_folder(spark, output_dir, "daily_product_sales")
+    table = UpsertTable(spark, folder, _DAILY_SALES_SCHEMA, Partitioning("sale_day", F.col("sale_date")))
+    measures = [*_daily_measures(), *sums("store_count")]
+
+    def apply(lines: DataFrame, load: int, week: date) -> None:
+        totals = _count_new_sellers(lines.groupBy(_SELLER).agg(*_daily_measures()), child(folder, "sellers"), load)
+        table.upsert(totals.groupBy(*_PRODUCT_DAY).agg(*measures), add_up(_PRODUCT_DAY, measures), load)
+
+    lines = open_tables(spark, source).stream("product_sales", CATCH_UP.read_options)
+    lines = lines.where(counts_for_insights() & all_present("state", PRODUCT, SOLD_AT))
+    arrival = {name: week_of("loaded_at") for name in ("first_arrival_week", "last_arrival_week")}
+    amounts = {"line_count": F.lit(1), "net_sales": net_amount(), **arrival}
+    lines = lines.withColumns({"sale_date": day_of(SOLD_AT), **amounts}).select(*_SELLER, *amounts, "loaded_at")
+    _apply_arrivals(lines, folder, settings.run_date, apply)
+    latest = monday_of(settings.run_date) - _WEEK
     change_type = _change_type(F.col("first_arrival_week") >= latest, F.col("last_arrival_week") >= latest)
     return table.read().select(*_PRODUCT_DAY, "line_count", "store_count", "net_sales", change_type)
 
@@ -146,16 +131,19 @@ def first_last_sale_merge(
 ) -> DataFrame:
     """Merge new arrivals into the stored first and last sale date of every brand per state and category.
 
-    Only the new rows and the summary itself are used. Returns the summary with what the latest load did to
+    Only the new files and the summary itself are used. Returns the summary with what the runs of this week did to
     each row.
     """
-    tables = open_tables(spark, source)
-    table = UpsertTable(spark, output_folder(spark, output_dir, "brand_sale_dates"), _SALE_DATES_SCHEMA)
-    for load in due_loads(table, settings.run_date):
-        stamps = {"added_in": F.lit(load.number), "changed_in": F.lit(load.number)}
-        changes = sale_dates(load.own(tables, "fact_daily_product_sales"), tables["dim_product"], settings)
-        table.upsert(changes.withColumns(stamps), _widen_sale_dates, load.number)
-    latest = table.last_load()
+    tables, folder = open_tables(spark, source), output_folder(spark, output_dir, "brand_sale_dates")
+    table = UpsertTable(spark, folder, _SALE_DATES_SCHEMA)
+
+    def apply(figures: DataFrame, load: int, week: date) -> None:
+        changes = sale_dates(figures, tables["dim_product"], settings)
+        table.upsert(changes.withColumns({"added_in": F.lit(week), "changed_in": F.lit(week)}), _widen_sale_dates, load)
+
+    figures = tables.stream("fact_daily_product_sales", CATCH_UP.read_options).drop("sales", "quantity")
+    _apply_arrivals(figures, folder, settings.run_date, apply)
+    latest = monday_of(settings.run_date)
     change_type = _change_type(F.col("added_in") == latest, F.col("changed_in") == latest)
     return table.read().select(*MARKET_BRAND, "first_sale", "last_sale", change_type)
 

@@ -1,13 +1,15 @@
 """Upserts into plain Parquet that take effect exactly once, however often they are interrupted or repeated."""
 
+import json
 from collections.abc import Callable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.sources.files import child, exists, names_in, write_text
+from tillwatch.sources.files import child, exists, names_in, read_text, write_text
 from tillwatch.sources.literals import literal_rows
 from tillwatch.sources.parquet_tables import gathered_by, in_partitions, partitions_of, write_table
 from tillwatch.sources.workspace import checkpoint
@@ -69,10 +71,6 @@ class UpsertTable:
             rows = rows.where(in_partitions(name, partitions))
         return rows.select(self._no_rows.columns)
 
-    def last_load(self) -> int | None:
-        """The highest number among the applied loads."""
-        return max(map(int, names_in(self._spark, self._applied)), default=None)
-
     def upsert(self, changes: DataFrame, merge: Merge, load: int) -> None:
         """Apply a load. `changes` has the table's columns and is what the table would hold after it alone.
 
@@ -111,3 +109,54 @@ class UpsertTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         rows, partition_by = rows.to(self._no_rows.schema).withColumns(self._partition), list(self._partition)
         write_table(gathered_by(rows, partition_by), path, partition_by)
+
+
+class LayeredTable:
+    """A table, changed by numbered loads from a single writer, in which a load costs only what it brings.
+
+    For changes that are scattered over all keys, where `UpsertTable` would rewrite every partition. Each load adds
+    a layer under `path/layers`, and `combine`, which must merge its own results, reduces the layers when they are
+    read. Layers of similar size are combined for good, so their number and the times that a row is rewritten grow
+    with the logarithm of the table's size. A load takes effect at once, when its number is noted in `path/applied`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
+        self._spark, self._path, self._combine = spark, path, combine
+        self._no_rows = literal_rows(spark, [], schema)
+
+    def read(self) -> DataFrame:
+        """The table's rows; none before the first load. The frame is good until the next load."""
+        return self._combined(list(self._layers()))
+
+    def upsert(self, changes: DataFrame, load: int) -> None:
+        """Apply a load. `changes` is what the table would hold after it alone, and the loads' numbers must rise."""
+        if exists(self._spark, child(self._path, "applied", str(load))):
+            return
+        layers = self._layers()
+        in_use = set(layers)
+        unused = (name for name in map(str, count()) if name not in in_use)
+        newest = [next(unused)]
+        size = self._write(changes, newest[0])
+        while layers and next(reversed(layers.values())) <= 2 * size:
+            name, rows = layers.popitem()
+            newest, size = [*newest, name], size + rows
+        name = newest[0] if len(newest) == 1 else next(unused)
+        layers[name] = size if len(newest) == 1 else self._write(self._combined(newest), name)
+        write_text(self._spark, child(self._path, "contents", str(load)), json.dumps(layers))
+        write_text(self._spark, child(self._path, "applied", str(load)))
+
+    def _layers(self) -> dict[str, int]:
+        """The rows in each live layer, oldest and largest first. The other layers' folders are free to be reused."""
+        last = max(names_in(self._spark, child(self._path, "applied")), key=int, default=None)
+        return {} if last is None else json.loads(read_text(self._spark, child(self._path, "contents", last)))
+
+    def _combined(self, layers: Sequence[str]) -> DataFrame:
+        if not layers:
+            return self._no_rows
+        paths = (child(self._path, "layers", name) for name in layers)
+        rows = self._spark.read.schema(self._no_rows.schema).parquet(*paths)
+        return rows if len(layers) == 1 else self._combine(rows).to(self._no_rows.schema)
+
+    def _write(self, rows: DataFrame, layer: str) -> int:
+        write_table(rows.to(self._no_rows.schema), child(self._path, "layers", layer))
+        return self._combined([layer]).count()

@@ -1,6 +1,7 @@
 """Streams over the log of links and unlinks."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tillwatch.settings import DEFAULTS, Settings
 from tillwatch.sources.files import Location, child, exists
 from tillwatch.sources.parquet_tables import gathered_by, in_partitions, partitions_of, write_table
 from tillwatch.sources.tables import Source, open_tables
-from tillwatch.sources.upsert import Partitioning, UpsertTable, add_up, id_blocks
+from tillwatch.sources.upsert import LayeredTable, Partitioning, UpsertTable, add_up
 from tillwatch.sources.workspace import output_folder
 from tillwatch.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -72,8 +73,8 @@ def _as_current_links(changes: DataFrame) -> DataFrame:
     )
 
 
-def _keep_later_link(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    events = stored.unionByName(changes).withColumnsRenamed({"last_action": "action", "last_event_at": LOGGED_AT})
+def _keep_latest_link(layers: DataFrame) -> DataFrame:
+    events = layers.withColumnsRenamed({"last_action": "action", "last_event_at": LOGGED_AT})
     return _as_current_links(link_changes(events))
 
 
@@ -82,10 +83,10 @@ def stream_current_links(
 ) -> DataFrame:
     """Maintain each menu item's current link from the log. An event that comes late never overwrites a later one."""
     folder = output_folder(spark, output_dir, "current_links")
-    table = UpsertTable(spark, folder, _CURRENT_LINKS_SCHEMA, id_blocks(LOGGED_ITEM))
+    table = LayeredTable(spark, folder, _CURRENT_LINKS_SCHEMA, _keep_latest_link)
 
     def apply(changes: DataFrame, batch: int) -> None:
-        table.upsert(_as_current_links(changes), _keep_later_link, batch)
+        table.upsert(_as_current_links(changes), batch)
 
     changes = link_changes(open_tables(spark, source).stream("link_events", pace.read_options))
     run_stream(changes.writeStream.foreachBatch(apply), folder, pace)
@@ -156,20 +157,18 @@ def stream_reviewer_sessions(
     A pause of more than half an hour ends a session. A late event can extend one or unite two.
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output_dir, "work_sessions")
-    table = UpsertTable(spark, folder, _SESSIONS_SCHEMA)
     counts = {
         "event_count": F.lit(1),
         "link_count": is_true(F.col("action") == LINK).cast("int"),
         "unlink_count": is_true(F.col("action") == UNLINK).cast("int"),
     }
-
-    def unite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return merge_sessions(stored.unionByName(changes), ["userid"], SESSION_GAP, sums(*counts))
+    unite = partial(merge_sessions, keys=["userid"], gap=SESSION_GAP, measures=sums(*counts))
+    table = LayeredTable(spark, folder, _SESSIONS_SCHEMA, unite)
 
     def apply(events: DataFrame, batch: int) -> None:
         people = user_names(tables.reopened()["app_users"]).where(~is_automatic(settings))
         counted = events.join(people, "userid", "left_semi").withColumns(counts)
-        table.upsert(sessionize(counted, ["userid"], LOGGED_AT, SESSION_GAP, sums(*counts)), unite, batch)
+        table.upsert(sessionize(counted, ["userid"], LOGGED_AT, SESSION_GAP, sums(*counts)), batch)
 
     events = tables.stream("link_events", pace.read_options).select("userid", "action", LOGGED_AT)
     run_stream(events.where(all_present(LOGGED_AT)).writeStream.foreachBatch(apply), folder, pace)
