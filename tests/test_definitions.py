@@ -1,5 +1,6 @@
 """Every job on typical, on messy and on empty tables, held to its SQL statement where it has one."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -28,6 +29,7 @@ def check_job(spark, name, data, folder):
 def checks(request, spark):
     """Starts all selected cases at once: on tables this small, one job alone leaves most cores idle."""
     cases = [item.callspec.params for item in request.session.items if item.function is test_job]
+    cases = [case for case in cases if case["data"] != "sample_data" or "TEST_DATA_DIR" in os.environ]
     folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases}
     pool = ThreadPoolExecutor(6)
     yield {
@@ -39,5 +41,6 @@ def checks(request, spark):
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", DATA)
-def test_job(checks, name, data):
+def test_job(request, checks, name, data):
+    request.getfixturevalue(data)
     checks[name, data].result()
