@@ -38,9 +38,11 @@ def random_network():
     return network
 
 
-def test_the_network_is_normalised_in_every_context():
-    contexts = np.array([[0, 1], [6, 6], [3, 2]]).repeat(5, axis=0)
-    chances = np.exp(random_network().log_probabilities(contexts, np.tile(np.arange(5), 3)))
+@pytest.mark.parametrize("scale", [1, 10_000])
+def test_the_network_is_normalised_in_every_context(scale):
+    network, contexts = random_network(), np.array([[0, 1], [6, 6], [3, 2]]).repeat(5, axis=0)
+    network.weights["outputs"] *= scale
+    chances = np.exp(network.log_probabilities(contexts, np.tile(np.arange(5), 3)))
     assert chances.reshape(3, 5).sum(axis=1) == pytest.approx(1)
 
 

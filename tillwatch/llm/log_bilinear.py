@@ -12,6 +12,7 @@ import numpy as np
 _GROUP = 64
 _BATCH = 64 * _GROUP
 _SCORED_AT_ONCE = 256
+_SAFE_EXPONENT = 60
 
 
 @dataclass
@@ -36,15 +37,18 @@ class LogBilinear:
     def log_probabilities(self, contexts: np.ndarray, outputs: np.ndarray) -> np.ndarray:
         """The natural logarithm of each output's probability after its row of `contexts`, normalised over all."""
         offsets = self.weights["biases"] + np.log(self.noise).astype(np.float32)
-        with_offsets = np.column_stack([self.weights["outputs"], offsets])
+        with_offsets, ones = np.column_stack([self.weights["outputs"], offsets]), np.ones_like(offsets)
         result = np.empty(len(outputs))
         for first in range(0, len(outputs), _SCORED_AT_ONCE):
             some = slice(first, first + _SCORED_AT_ONCE)
             predicted = self._embed(contexts[some]) @ self.weights["positions"]
             logits = with_offsets @ np.column_stack([predicted, np.ones(len(predicted), np.float32)]).T
-            logits -= logits.max(axis=0)
-            chosen = logits[outputs[some], np.arange(len(predicted))]
-            result[some] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+            # Training leaves the logits nearly normalised, so the slow, overflow-proof sum is hardly ever needed.
+            with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
+                log_totals = np.log(ones @ np.exp(logits))
+            if not np.abs(log_totals).max() < _SAFE_EXPONENT:
+                log_totals = np.logaddexp.reduce(logits, axis=0)
+            result[some] = logits[outputs[some], np.arange(len(predicted))] - log_totals
         return result
 
     def gradients(self, contexts: np.ndarray, outputs: np.ndarray, drawn: np.ndarray) -> dict[str, np.ndarray]:
