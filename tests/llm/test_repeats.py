@@ -58,7 +58,8 @@ def found_words(result):
 @pytest.fixture(scope="module")
 def rows():
     crowd = [f"{text(100 + n, n % 9)} {' '.join(prose(20, 120)[n % 60 :][:65])} {text(300 + n, 3)}" for n in range(90)]
-    return [*enumerate([*CASES.values(), *crowd, *ODD_TEXTS, *ODD_TEXTS]), (None, PASSAGE), (0, CASES["first"]), (5, EDITED)]
+    odd_ids = [(None, PASSAGE), (0, CASES["first"]), (5, EDITED)]
+    return [*enumerate([*CASES.values(), *crowd, *ODD_TEXTS, *ODD_TEXTS]), *odd_ids]
 
 
 @pytest.fixture(scope="module")
@@ -92,5 +93,12 @@ def test_the_sample_corpus_loses_what_brute_force_removes(spark, sample_data):
     assert found_words(documents_without_repeats(spark, sample_data).collect()) == expected_words(rows)
 
 
+def test_a_very_long_edited_copy_goes_paragraph_by_paragraph(spark):
+    paragraphs = [text(seed, 60) for seed in range(12_000)]
+    docs = documents(spark, ["\n".join(paragraphs), " more\n".join([*paragraphs, "the end"])])
+    found = remove_repeats(docs).select("doc_id", "removed_words", F.col("text") == "the end")
+    assert sorted(found.collect()) == [(0, 0, False), (1, 12_000 * 61, True)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.support.arrays import bounds_of, changes, from_lists, ranges, row_numbers, to_lists, to_struct
-from tillwatch.llm.support.banding import DOCUMENT, version, with_text
+from tillwatch.llm.support.arrays import bounds_of, changes, ranges, to_lists, to_struct
+from tillwatch.llm.support.banding import DOCUMENT, version, with_texts
 from tillwatch.llm.support.words import Words
 from tillwatch.llm.support.workers import over_texts
 from tillwatch.operators.joins import split_join
@@ -26,10 +26,8 @@ _SPAN = "content long, start int, end int"
 def repeated_windows(docs: DataFrame, length: int, keep: Keep) -> DataFrame:
     """Spans, `start` and `end` in the bytes of a `DOCUMENT`, covering any `length` words that an earlier one has."""
     runs, spans = keep(_shared_runs(docs, length, keep)), [*DOCUMENT, "start", "end"]
-    unclear = runs.where(~F.col("is_repeat")).groupBy(DOCUMENT)
-    unclear = with_text(keep(unclear.agg(F.collect_list(F.struct("start", "end")).alias("runs"))), docs, keep)
-
-    windows = over_texts(partial(_windows, length=length), f"array<struct<{_SPAN}>>", "text", "runs")
+    unclear = with_texts(runs.where(~F.col("is_repeat")).select(spans), docs, keep)
+    windows = over_texts(partial(_windows, length=length), f"array<struct<{_SPAN}>>", "text", "stretches")
     windows = keep(unclear.select(*DOCUMENT, windows.alias("windows"))).select(*DOCUMENT, F.inline("windows"))
     holders = windows.groupBy("content").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     windows = split_join(windows, holders.where(F.col("first_doc") != F.col("last_doc")), "content")
@@ -66,10 +64,9 @@ def _runs(texts: pa.Array, length: int) -> pa.Array:
 
 
 def _windows(texts: pa.Array, runs: pa.Array, length: int) -> pa.Array:
-    words, (runs, bounds) = Words(texts), from_lists(runs)
-    offsets = words.text_bounds[row_numbers(bounds)]
-    firsts, ends = (np.searchsorted(words.starts, offsets + runs.field(name).to_numpy()) for name in ("start", "end"))
-    counts = ends - firsts - length + 1
+    words = Words(texts)
+    firsts, lengths, bounds = words.stretches(runs)
+    counts = lengths - length + 1
     firsts = ranges(firsts, counts)
     windows = to_struct(content=words.phrase_hashes(firsts, length), **words.spans(firsts, length))
     return to_lists(windows, bounds_of(counts)[bounds])

@@ -29,16 +29,20 @@ from tillwatch.sources.workspace import Keep
 DOCUMENT = ["doc_id", "version"]
 
 
-def version(text: str = "text") -> Column:
+def version() -> Column:
     """A hash that tells apart different texts under one `doc_id`."""
-    return F.xxhash64(text).alias("version")
+    return F.xxhash64("text").alias("version")
 
 
-def with_text(stored: DataFrame, docs: DataFrame, keep: Keep) -> DataFrame:
-    """Give rows the `text` of their `DOCUMENT`. If they name few documents, the others' texts are not shuffled."""
+def with_texts(stored: DataFrame, docs: DataFrame, keep: Keep) -> DataFrame:
+    """Per `DOCUMENT` that has any of the `stored` rows: its `text`, once, and those rows as `stretches`.
+
+    If such documents are few, the others' texts are not shuffled.
+    """
     wanted = broadcast_stored_if_small(keep(stored.select("doc_id").distinct()))
     texts = docs.join(wanted, "doc_id", "left_semi").select("doc_id", version(), "text")
-    return stored.join(texts.dropDuplicates(DOCUMENT), DOCUMENT)
+    stretches = F.collect_list(F.struct(stored.drop(*DOCUMENT).columns)).alias("stretches")
+    return stored.groupBy(DOCUMENT).agg(stretches).join(texts.dropDuplicates(DOCUMENT), DOCUMENT)
 
 
 def first_documents(stretches: DataFrame, docs: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
@@ -74,14 +78,15 @@ def _colliding(units: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_shingles(units: DataFrame, docs: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    def shingle(texts: pa.Array) -> pa.Array:
+    def shingle(texts: pa.Array, spans: pa.Array) -> pa.Array:
         words = Words(texts)
-        sets = shingle_sets(words, words.bounds[:-1], np.diff(words.bounds), similarity.shingle_words)
-        return to_lists(*sets)
+        firsts, lengths, bounds = words.stretches(spans)
+        return to_lists(to_lists(*shingle_sets(words, firsts, lengths, similarity.shingle_words)), bounds)
 
-    stretch = F.col("text").cast("binary").substr(F.col("start") + 1, F.col("end") - F.col("start"))
-    shingles = over_texts(shingle, "array<long>", stretch).alias("shingles")
-    return with_text(units, docs, keep).select("unit", "lead", "buckets", "sketch", shingles)
+    shingles = over_texts(shingle, "array<array<long>>", "text", F.arrays_zip("stretches.start", "stretches.end"))
+    shingled = with_texts(units, docs, keep).select("stretches", shingles.alias("shingles"))
+    shingled = shingled.select(F.inline(F.arrays_zip("stretches", "shingles"))).select("stretches.*", "shingles")
+    return shingled.drop("start", "end")
 
 
 def _links_to_leads(candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillwatch.llm.support.arrays import from_binary, mixed, to_binary
+from tillwatch.llm.support.arrays import from_binary, from_lists, mixed, row_numbers, to_binary
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
@@ -63,6 +63,13 @@ class Words:
         starts, ends = self.starts[firsts] - offsets, self.ends[firsts + lengths - 1] - offsets
         return {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
 
+    def stretches(self, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The reverse of `spans`, for a list of them per text: their first words, their lengths and their bounds."""
+        spans, bounds = from_lists(spans)
+        offsets = self.text_bounds[row_numbers(bounds)]
+        firsts, ends = (self.starts.searchsorted(offsets + spans.field(name).to_numpy()) for name in ("start", "end"))
+        return firsts, ends - firsts, bounds
+
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
         powers, inverse = (np.full(len(self.codes), base, np.uint64).cumprod() for base in (_BASE, _INVERSE_BASE))
