@@ -21,7 +21,7 @@ from tillwatch.llm.support.workers import Batches, over_texts, slices, sum_over_
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 _TRIGRAMS_AT_ONCE = 1024
-_TEXTS_AT_ONCE = 1024
+_COMMON_SHARE = 1 / 200
 
 
 @dataclass(frozen=True)
@@ -34,13 +34,12 @@ class Prototypes:
     def classify(self, texts: pa.Array) -> pa.StructArray:
         """The nearest language of each text, and its cosine."""
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        for first in range(0, len(texts) if self.languages else 0, _TEXTS_AT_ONCE):
-            some = texts[first : first + _TEXTS_AT_ONCE]
-            profiles = _bundle(_trigrams(some), np.arange(len(some)), self.vectors.shape[1])
+        if self.languages:
+            profiles = _bundle(_trigrams(texts), np.arange(len(texts)), self.vectors.shape[1])
             lengths = np.linalg.norm(profiles, axis=1)
             lettered = np.flatnonzero(lengths)
-            cosines = (profiles @ self.vectors.T)[lettered] / lengths[lettered, None]
-            best[first + lettered], scores[first + lettered] = cosines.argmax(axis=1), cosines.max(axis=1)
+            cosines = np.einsum("ij,kj->ik", profiles[lettered], self.vectors) / lengths[lettered, None]
+            best[lettered], scores[lettered] = cosines.argmax(axis=1), cosines.max(axis=1)
         return to_struct(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=scores.clip(0, 1))
 
 
@@ -114,9 +113,9 @@ def _trigrams(texts: pa.Array) -> _Trigrams:
     keys, counts = np.unique(keys, return_counts=True)
     around_letter = np.array([chr(point).isalpha() for point in alphabet])[keys // size % size]
     text, trigram = np.divmod(keys[around_letter], size**3)
-    encoded = pa.array(trigram).dictionary_encode()
-    letters = alphabet[np.array(np.unravel_index(encoded.dictionary.to_numpy(), (size,) * 3))]
-    return _Trigrams(letters, text, encoded.indices.to_numpy(), np.frexp(counts[around_letter])[1])
+    distinct, trigram = _distinct(trigram)
+    letters = alphabet[np.array(np.unravel_index(distinct, (size,) * 3))]
+    return _Trigrams(letters, text, trigram, np.frexp(counts[around_letter])[1])
 
 
 def letter_vectors(points: np.ndarray, dimensions: int) -> np.ndarray:
@@ -133,13 +132,25 @@ def _bind(letters: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def _bundle(trigrams: _Trigrams, groups: np.ndarray, dimensions: int) -> np.ndarray:
-    """The summed profiles of each group of texts, as products of trigram weights and trigram vectors."""
-    count, group = groups.max() + 1, groups[trigrams.text]
-    profiles = np.zeros((count, dimensions))
-    block, column = np.divmod(trigrams.trigram, _TRIGRAMS_AT_ONCE)
-    for number, first in enumerate(range(0, trigrams.letters.shape[1], _TRIGRAMS_AT_ONCE)):
-        vectors = _bind(trigrams.letters[:, first : first + _TRIGRAMS_AT_ONCE], dimensions)
-        here = np.flatnonzero(block == number)
-        weights = np.bincount(group[here] * len(vectors) + column[here], trigrams.weight[here], count * len(vectors))
-        profiles += weights.reshape(count, -1).astype(np.float32) @ vectors.astype(np.float32)
+    """The summed profiles of each group of texts, as products of trigram weights and trigram vectors.
+
+    Trigrams that many texts have are taken in blocks for all texts at once. The others are taken text by text,
+    so a script with a vast number of trigrams costs no more than its length.
+    """
+    profiles = np.zeros((groups.max() + 1, dimensions))
+    is_common = np.bincount(trigrams.trigram) >= _COMMON_SHARE * len(profiles)
+    of_common = is_common[trigrams.trigram]
+    blocks = np.where(of_common, np.cumsum(is_common)[trigrams.trigram], -np.cumsum(~of_common)) // _TRIGRAMS_AT_ONCE
+    order = np.argsort(blocks.astype(np.min_scalar_type(-len(blocks) // _TRIGRAMS_AT_ONCE - 1)), kind="stable")
+    for block in filter(len, np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1)):
+        (rows, row), (columns, column) = _distinct(groups[trigrams.text[block]]), _distinct(trigrams.trigram[block])
+        weights = np.bincount(row * len(columns) + column, trigrams.weight[block], len(rows) * len(columns))
+        vectors = _bind(trigrams.letters[:, columns], dimensions)
+        profiles[rows] += weights.reshape(len(rows), -1).astype(np.float32) @ vectors.astype(np.float32)
     return profiles
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and each value's place among them, by hashing instead of sorting."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()

@@ -17,6 +17,7 @@ from tillwatch.sources.files import child, write_bytes
 from tillwatch.sources.workspace import shared_folder
 
 SLICE_BYTES = 2 * 1024 * 1024
+SLICE_ROWS = 2048
 _ARCHIVE = "tillwatch-modules.zip"
 
 Batches = Iterator[pa.RecordBatch]
@@ -37,9 +38,9 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole rows that hold about `SLICE_BYTES` of text or token ids, beside at most one longer text."""
+    """Runs of up to `SLICE_ROWS` rows with about `SLICE_BYTES` of text or token ids, beside at most one longer text."""
     sizes = pc.multiply(pc.list_value_length(texts), 4) if pa.types.is_list(texts.type) else pc.binary_length(texts)
-    ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
+    ends = np.cumsum(np.maximum(sizes.fill_null(0).to_numpy(), SLICE_BYTES // SLICE_ROWS), dtype=np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), len(texts)]
     return (slice(first, last) for first, last in pairwise(cuts) if last > first)
 
