@@ -98,10 +98,14 @@ def join_few(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return split_join(rows, lookup, key)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a frame's size, which starts from the files' sizes."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from the files' sizes, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether `estimated_bytes` is within the session's broadcast limit."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
