@@ -15,7 +15,7 @@ from tillwatch import build_session
 from tillwatch.llm.language_id import UNDETERMINED, identify_language, learn_prototypes
 from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.llm.quality import learn_quality, score_quality
-from tillwatch.llm.queries import corpus_table, in_fold, packing_layout
+from tillwatch.llm.queries import corpus_table, in_fold, on_all_cores, packing_layout
 from tillwatch.llm.repeats import remove_repeats
 from tillwatch.sources.files import Location, child
 from tillwatch.sources.parquet_tables import store_table
@@ -80,7 +80,7 @@ def run(spark: SparkSession, sf_dir: Location, output_dir: Location | None = Non
     """Apply the stages to the folder's `documents`. Each writes a table of its name, which the next one reads."""
     docs, folder = corpus_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
     for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir), child(folder, name))
+        docs = store_table(stage(spark, on_all_cores(docs), sf_dir), child(folder, name))
     return docs
 
 

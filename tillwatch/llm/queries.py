@@ -21,10 +21,12 @@ from tillwatch.llm.packing import pack, tokenized_pieces
 from tillwatch.llm.quality import learn_quality, score_quality
 from tillwatch.llm.repeats import remove_repeats
 from tillwatch.llm.top_k import top_inner_products
+from tillwatch.operators.joins import estimated_bytes
 from tillwatch.sources.files import Location, child
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+_LEAST_TASK_BYTES = 2 * 1024 * 1024
 
 
 def corpus_table(spark: SparkSession, folder: Location, name: str) -> DataFrame:
@@ -32,6 +34,19 @@ def corpus_table(spark: SparkSession, folder: Location, name: str) -> DataFrame:
     return spark.read.parquet(child(folder, f"{name}.parquet"))
 
 
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """Deal a small table of few files out to all cores. Spark would read it in one task, as if rows were cheap."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = -(-estimated_bytes(docs) // _LEAST_TASK_BYTES)
+    if tasks > 64 * cores or len(docs.inputFiles()) >= min(tasks, cores):
+        return docs
+    return docs.repartition(min(tasks, cores))
+
+
+def _documents(spark: SparkSession, folder: Location) -> DataFrame:
+    return on_all_cores(corpus_table(spark, folder, "documents"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row is in the fold that its `doc_id` decides, the same on any system. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -45,22 +60,22 @@ def packing_layout(docs: DataFrame, tokenizer_dir: Location | None = None) -> Da
 
 def packed_documents(spark: SparkSession, folder: Location, tokenizer_dir: Location | None = None) -> DataFrame:
     """Lay all documents out in as few training sequences as possible."""
-    return packing_layout(corpus_table(spark, folder, "documents"), tokenizer_dir)
+    return packing_layout(_documents(spark, folder), tokenizer_dir)
 
 
 def duplicate_documents(spark: SparkSession, folder: Location) -> DataFrame:
     """The group of near duplicates that each document is in, and whether it is the one to keep."""
-    return near_duplicate_groups(corpus_table(spark, folder, "documents"))
+    return near_duplicate_groups(_documents(spark, folder))
 
 
 def documents_without_repeats(spark: SparkSession, folder: Location) -> DataFrame:
     """Every document's text without the paragraphs and passages that an earlier one has, and what was cut."""
-    return remove_repeats(corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    return remove_repeats(_documents(spark, folder).select("doc_id", "text"))
 
 
 def document_likelihoods(spark: SparkSession, folder: Location) -> DataFrame:
     """How likely every document is under a language model trained on six sevenths of them."""
-    docs, held_out = corpus_table(spark, folder, "documents"), in_fold(2, 7)
+    docs, held_out = _documents(spark, folder), in_fold(2, 7)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.lexicon.total).cast("long").alias("train_tokens")
     return score_texts(docs, model).select(
@@ -71,7 +86,7 @@ def document_likelihoods(spark: SparkSession, folder: Location) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: Location, tokenizer_dir: Location | None = None) -> DataFrame:
     """Encode and decode every document, with digests that show whether ids and text came through unchanged."""
     ranks = _vocabulary(tokenizer_dir, BYTE_RANKS)
-    encoded = encode(corpus_table(spark, folder, "documents"), ranks).select("doc_id", "ids")
+    encoded = encode(_documents(spark, folder), ranks).select("doc_id", "ids")
     return decode(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -99,14 +114,14 @@ def chat_examples(spark: SparkSession, folder: Location) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: Location) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
-    docs = corpus_table(spark, folder, "documents").withColumn("held_out", in_fold(2, 4))
+    docs = _documents(spark, folder).withColumn("held_out", in_fold(2, 4))
     prototypes = learn_prototypes(docs.where(~F.col("held_out")))
     return identify_language(docs, prototypes).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def document_quality(spark: SparkSession, folder: Location) -> DataFrame:
     """The quality of every document, learned from two thirds of the labels."""
-    docs = corpus_table(spark, folder, "documents").withColumn("held_out", in_fold(1, 3))
+    docs = _documents(spark, folder).withColumn("held_out", in_fold(1, 3))
     model = learn_quality(docs, corpus_table(spark, folder, "labels").where(~in_fold(1, 3)))
     return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
 
