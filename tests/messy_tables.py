@@ -130,7 +130,7 @@ def messy_rows(seed):
         }
 
     births = ["2006-07-01", "2006-07-02", "1994-07-01", "1994-07-02", "1964-02-29", "1900-01-01"]
-    return {
+    rows = {
         "product_sales": with_repeats([line() for _ in range(1200)]),
         "fact_daily_product_sales": with_repeats([figure() for _ in range(2000)]),
         "dim_product": [
@@ -152,3 +152,7 @@ def messy_rows(seed):
         "dim_brand": [{"brand_id": key, "name": pick([*BRANDS, *"FGHIJKLMNOP"])} for key in range(3, 31)],
         "app_users": [{"id": key, "name": name} for key, name in enumerate([*PEOPLE, None], 1)],
     }
+    entered_again = enumerate(rows["products"][:12] * 2, 41)
+    rows["products"] += [{**row, "product_id": key, "product": f" {row['product']}"} for key, row in entered_again]
+    rows["link_events"] += with_repeats([{**row, "action": "Flag"} for row in rows["link_events"][::9]])
+    return rows
