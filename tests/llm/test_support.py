@@ -9,7 +9,8 @@ from tests.support import configured, values
 from tillwatch.llm.support import graph
 from tillwatch.llm.support.numbering import numbered
 from tillwatch.llm.support.shingles import shingle_sets
-from tillwatch.llm.support.words import TokenCache, Words
+from tillwatch.llm.support.token_cache import TokenCache
+from tillwatch.llm.support.words import Words
 from tillwatch.llm.support.workers import SLICE_BYTES, slices
 from tillwatch.sources.literals import literal_rows
 from tillwatch.sources.workspace import written
@@ -32,13 +33,22 @@ def test_slices_cover_all_rows_and_stay_small():
     assert pa.concat_arrays(parts) == texts and max(part.nbytes for part in parts) < 1.5 * SLICE_BYTES
 
 
-def test_a_full_token_cache_forgets_without_changing_results():
+def test_the_token_cache_asks_for_a_word_once():
     asked = []
-    cache = TokenCache(lambda new: asked.extend(new) or [np.int32(len(word)).tobytes() for word in new], 300)
+    cache = TokenCache(lambda new: asked.extend(new) or [np.int32(len(word)).tobytes() for word in new], 100)
     for _ in range(2):
         ids, bounds = cache.ids([b"a", b"bb", b"ccc"], np.array([2, 0, 1, 0]), np.array([0, 1, 1, 4]))
         assert ids.tolist() == [3, 1, 2, 1] and bounds.tolist() == [0, 1, 1, 4]
-    assert asked == [b"a", b"bb", b"ccc", b"bb", b"ccc"]
+    assert asked == [b"a", b"bb", b"ccc"]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sets(st.sampled_from([bytes([n]) * n for n in range(1, 40)]), max_size=12), max_size=12))
+def test_a_token_cache_that_overflows_and_collides_gives_the_same_ids(batches):
+    cache = TokenCache(lambda new: [np.array(list(word), "<i4")[:3].tobytes() for word in new], 8)
+    for words in map(list, batches):
+        ids, _ = cache.ids(words, np.arange(len(words)), np.array([0, len(words)]))
+        assert ids.tolist() == [byte for word in words for byte in word[:3]]
 
 
 def test_a_group_that_spans_tasks_is_numbered_in_order(spark):

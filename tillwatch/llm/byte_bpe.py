@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.support.arrays import from_binary, from_lists, to_binary, to_lists
-from tillwatch.llm.support.words import TokenCache, is_space
+from tillwatch.llm.support.token_cache import TokenCache
+from tillwatch.llm.support.words import is_letter, is_space
 from tillwatch.llm.support.workers import over_texts
 from tillwatch.sources.files import Location
 
@@ -137,9 +138,8 @@ def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (visible[:-1] & is_space(data[1:])) | (is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80))
+    letters, is_cut = is_letter(data), np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (visible[:-1] & is_space(data[1:])) | (letters[:-1] & ~letters[1:] & (data[1:] < 0x80))
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 

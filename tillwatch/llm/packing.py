@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 from tillwatch.llm.bin_plan import Bins, plan_bins
 from tillwatch.llm.support.arrays import bounds_of, ranges, row_numbers, to_binary, to_lists, to_struct
 from tillwatch.llm.support.numbering import numbered
-from tillwatch.llm.support.words import TokenCache, Words
+from tillwatch.llm.support.token_cache import TokenCache
+from tillwatch.llm.support.words import Words
 from tillwatch.llm.support.workers import over_texts, ship_library
 from tillwatch.sources.files import Location
 
@@ -35,7 +36,7 @@ def tokenized_pieces(
     also with a null or repeated id; other columns are ignored.
 
     `by_word` tokenizes each distinct word only once, which is several times faster. It gives the same ids for
-    tokenizers that drop white space, and must not be used with others.
+    tokenizers that drop white space and split punctuation from letters, and must not be used with others.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -127,7 +128,7 @@ def _ids_by_text(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
 
 def _ids_by_word(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, cache = _tokenizer(definition)
-    words = Words(texts, fold_case=False)
+    words = Words(texts, fold_case=False, split_stops=True)
     return cache.ids(words.vocabulary, words.codes, words.bounds)
 
 

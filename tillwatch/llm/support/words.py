@@ -1,6 +1,5 @@
 """The words of a batch of texts, found and hashed without a Python step per occurrence."""
 
-from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -12,7 +11,6 @@ from tillwatch.llm.support.arrays import from_binary, from_lists, mixed, row_num
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
-_BYTES_PER_ENTRY = 120
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -20,9 +18,21 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) < 5)
 
 
+def is_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII letters."""
+    return (data | 0x20) - np.uint8(ord("a")) < 26
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 class Words:
     """The runs of bytes between white space. A null text has none.
 
+    With `split_stops`, a full stop or comma after an ASCII letter begins a new word too.
+
     Attributes:
         data, text_bounds: The texts' bytes, as a ragged array.
         starts, ends: Where each word lies in `data`.
@@ -30,11 +40,14 @@ class Words:
         vocabulary, codes: The distinct words, and each word's place among them. With `fold_case`, A-Z count as a-z.
     """
 
-    def __init__(self, texts: pa.Array, fold_case: bool = True):
+    def __init__(self, texts: pa.Array, fold_case: bool = True, split_stops: bool = False):
         self.data, self.text_bounds = from_binary(texts)
         inside = np.concatenate([[False], ~is_space(self.data), [False]])
         continues = inside[:-1] & inside[1:]
         continues[self.text_bounds] = False
+        if split_stops:
+            is_stop = (self.data == ord(".")) | (self.data == ord(","))
+            continues[1:-1] &= ~(is_letter(self.data[:-1]) & is_stop[1:])
         self.starts = np.flatnonzero(inside[1:] & ~continues)
         self.ends = np.flatnonzero(inside[:-1] & ~continues)
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
@@ -50,7 +63,7 @@ class Words:
     @cached_property
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every batch."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), np.uint64, len(self.vocabulary))
+        return word_hashes(self.vocabulary)
 
     def phrase_hashes(self, firsts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """A 64-bit hash of the `lengths` words from each of `firsts`, at a cost that does not depend on the length."""
@@ -80,30 +93,3 @@ class Words:
     def line_bounds(self) -> np.ndarray:
         """Which words belong to which line. Lines without words are left out."""
         return np.union1d(np.searchsorted(self.starts, np.flatnonzero(self.data == ord("\n"))), self.bounds)
-
-
-class TokenCache:
-    """Remembers the token ids of words, so that a tokenizer sees a frequent word only once.
-
-    `encode` turns words into their ids, each word's as little-endian 32-bit numbers. When the cache passes
-    `limit_bytes` it forgets the newer half: the words met first tend to be the frequent ones.
-    """
-
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[bytes]], limit_bytes: int = 96 * 1024 * 1024):
-        self._encode, self._limit_bytes = encode, limit_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
-
-    def ids(self, vocabulary: list[bytes], codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Turn a ragged array of words, given as `codes` into `vocabulary`, into one of token ids."""
-        new = [word for word in vocabulary if word not in self._known]
-        encoded = self._encode(new)
-        self._known.update(zip(new, encoded, strict=True))
-        self._bytes += sum(map(len, new)) + sum(map(len, encoded)) + _BYTES_PER_ENTRY * len(new)
-        table = pa.array(list(map(self._known.__getitem__, vocabulary)), pa.large_binary())
-        if self._bytes > self._limit_bytes:
-            while self._bytes > self._limit_bytes // 2:
-                word, ids = self._known.popitem()
-                self._bytes -= len(word) + len(ids) + _BYTES_PER_ENTRY
-        data, word_bounds = from_binary(table.take(codes))
-        return data.view("<i4"), word_bounds[bounds] // 4
