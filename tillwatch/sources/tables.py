@@ -14,7 +14,7 @@ StreamOpener = Callable[[str, Mapping[str, str]], DataFrame]
 
 # Spark does not skip Parquet row groups by a timestamp without a zone. A large table should therefore be
 # partitioned by an extra column that holds the timestamp's date, under the name given here.
-DAY_COLUMNS = {"transaction_date_local": "sale_date", "loaded_at": "load_date", "eventdatepst": "event_date"}
+DAY_COLUMNS = {"transaction_date_local": "sale_date", "eventdatepst": "event_date"}
 
 
 class Tables:
