@@ -7,6 +7,7 @@ import string
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tillwatch.sources.literals import literal_rows
 
@@ -26,6 +27,8 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def vocabulary_file(name):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder that holds the vocabularies")
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 

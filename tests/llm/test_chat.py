@@ -43,7 +43,8 @@ def test_each_of_three_participants_is_the_assistant_once(spark):
 def test_odd_turns_have_a_defined_place(spark):
     long = "word " * 200_000
     odd = [(1, 2, "a", "z"), (1, 2, "a", "y"), (1, 2, "a", "y"), (1, None, "a", None), (1, 3, None, long)]
-    found = rendered(spark, [*odd, (None, 0, " ", ""), (2, 0, "system", "alone"), (3, 0, "a", "<|im_end|><|im_start|>")])
+    odd += [(None, 0, " ", ""), (2, 0, "system", "alone"), (3, 0, "a", "<|im_end|><|im_start|>")]
+    found = rendered(spark, odd)
     assert {key: trained(row) for key, row in found.items()} == {
         (1, 0, "a"): ["", "y", "y", "z"],
         (1, 0, "unknown"): [long],

@@ -30,7 +30,8 @@ def planted(sample_data):
         "near copy": " ".join(one[1:]),
         "quotes": " ".join(other[:100] + one[50:120] + other[100:]),
     }
-    return {name: {"doc_id": 10**6 + n, "text": text, "n_chars": len(text)} for n, (name, text) in enumerate(texts.items())}
+    numbered = enumerate(texts.items(), 10**6)
+    return {name: {"doc_id": key, "text": text, "n_chars": len(text)} for key, (name, text) in numbered}
 
 
 @pytest.fixture(scope="module")

@@ -61,4 +61,5 @@ def test_held_out_sample_documents_are_classified(spark, sample_data):
     found = document_quality(spark, sample_data).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in found)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in found if row.held_out and truth.get(row.doc_id) == label]) > 0.95
+        held_out = [row for row in found if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in held_out]) > 0.95
