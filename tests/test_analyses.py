@@ -161,7 +161,8 @@ def test_duplicates_hand_their_items_to_the_most_used_one_and_a_second_merge_fin
 
 def test_each_new_store_is_pooled_with_the_older_stores_alone(spark, tables):
     base = [line(9, PRIOR_DAY, 30), birch(9, PRIOR_DAY, 70)]
-    added = [birch(1, PRIOR_DAY, 100), line(2, PRIOR_DAY, 0.3), birch(2, PRIOR_DAY, 0.7), line(2, PRIOR_DAY, state="OR")]
+    added = [birch(1, PRIOR_DAY, 100), line(2, PRIOR_DAY, 0.3), birch(2, PRIOR_DAY, 0.7)]
+    added.append(line(2, PRIOR_DAY, state="OR"))
     stores = [store(1, CURRENT_DAY), store(1, CURRENT_DAY), store(2, CURRENT_DAY)]
     source = tables(dim_product=TWO_BRANDS, stores=stores, product_sales=base + added)
     assert rows_of(new_store_share_impact(spark, source)) == [

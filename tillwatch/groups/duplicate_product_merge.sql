@@ -1,6 +1,8 @@
 -- Products entered more than once, with the one that stays and their menu items before and after the merge.
 WITH entries AS (
-    SELECT *, (SELECT count(*) FROM imported_products AS item WHERE item.product_id = products.product_id) AS items_before
+    SELECT *, (
+        SELECT count(*) FROM imported_products AS item WHERE item.product_id = products.product_id
+    ) AS items_before
     FROM products
     WHERE trim(product, ' ') <> '' AND brand_id IS NOT NULL
 )
