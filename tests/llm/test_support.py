@@ -11,7 +11,7 @@ from tillwatch.llm.support.numbering import numbered
 from tillwatch.llm.support.shingles import shingle_sets
 from tillwatch.llm.support.token_cache import TokenCache
 from tillwatch.llm.support.words import Words
-from tillwatch.llm.support.workers import SLICE_BYTES, slices
+from tillwatch.llm.support.workers import SLICE_BYTES, map_batches, slices
 from tillwatch.sources.literals import literal_rows
 from tillwatch.sources.workspace import written
 
@@ -67,3 +67,14 @@ def test_components_are_the_same_when_the_links_need_several_tasks(spark, monkey
     assert values(graph.components(links, written), "unit", "component") == expected
     monkeypatch.setattr(graph, "LINKS_PER_TASK", 15)
     assert values(graph.components(links, written), "unit", "component") == expected
+
+
+def test_batches_are_small_unless_the_session_says_otherwise(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    texts = session.range(0, 3000, numPartitions=1).select(F.lpad("id", 10_000, "x"))
+    assert max(values(map_batches(texts, sizes, "bytes long"), "bytes")) < 3 * SLICE_BYTES
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "20m")
+    assert max(values(map_batches(texts, sizes, "bytes long"), "bytes")) > 8 * SLICE_BYTES

@@ -4,27 +4,20 @@ One plan is made for the whole corpus from its histogram of lengths (see `bin_pl
 place from nothing but its length and its rank among the pieces of that length.
 """
 
-import os
-from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillwatch.llm.bin_plan import Bins, plan_bins
 from tillwatch.llm.support.arrays import bounds_of, ranges, row_numbers, to_binary, to_lists, to_struct
 from tillwatch.llm.support.numbering import numbered
-from tillwatch.llm.support.token_cache import TokenCache
-from tillwatch.llm.support.words import Words
-from tillwatch.llm.support.workers import over_texts, ship_library
+from tillwatch.llm.support.tokenizer import TextTokenizer
+from tillwatch.llm.support.workers import over_texts, prepare_workers
 from tillwatch.sources.files import Location
 
-_WORDS_PER_CALL = 256
-_MARKER = b" ~ "
-
 
 def tokenized_pieces(
     docs: DataFrame, tokenizer_file: Location, capacity: int = 2048, end_id: int = 0, by_word: bool = False
@@ -38,10 +31,10 @@ def tokenized_pieces(
     `by_word` tokenizes each distinct word only once, which is several times faster. It gives the same ids for
     tokenizers that drop white space and split punctuation from letters, and must not be used with others.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast(TextTokenizer(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, bounds = (_ids_by_word if by_word else _ids_by_text)(definition.value, texts)
+        ids, bounds = shared.value.by_word(texts) if by_word else shared.value.by_text(texts)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         counts = -(-np.diff(bounds) // capacity)
         starts = bounds[row_numbers(bounds_of(counts))] + capacity * ranges(np.zeros_like(counts), counts)
@@ -71,7 +64,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         if length is None:
             raise ValueError(f"{count} pieces have no length from 1 to {capacity}")
         counts[length] = count
-    ship_library(spark)
+    prepare_workers(spark)
     places = spark.sparkContext.broadcast(_Places(plan_bins(counts), counts))
 
     @F.arrow_udf("sequence_id long, offset long")
@@ -108,48 +101,3 @@ class _Places:
         run = np.searchsorted(self._first_of_run, slots, "right") - 1
         sequence, copy = np.divmod(slots - self._first_of_run[run], self._copies[run])
         return to_struct(sequence_id=self._sequences[run] + sequence, offset=self._offsets[run] + copy * lengths)
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> tuple[Tokenizer, TokenCache]:
-    # A task has one core, and a text must not be cut or filled up by settings that the file may bring.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, TokenCache(partial(_encode_words, tokenizer))
-
-
-def _ids_by_text(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    tokenizer, _ = _tokenizer(definition)
-    encoded = _encode(tokenizer, texts.cast(pa.large_binary()).fill_null(b"").to_pylist())
-    return np.concatenate(encoded), bounds_of(list(map(len, encoded)))
-
-
-def _ids_by_word(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    _, cache = _tokenizer(definition)
-    words = Words(texts, fold_case=False, split_stops=True)
-    return cache.ids(words.vocabulary, words.codes, words.bounds)
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """A call costs more than a word, so many words share one, with a marker after each.
-
-    If the words themselves give the marker's id, the count shows it, and they are encoded one by one.
-    """
-    encoded, marker_id = [], _encode(tokenizer, [_MARKER])[0]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        ids = _encode(tokenizer, [_MARKER.join([*some, b""])])[0]
-        markers = np.flatnonzero(ids == marker_id[0]) if len(marker_id) == 1 else []
-        if len(markers) == len(some):
-            bounds = np.append(0, markers - np.arange(len(some)))
-            encoded.extend(to_binary(np.delete(ids, markers), bounds).to_numpy(zero_copy_only=False))
-        else:
-            encoded.extend(ids.tobytes() for ids in _encode(tokenizer, some))
-    return encoded
-
-
-def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> list[np.ndarray]:
-    calls = (tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False) for text in texts)
-    return [np.array(tokens.ids, "<i4") for (tokens,) in calls]

@@ -62,7 +62,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shri
     labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
     labelled = narrowed_to(docs.select("doc_id", "text"), labels.select("doc_id"))
     measured = labelled.select("doc_id", over_texts(_statistics_column, "array<double>", "text").alias("statistics"))
-    sums = sum_over_tasks(split_join(measured, labels, "doc_id"), _moments_by_class)
+    # A shuffle between the two Python steps lets them share a process; after a broadcast a task would need two.
+    sums = sum_over_tasks(split_join(measured, labels.hint("merge"), "doc_id"), _moments_by_class)
     moments = {int(label): flat.reshape(round(len(flat) ** 0.5), -1) for label, flat in sums.items()}
     return fit_discriminant(moments, pooling, shrinkage)
 

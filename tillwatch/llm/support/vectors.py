@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.support.arrays import from_lists
-from tillwatch.llm.support.workers import ship_library
+from tillwatch.llm.support.workers import prepare_workers
 from tillwatch.operators.ranking import top_per_group
 
 BLOCK_VALUES = 2**21
@@ -63,7 +63,7 @@ def search_shards(
         found = search(*sides) if all(len(side.ids) for side in sides) else nothing
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
-    ship_library(spark)
+    prepare_workers(spark)
     tasks = min(blocks * shards, 64 * spark.sparkContext.defaultParallelism)
     dealt = both.withColumn("cell", F.explode(cells)).withColumn("task", (F.col("cell") % tasks).cast("int"))
     score_type = vectors.schema["embedding"].dataType.elementType.simpleString()

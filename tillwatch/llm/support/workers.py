@@ -18,12 +18,23 @@ from tillwatch.sources.workspace import shared_folder
 
 SLICE_BYTES = 2 * 1024 * 1024
 SLICE_ROWS = 2048
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "tillwatch-modules.zip"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors and, unless the session has a setting of its own, keep Arrow batches small.
+
+    Several copies of a batch live outside the heap and in Python, which at Spark's 64 MB outweighs all else there.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors where it is not installed. One run from an archive already is."""
     context, package = spark.sparkContext, Path(tillwatch.__file__).parent
     if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
@@ -38,10 +49,12 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of up to `SLICE_ROWS` rows with about `SLICE_BYTES` of text or token ids, beside at most one longer text."""
+    """Runs of about `SLICE_BYTES` of text or token ids, beside at most one longer text, or of `SLICE_ROWS` rows."""
     sizes = pc.multiply(pc.list_value_length(texts), 4) if pa.types.is_list(texts.type) else pc.binary_length(texts)
     ends = np.cumsum(np.maximum(sizes.fill_null(0).to_numpy(), SLICE_BYTES // SLICE_ROWS), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), len(texts)]
+    # Equal parts, so that a batch a little over a multiple of the size leaves no sliver.
+    part = (ends - 1) * max(1, round(ends.max(initial=0) / SLICE_BYTES)) // ends.max(initial=1)
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     return (slice(first, last) for first, last in pairwise(cuts) if last > first)
 
 
@@ -56,14 +69,14 @@ def over_texts(
             for rows in slices(columns[0]):
                 yield compute(*(column[rows] for column in columns))
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     # Marked so that Spark does not copy the call into a filter or a later step and run it twice.
     return F.arrow_udf(run, result_type).asNondeterministic()(text, *others)
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for functions of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
