@@ -39,10 +39,10 @@ def hard_rows():
     return [*enumerate(texts), (None, " ".join(base)), (7, texts[7]), (8, " ".join(long))]
 
 
-@pytest.mark.parametrize("crowded_blocks", [1000, 1])
-def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, crowded_blocks):
-    monkeypatch.setattr(tiles, "BLOCK_SHINGLES", 10_000)
-    monkeypatch.setattr(tiles, "CROWDED_BLOCKS", crowded_blocks)
+@pytest.mark.parametrize("crowd_weight", [10**9, 10_000])
+def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, crowd_weight):
+    monkeypatch.setattr(tiles, "HEAVIEST_BLOCK", 10_000)
+    monkeypatch.setattr(tiles, "CROWD_WEIGHT", crowd_weight)
     rows = hard_rows()
     docs = documents(spark, rows).withColumns({name: F.lit("own") for name in ("kept", "version", "unit", "bands")})
     assert Counter(map(tuple, near_duplicate_groups(docs).collect())) == expected_groups(rows)

@@ -1,8 +1,8 @@
 """Grouping similar stretches of text by MinHash bands, without listing the pairs in a bucket.
 
 1. Equal sets are merged into one unit, so exact copies cost nothing further.
-2. Each unit is compared with one other: the first unit of the buckets that it is most often in. This connects
-   most of a group of near copies with as many comparisons as it has members.
+2. Each unit is compared with one other: the most central unit of its buckets, which in a group of near copies is
+   the original or closest to it. This connects most of a group with as many comparisons as it has members.
 3. Only buckets that still hold several components can hide a link. There, every candidate pair from different
    components is compared, in tiles of bounded size (see `tiles`).
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.support.arrays import from_binary, from_lists, to_lists
 from tillwatch.llm.support.graph import components
-from tillwatch.llm.support.shingles import are_similar, shingle_sets
+from tillwatch.llm.support.shingles import overlap, shingle_sets
 from tillwatch.llm.support.similarity import Similarity
 from tillwatch.llm.support.tiles import links_between_components
 from tillwatch.llm.support.words import Words
@@ -55,11 +55,11 @@ def first_documents(stretches: DataFrame, docs: DataFrame, similarity: Similarit
     units = stretches.dropna(subset="fingerprint").groupBy("fingerprint")
     units = units.agg(F.min(place).alias("place"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     units = keep(units.select(F.monotonically_increasing_id().alias("unit"), "*", "place.*").drop("place"))
-    candidates = keep(_with_shingles(keep(_colliding(units, similarity)), docs, similarity, keep))
+    candidates = keep(_with_shingles(keep(_colliding(units, similarity, keep)), docs, similarity, keep))
 
     links = keep(_links_to_leads(candidates, similarity))
     unsettled = _unsettled(_with_component(candidates, components(links, keep)), similarity)
-    links = links.union(keep(links_between_components(unsettled, candidates, similarity, keep)))
+    links = links.union(links_between_components(unsettled, candidates, similarity, keep))
 
     units = _with_component(units.select("unit", "fingerprint", "doc_id"), components(links, keep))
     firsts = split_join(units, units.groupBy("component").agg(F.min("doc_id").alias("first_doc")), "component")
@@ -67,14 +67,21 @@ def first_documents(stretches: DataFrame, docs: DataFrame, similarity: Similarit
     return found.withColumn("first_doc", F.coalesce("first_doc", "doc_id"))
 
 
-def _colliding(units: DataFrame, similarity: Similarity) -> DataFrame:
-    """The units with enough shared `buckets`, each with its `lead`: null if it is the first in all of them."""
+def _colliding(units: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """The units with enough shared `buckets`, each with its `lead`: null if it is the centre of all of them.
+
+    A bucket's centre is the member whose buckets are fullest in all, and a unit's lead its most frequent centre.
+    """
     in_buckets = units.select("unit", F.explode("bands").alias("bucket"))
-    buckets = in_buckets.groupBy("bucket").agg(F.min("unit").alias("first"), F.count("*").alias("size"))
-    shared = split_join(in_buckets, buckets.where(F.col("size") > 1).drop("size"), "bucket")
-    lead = F.mode(F.nullif("first", "unit"), deterministic=True)
-    colliding = shared.groupBy("unit").agg(F.collect_list("bucket").alias("buckets"), lead.alias("lead"))
-    return colliding.where(F.size("buckets") >= similarity.collisions).join(units.drop("bands", "fingerprint"), "unit")
+    shared = split_join(in_buckets, in_buckets.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
+    colliding = shared.groupBy("unit").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
+    colliding = keep(colliding.where(F.size("buckets") >= similarity.collisions))
+
+    members = colliding.select("unit", "company", F.explode("buckets").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.max(F.struct("company", "unit"))["unit"].alias("centre"))
+    lead = F.mode(F.nullif("centre", "unit"), deterministic=True).alias("lead")
+    led = split_join(members, centres, "bucket").groupBy("unit", "company")
+    return led.agg(F.collect_list("bucket").alias("buckets"), lead).join(units.drop("bands", "fingerprint"), "unit")
 
 
 def _with_shingles(units: DataFrame, docs: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
@@ -91,7 +98,7 @@ def _with_shingles(units: DataFrame, docs: DataFrame, similarity: Similarity, ke
 
 def _links_to_leads(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     leads = candidates.select("unit", "sketch", "shingles").toDF("lead", "lead_sketch", "lead_shingles")
-    pairs = split_join(candidates.drop("buckets"), leads, "lead")
+    pairs = split_join(candidates.drop("buckets", "company"), leads, "lead")
     return map_batches(pairs, partial(_verify_leads, similarity=similarity), "unit long, other long")
 
 
@@ -101,8 +108,8 @@ def _verify_leads(batches: Batches, similarity: Similarity) -> Batches:
         linked = similarity.passes_screen(*(sketch.reshape(len(pairs), -1) for sketch in sketches))
         sets = (from_lists(pairs[name]) for name in ("shingles", "lead_shingles"))
         own, leads = (np.split(values.to_numpy(), bounds[1:-1]) for values, bounds in sets)
-        for pair in np.flatnonzero(linked):
-            linked[pair] = are_similar(own[pair], [leads[pair]], similarity.exact_threshold)[0]
+        for pair in np.flatnonzero(linked).tolist():
+            linked[pair] = similarity.is_reached(*overlap(own[pair], leads[pair]))
         yield pairs.select(["unit", "lead"]).filter(linked).rename_columns(["unit", "other"])
 
 
@@ -113,12 +120,15 @@ def _with_component(units: DataFrame, found: DataFrame) -> DataFrame:
 def _unsettled(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of the buckets that hold several components.
 
-    Buckets with the same smallest component form a `neighbourhood`. They tend to have the same members, whose
-    shingles then travel once and not once per band.
+    Buckets whose centres are in the same component form a `neighbourhood`. They tend to have the same members,
+    whose shingles then travel once and not once per band.
     """
-    members = candidates.select("unit", "component", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("component").alias("neighbourhood"), F.max("component").alias("last"))
-    members = split_join(members, buckets.where(F.col("neighbourhood") != F.col("last")).drop("last"), "bucket")
+    members = candidates.select("unit", "company", "component", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(
+        F.max(F.struct("company", "component"))["component"].alias("neighbourhood"),
+        (F.min("component") != F.max("component")).alias("is_mixed"),
+    )
+    members = split_join(members, buckets.where("is_mixed"), "bucket")
     members = members.groupBy("unit", "component").agg(
         F.collect_list("bucket").alias("buckets"), F.collect_set("neighbourhood").alias("neighbourhood")
     )

@@ -18,16 +18,21 @@ def components(links: DataFrame, keep: Keep) -> DataFrame:
     tasks is then joined by `connected_components`, in fewer passes than the raw links would need.
     """
     tasks = max(1, -(-links.count() // LINKS_PER_TASK))
-    stars = map_batches(links.select("unit", "other").repartition(tasks), _stars, "unit long, component long")
-    joined = stars if tasks == 1 else connected_components(keep(stars)).toDF("unit", "component")
+    local = map_batches(links.select("unit", "other").repartition(tasks), _task_stars, "unit long, component long")
+    joined = local if tasks == 1 else connected_components(keep(local)).toDF("unit", "component")
     return keep(joined.where("unit != component"))
 
 
-def _stars(batches: Batches) -> Batches:
-    ends = [np.array([batch["unit"], batch["other"]]) for batch in batches]
-    if ends:
-        nodes, places = np.unique(np.hstack(ends), return_inverse=True)
-        yield pa.record_batch({"unit": nodes, "component": nodes[_smallest_reached(*places.reshape(2, -1))]})
+def stars(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For two rows of linked ids: every id that reaches a smaller one, and the smallest that it reaches."""
+    nodes = np.unique(links)
+    smallest = nodes[_smallest_reached(*np.searchsorted(nodes, links))]
+    return nodes[nodes != smallest], smallest[nodes != smallest]
+
+
+def _task_stars(batches: Batches) -> Batches:
+    if links := [np.array([batch["unit"], batch["other"]]) for batch in batches]:
+        yield pa.record_batch(list(stars(np.hstack(links))), ["unit", "component"])
 
 
 def _smallest_reached(one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -1,7 +1,6 @@
 """Sets of word shingles, their MinHash samples and their exact overlap. A shingle is known by a 64-bit hash."""
 
 from collections.abc import Sequence
-from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -9,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tillwatch.llm.support.arrays import bounds_of, changes, mixed, ranges, row_sums
+from tillwatch.llm.support.arrays import bounds_of, changes, mixed, ranges
 from tillwatch.llm.support.words import Words
 
 _SHINGLES_AT_ONCE = 2**16
+_VALUES_AT_ONCE = 1024
 
 
 class ShingleSets(NamedTuple):
@@ -53,8 +53,21 @@ def shingle_sets(words: Words, firsts: np.ndarray, lengths: np.ndarray, size: in
     return ShingleSets(values[distinct], np.searchsorted(distinct, bounds))
 
 
-def are_similar(one: np.ndarray, others: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """Which of `others` have at least the Jaccard similarity `threshold` with the sorted set `one`, exactly."""
-    sizes, values = np.fromiter(map(len, others), np.int64), np.concatenate(others)
-    common = row_sums(one.take(one.searchsorted(values), mode="clip") == values, bounds_of(sizes))
-    return common * threshold.denominator >= (len(one) + sizes - common) * threshold.numerator
+def overlap(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
+    """The sizes of the intersection and the union of two sorted sets."""
+    common = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+    return common, len(one) + len(other) - common
+
+
+def overlaps(sets: Sequence[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many values each set in `rows` shares with each other set in `columns`, by matrix products."""
+    _, value, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    is_shared = (holders > 1)[value]
+    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))[is_shared]
+    part, place = np.divmod((np.cumsum(holders > 1) - 1)[value[is_shared]], _VALUES_AT_ONCE)
+    common = np.zeros((len(rows), len(columns)), np.int64)
+    for here in (part == number for number in range(part.max(initial=-1) + 1)):
+        holds = np.zeros((len(sets), place[here].max() + 1), np.float32)
+        holds[owner[here], place[here]] = 1
+        common += (holds[rows] @ holds[columns].T).astype(np.int32)
+    return common

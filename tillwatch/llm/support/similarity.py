@@ -8,6 +8,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from tillwatch.llm.support.arrays import mixed, to_binary, to_lists
 from tillwatch.llm.support.chances import chance_of_at_least
@@ -16,6 +17,8 @@ from tillwatch.llm.support.shingles import ShingleSets
 SIGNATURE = "fingerprint binary, bands array<long>, sketch binary"
 _SKETCH_DEVIATIONS = 5
 
+Counts = int | np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -43,8 +46,7 @@ class Similarity:
             raise ValueError("threshold must be in (0, 1], recall in (0, 1) and sketch_bits a multiple of 64")
 
     @cached_property
-    def exact_threshold(self) -> Fraction:
-        """The threshold as it was written, free of rounding."""
+    def _exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
     @cached_property
@@ -59,6 +61,10 @@ class Similarity:
         """The MinHash samples per set."""
         return self.bands * self.band_samples
 
+    def is_reached(self, common: Counts, union: Counts) -> Counts:
+        """Whether sets with these numbers of shingles in common and in all are linked, decided without rounding."""
+        return common * self._exact_threshold.denominator >= union * self._exact_threshold.numerator
+
     def signatures(self, sets: ShingleSets) -> dict[str, pa.Array]:
         """The columns of `SIGNATURE` for each set."""
         samples = sets.min_hashes(self.samples)
@@ -80,14 +86,15 @@ class Similarity:
         return sketches
 
     def estimate(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The Jaccard similarity that odd sketches, rows of 64-bit words, suggest.
+        """The Jaccard similarity that odd sketches suggest. Their 64-bit words lie along the last axis.
 
         Shared samples cancel in the XOR of two sketches. Its bits count only the few samples that differ, so the
         estimate is sharpest for the most similar sets.
         """
-        odd = np.bitwise_count(sketches ^ others).sum(axis=-1)
-        differing = -self.sketch_bits / 2 * np.log(np.maximum(1 - 2 * odd / self.sketch_bits, 1e-12))
-        return np.maximum(1 - differing / (2 * self.samples), 0)
+        odd = np.zeros(np.broadcast_shapes(sketches.shape, others.shape)[:-1], np.min_scalar_type(self.sketch_bits))
+        for word, other in zip(np.moveaxis(sketches, -1, 0).copy(), np.moveaxis(others, -1, 0).copy(), strict=True):
+            odd += np.bitwise_count(word ^ other)
+        return self._estimate_by_odd_bits[odd]
 
     def passes_screen(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Which candidates are worth an exact comparison: all but those estimated far below the threshold."""
@@ -95,6 +102,12 @@ class Similarity:
             return np.ones(len(others), bool)
         return self.estimate(sketches, others) >= self._least_estimate
 
+    @cached_property
+    def _estimate_by_odd_bits(self) -> np.ndarray:
+        even_surplus = np.maximum(1 - 2 * np.arange(self.sketch_bits + 1) / self.sketch_bits, 1e-12)
+        differing_samples = -self.sketch_bits / 2 * np.log(even_surplus)
+        return np.maximum(1 - differing_samples / (2 * self.samples), 0)
+
     @cached_property
     def _least_estimate(self) -> float:
         load = 8 * self.samples * (1 - self.threshold) / self.sketch_bits

@@ -2,10 +2,14 @@
 
 Members of the neighbourhood's largest component are settled among themselves, and meet only the loose rest.
 A tile returns just the links that join components, so no list of pairs is ever written.
+
+The number of tiles grows with the square of a crowd of loose members, so a crowd is first made smaller in two
+ways that lose nothing. Members that provably cannot link are dropped. Then the rest meet a few settled blocks, and
+ever more of them, and whoever finds a partner there is settled too.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -14,22 +18,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.support.arrays import bounds_of, from_lists, row_sums
-from tillwatch.llm.support.shingles import are_similar
+from tillwatch.llm.support.arrays import from_lists
+from tillwatch.llm.support.graph import components, stars
+from tillwatch.llm.support.shingles import overlap, overlaps
 from tillwatch.llm.support.similarity import Similarity
 from tillwatch.llm.support.workers import Batches, map_batches
 from tillwatch.operators.joins import split_join
 from tillwatch.sources.workspace import Keep
 
-BLOCK_SHINGLES = 2**17
-CROWDED_BLOCKS = 32
-_LEAST_WEIGHT = 512
+# A block's weight, counted in shingles, is a sixteenth of its neighbourhood's within these bounds.
+LIGHTEST_BLOCK, HEAVIEST_BLOCK = 2**17, 2**20
+CROWD_WEIGHT = 2**22
+_MEMBER_WEIGHT = 512
+# With more candidate pairs than this per member, one product of all the sets is cheaper than going pair by pair.
+_PAIRS_PER_MEMBER = 4
 
 
 class _Member(NamedTuple):
     tile: tuple[int, int, int]
     block: int
-    unit: int
     component: int
     sketch: bytes
     buckets: np.ndarray
@@ -37,87 +44,103 @@ class _Member(NamedTuple):
 
 
 def links_between_components(members: DataFrame, units: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """Enough links, `unit` and `other`, to connect all that the similar candidates in a neighbourhood connect.
+    """Enough links, `unit` and `other`, to join all components that similar candidates in a neighbourhood join.
 
     `members` has `neighbourhood`, `unit`, `component` and `buckets`; `units` has each one's `sketch` and `shingles`.
     """
     members = keep(members.join(units.select("unit", "sketch", "shingles", F.size("shingles").alias("size")), "unit"))
-    layout = keep(_layout(members))
-    crowded = layout.where(F.col("loose_blocks") > CROWDED_BLOCKS).select("neighbourhood")
-    if not crowded.isEmpty():
-        thinned = _able_to_link(split_join(members, crowded, "neighbourhood", "left_semi"), similarity)
-        members = keep(split_join(members, crowded, "neighbourhood", "left_anti").unionByName(thinned))
+    links, reach = [], 1
+    while True:
         layout = keep(_layout(members))
-
-    loose, settled, spread = F.col("loose_blocks"), F.col("settled_blocks"), F.xxhash64("unit")
-    block = F.when(F.col("component") == F.col("largest"), loose + F.pmod(spread, settled))
-    blocked = split_join(members, layout, "neighbourhood").withColumn("block", block.otherwise(F.pmod(spread, loose)))
-    last_partner = F.when(F.col("block") < loose, loose + settled).otherwise(loose) - 1
-    tiled = blocked.withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-    tiled = tiled.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    tile = ["neighbourhood", "low", "high"]
-    tiled = tiled.select(*tile, *_Member._fields[1:]).repartition(*tile).sortWithinPartitions(*tile, "block", "unit")
-    return map_batches(tiled, partial(_compare_tiles, similarity=similarity), "unit long, other long")
+        is_crowded = (F.col("loose_weight") > CROWD_WEIGHT) & (F.col("settled_blocks") >= reach)
+        links.append(keep(_compare(members, layout.where(~is_crowded), similarity)))
+        if layout.where(is_crowded).isEmpty():
+            return reduce(DataFrame.union, links)
+        members = keep(_able_to_link(members, layout.where(is_crowded), similarity))
+        links.append(keep(_compare(members, keep(_layout(members)), similarity, reach)))
+        joined = split_join(members, components(links[-1], keep).toDF("component", "joined"), "component", "left")
+        members = keep(joined.withColumn("component", F.coalesce("joined", "component")).drop("joined"))
+        reach *= 4
 
 
 def _layout(members: DataFrame) -> DataFrame:
     """Per neighbourhood with several components: the `largest`, and the numbers of blocks for it and for the rest."""
-    weights = members.groupBy("neighbourhood", "component").agg(F.sum(F.col("size") + _LEAST_WEIGHT).alias("weight"))
+    weights = members.groupBy("neighbourhood", "component").agg(
+        F.sum(F.col("size") + _MEMBER_WEIGHT).alias("weight"), F.min("size").alias("least_size")
+    )
+    block_weight = F.least(F.greatest(F.sum("weight") / 16, F.lit(LIGHTEST_BLOCK)), F.lit(HEAVIEST_BLOCK))
+    loose_weight = F.sum("weight") - F.max("weight")
     layout = weights.groupBy("neighbourhood").agg(
         F.max_by("component", "weight").alias("largest"),
-        F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("settled_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("loose_blocks"),
+        F.ceil(F.max("weight") / block_weight).alias("settled_blocks"),
+        F.ceil(loose_weight / block_weight).alias("loose_blocks"),
+        loose_weight.alias("loose_weight"),
+        F.min("least_size").alias("least_size"),
     )
     return layout.where(F.col("loose_blocks") > 0)
 
 
-def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop the members that have too few shingles in common with all other components together to link with one.
+def _able_to_link(members: DataFrame, layout: DataFrame, similarity: Similarity) -> DataFrame:
+    """The layout's members that could reach the threshold if one partner had all that other components have of them.
 
-    Crowds are mostly texts with a common passage and a part of their own. This exact bound clears them away in
-    linear time, where tiles would take the square of their number.
+    Crowds are mostly texts with a common passage and a part of their own, which this clears away in linear time.
     """
-    shingles = members.dropDuplicates(["unit"]).select("unit", "component", F.explode("shingles").alias("shingle"))
+    crowd = split_join(members, layout.select("neighbourhood", "least_size"), "neighbourhood")
+    shingles = crowd.dropDuplicates(["unit"]).select("unit", "component", F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared")).where("shared")
-    counted = members.join(split_join(shingles, shared, "shingle").groupBy("unit").count(), "unit")
-    threshold, size = similarity.exact_threshold, F.col("size").cast("long")
-    return counted.where(F.col("count") * threshold.denominator >= size * threshold.numerator).drop("count")
+    counted = crowd.join(split_join(shingles, shared, "shingle").groupBy("unit").count(), "unit")
+    least_union = F.col("size") + F.greatest(F.col("least_size") - F.col("count"), F.lit(0))
+    return counted.where(similarity.is_reached(F.col("count"), least_union)).select(members.columns)
+
+
+def _compare(members: DataFrame, layout: DataFrame, similarity: Similarity, reach: int | None = None) -> DataFrame:
+    """The links in all of the layout's tiles or, with `reach`, only in those with that many of the settled blocks.
+
+    Settled blocks are numbered from 0, and loose ones from -1 downwards.
+    """
+    loose, settled, spread = F.col("loose_blocks"), F.col("settled_blocks"), F.xxhash64("unit")
+    is_settled = F.col("component") == F.col("largest")
+    block = F.when(is_settled, F.pmod(spread, settled)).otherwise(-1 - F.pmod(spread, loose))
+    last_met = (settled if reach is None else F.least(settled, F.lit(reach))) - 1
+    partners = F.when(F.col("block") < 0, F.sequence(-loose if reach is None else F.lit(0), last_met))
+    partners = partners.when(F.col("block") <= last_met, F.sequence(-loose, F.lit(-1)))
+    tiled = split_join(members, layout, "neighbourhood").withColumn("block", block)
+    tiled = tiled.withColumn("partner", F.explode(partners))
+    tiled = tiled.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    tile = ["neighbourhood", "low", "high"]
+    tiled = tiled.select(*tile, *_Member._fields[1:]).repartition(*tile).sortWithinPartitions(*tile)
+    return map_batches(tiled, partial(_compare_tiles, similarity=similarity), "unit long, other long")
 
 
 def _compare_tiles(batches: Batches, similarity: Similarity) -> Batches:
     for _, members in groupby(_members(batches), lambda member: member.tile):
-        if links := list(_spanning_links(list(members), similarity)):
-            yield pa.record_batch(list(np.array(links).T), ["unit", "other"])
+        if (links := _tile_links(list(members), similarity)).size:
+            yield pa.record_batch(list(stars(links)), ["unit", "other"])
 
 
 def _members(batches: Batches) -> Iterator[_Member]:
     for batch in batches:
         tiles = zip(*(batch[name].to_numpy().tolist() for name in ("neighbourhood", "low", "high")), strict=True)
-        plain = (batch[name].to_pylist() for name in ("block", "unit", "component", "sketch"))
+        plain = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("block", "component", "sketch"))
         lists = (from_lists(batch[name]) for name in ("buckets", "shingles"))
         yield from map(_Member, tiles, *plain, *(np.split(values.to_numpy(), bounds[1:-1]) for values, bounds in lists))
 
 
-def _spanning_links(members: list[_Member], similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Hold each member of the low block against the high one: by buckets, then by sketch, then by full set."""
-    _, low, high = members[0].tile
-    if len(members) < 2 or members[0].block != low or members[-1].block != high:
-        return
-    component = np.array([member.component for member in members])
-    waiting = np.array([member.block == high for member in members])
-    sketches = np.array([np.frombuffer(member.sketch, np.uint64) for member in members])
-    distinct, buckets = np.unique(np.concatenate([member.buckets for member in members]), return_inverse=True)
-    bounds = bounds_of([len(member.buckets) for member in members])
-    for place, member in enumerate(member for member in members if member.block == low):
-        waiting[place] = False
-        is_own = np.zeros(len(distinct), bool)
-        is_own[buckets[bounds[place] : bounds[place + 1]]] = True
-        collides = row_sums(is_own[buckets], bounds) >= similarity.collisions
-        others = np.flatnonzero(waiting & collides & (component != component[place]))
-        others = others[similarity.passes_screen(sketches[place], sketches[others])]
-        if len(others):
-            sets = [members[other].shingles for other in others]
-            for other in others[are_similar(member.shingles, sets, similarity.exact_threshold)]:
-                if component[other] != component[place]:
-                    component[component == component[other]] = component[place]
-                    yield member.unit, members[other].unit
+def _tile_links(members: list[_Member], similarity: Similarity) -> np.ndarray:
+    """Two rows of linked components. Pairs are narrowed down by their buckets, their sketches and their full sets."""
+    (_, low, high), (_, blocks, component, sketches, buckets, shingles) = members[0].tile, zip(*members, strict=True)
+    lows, highs, component = *(np.flatnonzero(np.equal(blocks, side)) for side in (low, high)), np.array(component)
+    apart = component[lows, None] < component[highs] if low == high else component[lows, None] != component[highs]
+    if not apart.any():
+        return component[:0]
+    sketches = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(members), -1)
+    candidates = apart & (overlaps(buckets, lows, highs) >= similarity.collisions)
+    candidates &= similarity.passes_screen(sketches[lows, None], sketches[highs])
+    if np.count_nonzero(candidates) > _PAIRS_PER_MEMBER * len(members):
+        sizes, common = np.array(list(map(len, shingles))), overlaps(shingles, lows, highs)
+        candidates &= similarity.is_reached(common, sizes[lows, None] + sizes[highs] - common)
+    else:
+        for row, column in np.argwhere(candidates).tolist():
+            candidates[row, column] = similarity.is_reached(*overlap(shingles[lows[row]], shingles[highs[column]]))
+    rows, columns = np.nonzero(candidates)
+    return np.array([component[lows[rows]], component[highs[columns]]])
