@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import build_session
-from tillwatch.llm.language_id import UNDETERMINED, identify_language, learn_prototypes
+from tillwatch.llm.language_id import identify_language, learn_prototypes
 from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.llm.quality import learn_quality, score_quality
 from tillwatch.llm.queries import corpus_table, in_fold, on_all_cores, packing_layout
@@ -21,19 +21,19 @@ from tillwatch.sources.files import Location, child
 from tillwatch.sources.parquet_tables import store_table
 from tillwatch.sources.workspace import output_folder
 
-# Text in an unknown script has a cosine of about 0.02 with any prototype, by chance alone.
-LEAST_LANGUAGE_SCORE = 0.1
+# Chance alone moves a cosine by about 0.02: a language has to be well above that, and ahead of the next by as much.
+LEAST_LANGUAGE_SCORE, LEAST_LANGUAGE_MARGIN = 0.1, 0.02
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: Location) -> DataFrame:
-    """Drop texts that are null, have no letter or resemble none of the languages in `lang`.
+    """Drop texts that are null, have no letter, or resemble none of the languages in `lang` or two of them alike.
 
     If no document names its language there is nothing to judge by, and all stay.
     """
     prototypes = learn_prototypes(docs.where(~in_fold(2, 4)))
     if not prototypes.languages:
         return docs
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    known = (F.col("score") >= LEAST_LANGUAGE_SCORE) & (F.col("margin") >= LEAST_LANGUAGE_MARGIN)
     return identify_language(_text_and_row(docs), prototypes).where(known).select("row.*")
 
 

@@ -47,6 +47,12 @@ def test_scores_are_the_cosines_of_bundled_trigram_vectors(spark, examples, prot
         assert row.score == pytest.approx(own @ prototype / np.linalg.norm(own) / np.linalg.norm(prototype))
 
 
+def test_a_text_in_two_languages_has_a_small_margin(spark, prototypes):
+    one, other = (" ".join(prose(99, 300, ALPHABETS[name])) for name in ("aa", "cc"))
+    pure, mixed = sorted(identify_language(documents(spark, [one, f"{one} {other}"]), prototypes).collect())
+    assert mixed.margin < 0.05 and pure.margin > 0.5
+
+
 def test_odd_rows_all_get_an_answer(spark, prototypes):
     many_letters, late_letters = "".join(map(chr, range(0x4E00, 0x6000))), "1 " * 1_500_000 + "абвгд еж зиба"
     rows = [*enumerate([late_letters, many_letters, "12 + 3 = ½ 🙂", *ODD_TEXTS]), (None, "x"), (6, "x")]
@@ -62,7 +68,7 @@ def test_odd_rows_all_get_an_answer(spark, prototypes):
 def test_ties_go_to_the_first_name_and_no_examples_to_undetermined(spark):
     for rows, expected in (([("same", "zz"), ("same", "mm")], "mm"), ([], "und")):
         found = identify_language(documents(spark, ["same"]), learn_prototypes(labelled(spark, rows)))
-        assert found.first().lang_pred == expected
+        assert (found.first().lang_pred, found.first().margin) == (expected, 0)
 
 
 def test_too_many_labels_are_refused(spark, monkeypatch):

@@ -32,15 +32,17 @@ class Prototypes:
     vectors: np.ndarray
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
-        """The nearest language of each text, and its cosine."""
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        """The nearest language of each text, its cosine, and its lead over the next."""
+        best, cosines = np.full(len(texts), len(self.languages)), np.zeros((len(texts), len(self.languages)))
         if self.languages:
             profiles = _bundle(_trigrams(texts), np.arange(len(texts)), self.vectors.shape[1])
             lengths = np.linalg.norm(profiles, axis=1)
             lettered = np.flatnonzero(lengths)
-            cosines = np.einsum("ij,kj->ik", profiles[lettered], self.vectors) / lengths[lettered, None]
-            best[lettered], scores[lettered] = cosines.argmax(axis=1), cosines.max(axis=1)
-        return to_struct(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=scores.clip(0, 1))
+            cosines[lettered] = np.einsum("ij,kj->ik", profiles[lettered], self.vectors) / lengths[lettered, None]
+            best[lettered] = cosines[lettered].argmax(axis=1)
+        second, first = np.sort(np.pad(cosines.clip(0, 1), ((0, 0), (2, 0)))).T[-2:]
+        names = pa.array([*self.languages, UNDETERMINED])
+        return to_struct(lang_pred=names.take(best), score=first, margin=first - second)
 
 
 def learn_prototypes(docs: DataFrame, dimensions: int = 2048) -> Prototypes:
@@ -71,13 +73,14 @@ def learn_prototypes(docs: DataFrame, dimensions: int = 2048) -> Prototypes:
 def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     """Add `lang_pred`, the language whose prototype is nearest to the whole `text`, and the cosine as `score`.
 
-    Negative cosines count as 0, and a tie goes to the first language by name. A text that is null or has no
-    letter is `und` with score 0, as is every text if no language was learned. Rows are independent and all
-    come back; columns with the two new names are replaced.
+    `margin` is the lead over the second language; it is near 0 for mixed texts. Negative cosines count as 0, and a
+    tie goes to the first language by name. A text that is null or has no letter is `und` with score 0, as is every
+    text if no language was learned. Rows are independent and all come back; columns with the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(prototypes)
-    found = over_texts(lambda texts: shared.value.classify(texts), "lang_pred string, score double", "text")
-    fields = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score")}
+    schema = "lang_pred string, score double, margin double"
+    found = over_texts(lambda texts: shared.value.classify(texts), schema, "text")
+    fields = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score", "margin")}
     return docs.withColumn("lang_pred", found).withColumns(fields)
 
 
