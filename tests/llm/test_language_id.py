@@ -50,7 +50,8 @@ def test_scores_are_the_cosines_of_bundled_trigram_vectors(spark, examples, prot
 def test_a_text_in_two_languages_has_a_small_margin(spark, prototypes):
     one, other = (" ".join(prose(99, 300, ALPHABETS[name])) for name in ("aa", "cc"))
     pure, mixed = sorted(identify_language(documents(spark, [one, f"{one} {other}"]), prototypes).collect())
-    assert mixed.margin < 0.05 and pure.margin > 0.5
+    second, first = np.sort(prototypes.vectors @ profile(mixed.text) / np.linalg.norm(profile(mixed.text)))[-2:]
+    assert mixed.margin == pytest.approx(first - second) and mixed.margin < pure.margin / 4
 
 
 def test_odd_rows_all_get_an_answer(spark, prototypes):
