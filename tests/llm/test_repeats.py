@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, first_reached, prose, shingles_of, stored_rows, words_of
+from tests.support import configured
 from tillwatch.llm.queries import documents_without_repeats
 from tillwatch.llm.repeats import remove_repeats
 
@@ -65,7 +66,9 @@ def rows():
 @pytest.fixture(scope="module")
 def result(spark, rows):
     own = {name: F.lit("own") for name in ("removed_words", "spans", "version", "row", "cut")}
-    return remove_repeats(documents(spark, rows).withColumns(own)).collect()
+    # Several tasks, so that repeats are found both inside a task and between tasks.
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return remove_repeats(documents(spark, rows).withColumns(own)).collect()
 
 
 def test_what_goes_is_what_brute_force_removes(rows, result):

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.support.arrays import bounds_of, changes, ranges, to_lists, to_struct
+from tillwatch.llm.support.arrays import bounds_of, changes, ranges, row_numbers, to_lists, to_struct
 from tillwatch.llm.support.banding import DOCUMENT, version, with_texts
 from tillwatch.llm.support.words import Words
-from tillwatch.llm.support.workers import over_texts
+from tillwatch.llm.support.workers import Batches, map_batches, over_texts
 from tillwatch.operators.joins import split_join
 from tillwatch.sources.workspace import Keep
 
@@ -27,12 +27,14 @@ def repeated_windows(docs: DataFrame, length: int, keep: Keep) -> DataFrame:
     """Spans, `start` and `end` in the bytes of a `DOCUMENT`, covering any `length` words that an earlier one has."""
     runs, spans = keep(_shared_runs(docs, length, keep)), [*DOCUMENT, "start", "end"]
     unclear = with_texts(runs.where(~F.col("is_repeat")).select(spans), docs, keep)
-    windows = over_texts(partial(_windows, length=length), f"array<struct<{_SPAN}>>", "text", "stretches")
-    windows = keep(unclear.select(*DOCUMENT, windows.alias("windows"))).select(*DOCUMENT, F.inline("windows"))
-    holders = windows.groupBy("content").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    windows = split_join(windows, holders.where(F.col("first_doc") != F.col("last_doc")), "content")
-    repeated = windows.where(F.col("doc_id") != F.col("first_doc"))
-    return repeated.select(spans).union(runs.where("is_repeat").select(spans))
+    schema = f"doc_id long, version long, {_SPAN}, is_repeat boolean"
+    windows = keep(map_batches(unclear, partial(_windows, length=length), schema))
+
+    unsure = windows.where(~F.col("is_repeat"))
+    holders = unsure.groupBy("content").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    shared = split_join(unsure, holders.where(F.col("first_doc") != F.col("last_doc")), "content")
+    repeated = shared.where(F.col("doc_id") != F.col("first_doc")).select(spans)
+    return repeated.union(windows.where("is_repeat").select(spans)).union(runs.where("is_repeat").select(spans))
 
 
 def _shared_runs(docs: DataFrame, length: int, keep: Keep) -> DataFrame:
@@ -63,13 +65,28 @@ def _runs(texts: pa.Array, length: int) -> pa.Array:
     return to_lists(runs, np.searchsorted(begins, bounds))
 
 
-def _windows(texts: pa.Array, runs: pa.Array, length: int) -> pa.Array:
-    words = Words(texts)
-    firsts, lengths, bounds = words.stretches(runs)
-    counts = lengths - length + 1
-    firsts = ranges(firsts, counts)
-    windows = to_struct(content=words.phrase_hashes(firsts, length), **words.spans(firsts, length))
-    return to_lists(windows, bounds_of(counts)[bounds])
+def _windows(batches: Batches, length: int) -> Batches:
+    """The windows of the texts' `stretches`.
+
+    Those that an earlier document of the same batch has are settled here, joined up and marked `is_repeat`. So a
+    passage that countless documents share goes on to the shuffle once per batch.
+    """
+    for batch in batches:
+        words = Words(batch["text"])
+        firsts, lengths, bounds = words.stretches(batch["stretches"])
+        firsts, rows = ranges(firsts, lengths - length + 1), np.repeat(row_numbers(bounds), lengths - length + 1)
+        doc_ids, versions = (batch[name].to_numpy().astype(np.int64)[rows] for name in DOCUMENT)
+        contents = words.phrase_hashes(firsts, length)
+        _, example, kind = np.unique(contents, return_index=True, return_inverse=True)
+        first_docs = doc_ids[example]
+        np.minimum.at(first_docs, kind, doc_ids)
+        is_repeat = doc_ids > first_docs[kind]
+
+        goes_on = is_repeat[1:] & is_repeat[:-1] & (np.diff(firsts) == 1) & (np.diff(rows) == 0)
+        begins = np.flatnonzero(np.append(True, ~goes_on))
+        spans = words.spans(firsts[begins], np.diff(begins, append=len(firsts)) + length - 1)
+        columns = {"doc_id": doc_ids[begins], "version": versions[begins], "content": contents[begins]}
+        yield pa.record_batch({**columns, **spans, "is_repeat": is_repeat[begins]})
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
