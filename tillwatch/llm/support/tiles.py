@@ -26,8 +26,8 @@ from tillwatch.llm.support.workers import Batches, map_batches
 from tillwatch.operators.joins import split_join
 from tillwatch.sources.workspace import Keep
 
-# A block's weight, counted in shingles, is a sixteenth of its neighbourhood's within these bounds.
-LIGHTEST_BLOCK, HEAVIEST_BLOCK = 2**17, 2**20
+# A block's weight, counted in shingles, lies within these bounds. Between them it leaves about two tiles to a task.
+LIGHTEST_BLOCK, HEAVIEST_BLOCK = 2**15, 2**20
 CROWD_WEIGHT = 2**22
 _MEMBER_WEIGHT = 512
 # With more candidate pairs than this per member, one product of all the sets is cheaper than going pair by pair.
@@ -68,7 +68,8 @@ def _layout(members: DataFrame) -> DataFrame:
     weights = members.groupBy("neighbourhood", "component").agg(
         F.sum(F.col("size") + _MEMBER_WEIGHT).alias("weight"), F.min("size").alias("least_size")
     )
-    block_weight = F.least(F.greatest(F.sum("weight") / 16, F.lit(LIGHTEST_BLOCK)), F.lit(HEAVIEST_BLOCK))
+    blocks = 2 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")) ** 0.5
+    block_weight = F.least(F.greatest(F.sum("weight") / blocks, F.lit(LIGHTEST_BLOCK)), F.lit(HEAVIEST_BLOCK))
     loose_weight = F.sum("weight") - F.max("weight")
     layout = weights.groupBy("neighbourhood").agg(
         F.max_by("component", "weight").alias("largest"),
