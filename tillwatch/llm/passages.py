@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.support.arrays import bounds_of, changes, ranges, row_numbers, to_lists, to_struct
 from tillwatch.llm.support.banding import DOCUMENT, version, with_texts
 from tillwatch.llm.support.words import Words
-from tillwatch.llm.support.workers import Batches, map_batches, over_texts
+from tillwatch.llm.support.workers import Batches, map_batches, over_texts, slices
 from tillwatch.operators.joins import split_join
 from tillwatch.sources.workspace import Keep
 
@@ -71,7 +71,7 @@ def _windows(batches: Batches, length: int) -> Batches:
     Those that an earlier document of the same batch has are settled here, joined up and marked `is_repeat`. So a
     passage that countless documents share goes on to the shuffle once per batch.
     """
-    for batch in batches:
+    for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
         words = Words(batch["text"])
         firsts, lengths, bounds = words.stretches(batch["stretches"])
         firsts, rows = ranges(firsts, lengths - length + 1), np.repeat(row_numbers(bounds), lengths - length + 1)

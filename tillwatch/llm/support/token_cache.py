@@ -20,7 +20,7 @@ class TokenCache:
     be the frequent ones.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[bytes]], capacity: int = 2**21):
+    def __init__(self, encode: Callable[[list[bytes]], Sequence[bytes]], capacity: int = 2**20):
         self._encode = encode
         self._slots = np.zeros(_SLOTS_PER_WORD * capacity, np.int32)
         self._words, self._ids = _Entries(capacity), _Entries(capacity)

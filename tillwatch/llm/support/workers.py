@@ -68,6 +68,7 @@ def over_texts(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(columns[0]):
                 yield compute(*(column[rows] for column in columns))
+        _release_memory()
 
     prepare_workers(SparkSession.active())
     # Marked so that Spark does not copy the call into a filter or a later step and run it twice.
@@ -76,8 +77,19 @@ def over_texts(
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for functions of this library."""
+
+    def run(batches: Batches) -> Batches:
+        yield from compute(batches)
+        _release_memory()
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(run, schema)
+
+
+def _release_memory() -> None:
+    """A process serves many tasks, and its allocators would otherwise keep the most that any of them needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def sum_over_tasks(rows: DataFrame, compute: Callable[[Batches], Mapping[str, np.ndarray]]) -> dict[str, np.ndarray]:
