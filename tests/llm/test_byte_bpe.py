@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, stored_rows, vocabulary_file
-from tillwatch.llm.byte_bpe import SPLIT_PATTERN, Encoder, decode, encode, parse_ranks
+from tillwatch.llm.byte_bpe import SPLIT_PATTERN, Codec, decode, encode, encode_and_decode, parse_ranks
 from tillwatch.llm.queries import BYTE_RANKS, token_round_trip
 from tillwatch.sources.literals import literal_rows
 
@@ -23,7 +23,7 @@ def merging(ranks):
 @pytest.fixture(scope="module")
 def encoders():
     ranks = parse_ranks(vocabulary_file(BYTE_RANKS).read_bytes())
-    return Encoder(ranks), merging(ranks)
+    return Codec(ranks), merging(ranks)
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -38,11 +38,11 @@ def test_backtracking_gives_the_ids_of_merging(encoders, texts):
 @example(["aaa"], "aaaa")
 def test_it_does_so_for_ranks_in_any_order_and_tokens_that_no_merge_reaches(tokens, text):
     ranks = BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}
-    assert Encoder(ranks).encode(pa.array([text])).to_pylist() == [merging(ranks)(text)]
+    assert Codec(ranks).encode(pa.array([text])).to_pylist() == [merging(ranks)(text)]
 
 
 def test_a_word_of_a_million_letters_takes_linear_time():
-    ids = Encoder(BYTES | {b"ab": 256, b"abab": 257, b"ababa": 258}).encode(pa.array(["ab" * 500_000]))
+    ids = Codec(BYTES | {b"ab": 256, b"abab": 257, b"ababa": 258}).encode(pa.array(["ab" * 500_000]))
     assert ids.to_pylist() == [[257] * 250_000]
 
 
@@ -51,6 +51,8 @@ def test_odd_rows_survive_the_round_trip(spark, encoders):
     docs = documents(spark, rows).withColumns({"ids": F.lit("old"), "decoded": F.lit(1)})
     found = [(row.doc_id, tuple(row.ids), row.decoded) for row in decode(encode(docs, ranks), ranks).collect()]
     assert Counter(found) == Counter((key, tuple(encoders[1](text or "")), (text or "").encode()) for key, text in rows)
+    in_one_step = encode_and_decode(docs, ranks).collect()
+    assert Counter((row.doc_id, tuple(row.ids), row.decoded) for row in in_one_step) == Counter(found)
     assert decode(encode(documents(spark, []), ranks), ranks).collect() == []
 
 

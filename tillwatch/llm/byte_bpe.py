@@ -8,17 +8,19 @@ led nowhere is never tried again, which keeps the work linear.
 
 import base64
 import struct
-from functools import lru_cache
+from functools import cached_property, lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.support.arrays import from_binary, from_lists, to_binary, to_lists
+from tillwatch.llm.support.arrays import from_binary, from_lists, to_binary, to_lists, to_struct
 from tillwatch.llm.support.token_cache import TokenCache
 from tillwatch.llm.support.words import is_letter, is_space
 from tillwatch.llm.support.workers import over_texts
@@ -36,8 +38,8 @@ def encode(docs: DataFrame, ranks_file: Location) -> DataFrame:
     `ranks_file` has a line per token: its bytes in base64 and its rank. There are no special tokens. A null or
     empty text gives no ids. Rows are independent and all come back; a column called `ids` is replaced.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
-    return docs.withColumn("ids", over_texts(lambda texts: _encoder(ranks.value).encode(texts), "array<int>", "text"))
+    codec = _broadcast(docs, ranks_file)
+    return docs.withColumn("ids", over_texts(lambda texts: codec.value.encode(texts), "array<int>", "text"))
 
 
 def decode(rows: DataFrame, ranks_file: Location) -> DataFrame:
@@ -46,32 +48,35 @@ def decode(rows: DataFrame, ranks_file: Location) -> DataFrame:
     A null list gives no bytes, and a null or unknown id the replacement character. Rows are independent and
     all come back; a column called `decoded` is replaced.
     """
-    ranks = rows.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
+    codec = _broadcast(rows, ranks_file)
+    return rows.withColumn("decoded", over_texts(lambda ids: codec.value.decode(ids), "binary", "ids"))
+
+
+def encode_and_decode(docs: DataFrame, ranks_file: Location) -> DataFrame:
+    """`encode` and then `decode` in one step, which needs one Python process per task and not two."""
+    codec = _broadcast(docs, ranks_file)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = codec.value.encode(texts)
+        return to_struct(ids=ids, decoded=codec.value.decode(ids))
+
+    fields = {name: F.col("ids")[name] for name in ("ids", "decoded")}
+    return docs.withColumn("ids", over_texts(both, "ids array<int>, decoded binary", "text")).withColumns(fields)
 
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        tokens, (ids, bounds) = _tokens_by_id(ranks.value), from_lists(lists)
-        ids, unknown = ids.fill_null(-1).to_numpy(), len(tokens) - 1
-        data, token_bounds = from_binary(tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        return to_binary(data, token_bounds[bounds]).cast(pa.binary())
 
-    return rows.withColumn("decoded", over_texts(join_tokens, "binary", "ids"))
+def parse_ranks(content: bytes) -> dict[bytes, int]:
+    """The rank of each token in a ranks file."""
+    lines = (line.split() for line in content.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-class Encoder:
-    """Encodes by the given ranks. Bytes are held as Latin-1 text, one character each, which the automaton needs."""
+class Codec:
+    """Encodes and decodes Arrow columns by the given ranks. Its tables are built on first use, inside the tasks."""
 
     def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            self._automaton.add_word(token, token)
-        self._automaton.make_automaton()
-        self._shorter = {token: self._longest_prefix(token) for token in self._ranks}
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._cache = TokenCache(lambda chunks: list(map(self._encode_chunk, chunks)))
+        self._ranks = ranks
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -81,6 +86,41 @@ class Encoder:
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         return to_lists(*self._cache.ids(distinct, chunks.indices.to_numpy(), np.searchsorted(cuts, bounds)))
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids."""
+        ids, bounds = from_lists(lists)
+        ids, unknown = ids.fill_null(-1).to_numpy(), len(self._tokens) - 1
+        data, token_bounds = from_binary(self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        return to_binary(data, token_bounds[bounds]).cast(pa.binary())
+
+    @cached_property
+    def _cache(self) -> TokenCache:
+        return TokenCache(_Backtracker(self._ranks).encode)
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """The tokens by id, followed by the replacement character."""
+        tokens, replacement = {rank: token for token, rank in self._ranks.items()}, "\N{REPLACEMENT CHARACTER}".encode()
+        return pa.array([tokens.get(rank, replacement) for rank in range(max(tokens) + 2)], pa.large_binary())
+
+
+class _Backtracker:
+    """Finds the tokens of short chunks. Bytes are held as Latin-1 text, one character each, for the automaton."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+        self._automaton = ahocorasick.Automaton()
+        for token in self._ranks:
+            self._automaton.add_word(token, token)
+        self._automaton.make_automaton()
+        self._shorter = {token: self._longest_prefix(token) for token in self._ranks}
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, self._ranks))
+        self._split = regex.compile(SPLIT_PATTERN).findall
+
+    def encode(self, chunks: list[bytes]) -> list[bytes]:
+        """The ids of each chunk, as little-endian 32-bit numbers."""
+        return list(map(self._encode_chunk, chunks))
+
     def _encode_chunk(self, chunk: bytes) -> bytes:
         tokens = []
         for match in self._split(chunk.decode(errors="surrogateescape")):
@@ -110,24 +150,19 @@ class Encoder:
     def _longest_prefix(self, token: str) -> str:
         return next((token[:size] for size in range(len(token) - 1, 0, -1) if token[:size] in self._ranks), "")
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends in those two. The first may be empty."""
-        parts, rank_of, never = list(left + right), self._ranks.get, float("inf")
-        ranks = [rank_of(one + other, never) for one, other in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) != never:
-            place = ranks.index(lowest)
-            parts[place] += parts.pop(place + 1)
-            del ranks[place]
-            for beside in (place - 1, place):
-                if 0 <= beside < len(ranks):
-                    ranks[beside] = rank_of(parts[beside] + parts[beside + 1], never)
-        return parts == ([left, right] if left else [right])
 
-
-def parse_ranks(content: bytes) -> dict[bytes, int]:
-    """The rank of each token in a ranks file."""
-    lines = (line.split() for line in content.splitlines() if line.strip())
-    return {base64.b64decode(token): int(rank) for token, rank in lines}
+def _stay_apart(vocabulary: dict[str, int], left: str, right: str) -> bool:
+    """Whether merging the bytes of two tokens, lowest rank first, ends in those two. The first may be empty."""
+    parts, rank_of, never = list(left + right), vocabulary.get, float("inf")
+    ranks = [rank_of(one + other, never) for one, other in pairwise(parts)]
+    while ranks and (lowest := min(ranks)) != never:
+        place = ranks.index(lowest)
+        parts[place] += parts.pop(place + 1)
+        del ranks[place]
+        for beside in (place - 1, place):
+            if 0 <= beside < len(ranks):
+                ranks[beside] = rank_of(parts[beside] + parts[beside + 1], never)
+    return parts == ([left, right] if left else [right])
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -144,14 +179,5 @@ def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-@lru_cache(maxsize=1)
-def _encoder(content: bytes) -> Encoder:
-    return Encoder(parse_ranks(content))
-
-
-@lru_cache(maxsize=1)
-def _tokens_by_id(content: bytes) -> pa.Array:
-    """The tokens, followed by the replacement character."""
-    tokens = {rank: token for token, rank in parse_ranks(content).items()}
-    replacement = "\N{REPLACEMENT CHARACTER}".encode()
-    return pa.array([tokens.get(rank, replacement) for rank in range(max(tokens) + 2)], pa.large_binary())
+def _broadcast(rows: DataFrame, ranks_file: Location) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast(Codec(parse_ranks(Path(ranks_file).read_bytes())))

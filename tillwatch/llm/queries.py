@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.byte_bpe import decode, encode
+from tillwatch.llm.byte_bpe import encode_and_decode
 from tillwatch.llm.chat import rotate_perspectives
 from tillwatch.llm.language_id import identify_language, learn_prototypes
 from tillwatch.llm.language_model import score_texts, train_language_model
@@ -85,9 +85,7 @@ def document_likelihoods(spark: SparkSession, folder: Location) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: Location, tokenizer_dir: Location | None = None) -> DataFrame:
     """Encode and decode every document, with digests that show whether ids and text came through unchanged."""
-    ranks = _vocabulary(tokenizer_dir, BYTE_RANKS)
-    encoded = encode(_documents(spark, folder), ranks).select("doc_id", "ids")
-    return decode(encoded, ranks).select(
+    return encode_and_decode(_documents(spark, folder), _vocabulary(tokenizer_dir, BYTE_RANKS)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
