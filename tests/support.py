@@ -61,9 +61,8 @@ def changed_tables(spark, folder, **changes):
 def run_sql(statement, folder):
     """The columns, with their types under Spark's names, and the rows that DuckDB finds."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path if path.is_file() else path / '*.parquet'}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path if path.is_file() else path / '*.parquet'}'")
         result = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
