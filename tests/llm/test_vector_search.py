@@ -12,6 +12,7 @@ from tillwatch.llm.support.vectors import Vectors
 from tillwatch.llm.top_k import scores_above, top_inner_products
 from tillwatch.sources.literals import literal_rows
 
+LARGEST = 2**63 - 1
 UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan, 1.0]), (903, [-math.inf]), (None, [1.0, 1.0])]
 
 
@@ -32,7 +33,8 @@ def brute_force(rows, asked, k, measure, sign):
 
 
 def inner_product(one, other):
-    return sum(math.floor(256 * x) * math.floor(256 * y) for x, y in zip(one, other, strict=True))
+    one, other = ([min(max(math.floor(256 * x), -LARGEST - 1), LARGEST) for x in side] for side in (one, other))
+    return min(max(sum(x * y for x, y in zip(one, other, strict=True)), -LARGEST), LARGEST)
 
 
 def recall(found, expected):
@@ -52,13 +54,23 @@ def test_pruning_keeps_exactly_the_scores_above_the_threshold(size):
 
 def test_top_k_is_exact_across_shards_with_ties_and_odd_rows(spark):
     rows = list(enumerate((np.random.default_rng(0).integers(-2, 3, (400, 4)) / 3).tolist()))
-    rows += [(500, []), (510, [0.5]), (520, [1e6, -1e6, 3.0])]
-    vectors = frame(spark, rows + rows[:30] + UNUSABLE + [(930, [1e30])])
+    rows += [(500, []), (510, [0.5]), (520, [1e6, -1e6, 3.0]), (930, [1e30])]
+    vectors = frame(spark, rows + rows[:30] + UNUSABLE)
     found = top_inner_products(vectors.where("vec_id % 5 = 0 OR vec_id > 900"), vectors, block_values=300)
     assert sorted(found.collect()) == brute_force(rows, lambda key: key % 5 == 0, 5, inner_product, -1)
     assert "Broadcast" not in final_plan(found) and "Cartesian" not in final_plan(found)
 
 
+@pytest.mark.parametrize("k", [3, 200])
+def test_top_k_ranks_huge_vectors_beside_ordinary_ones(spark, k):
+    random = np.random.default_rng(3)
+    rows = list(enumerate((random.normal(0, 1, (150, 3)) * random.choice([1, 2e6, 1e9, 1e30], (150, 1))).tolist()))
+    # The large products of these two cancel, and leave a score that doubles would lose.
+    rows += [(200, [1e12, 1e12, 1.0]), (201, [1e12, -1e12, 1.0]), (202, [0.0])]
+    found = top_inner_products(frame(spark, rows), frame(spark, rows), k)
+    assert sorted(found.collect()) == brute_force(rows, lambda key: True, k, inner_product, -1)
+
+
 def test_top_k_of_the_sample_vectors(spark, sample_data):
     rows = [(row["vec_id"], row["embedding"]) for row in stored_rows(sample_data, "embeddings")]
     expected = brute_force(rows, lambda key: key % 50 == 0, 5, inner_product, -1)

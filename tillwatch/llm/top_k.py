@@ -6,7 +6,9 @@ themselves. Only the essential terms' postings are traversed; the others are pro
 for the vectors that can still reach the k-th score.
 """
 
+import math
 from functools import partial
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,8 +18,9 @@ from tillwatch.llm.support.vectors import BLOCK_VALUES, Vectors, finite_vectors,
 
 _QUERIES_AT_ONCE = 128
 _FIRST_RUN, _LONGEST_RUN = 64, 2048
-_SCORE_LIMIT = 2**60
-_NO_SCORE = -(2**62)
+_NO_SCORE, _LARGEST_SCORE = -(2**63), 2**63 - 1
+# Up to this size of a score, bounds and thresholds can be added to it in 64 bits.
+_SAFE_SCORE = 2**60
 
 
 def top_inner_products(
@@ -28,30 +31,42 @@ def top_inner_products(
     Both frames have `vec_id` and `embedding`, whose components x count as floor(`scale` * x); other columns
     are ignored. A query does not find its own id, ties go to the smaller id, and fewer than `k` vectors give
     fewer rows. Missing trailing components count as 0, and a repeated id counts once. A row takes no part if
-    its id or vector is null, a component is null or not finite, or its scores could overflow 64 bits.
+    its id or vector is null, or a component is null or not finite. A component or score that does not fit
+    64 bits counts as the largest of its sign that does.
     """
     queries, vectors = (_quantised(rows, scale) for rows in (queries, vectors))
     return search_shards(queries, vectors, partial(_search_shard, k=k), k, F.desc("score"), block_values)
 
 
 def _quantised(rows: DataFrame, scale: int) -> DataFrame:
-    largest = F.sqrt(_SCORE_LIMIT / F.greatest(F.size("embedding"), F.lit(1))) / scale
-    rows = finite_vectors(rows).where(F.forall("embedding", lambda x: F.abs(x) < largest))
-    return rows.withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * scale)))
+    return finite_vectors(rows).withColumn("embedding", F.transform("embedding", lambda x: F.floor(x * scale)))
 
 
 def _search_shard(queries: Vectors, shard: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    found = (_walk_postings(*sides, k) for sides in product(_by_magnitude(queries), _by_magnitude(shard)))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _by_magnitude(vectors: Vectors) -> list[Vectors]:
+    """Set apart the vectors that could overflow 64 bits, so that only their pairs pay for unbounded integers."""
+    largest = math.isqrt(_SAFE_SCORE // vectors.matrix.shape[1])
+    is_huge = (vectors.matrix.max(axis=1) > largest) | (vectors.matrix.min(axis=1) < -largest)
+    kinds = ((~is_huge, np.int64), (is_huge, object))
+    return [Vectors(vectors.ids[rows], vectors.matrix[rows].astype(kind)) for rows, kind in kinds if rows.any()]
+
+
+def _walk_postings(queries: Vectors, shard: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Walk the postings in runs of ids, each with its own bounds. The first runs are short, to get a threshold."""
     scores = np.full((len(queries.ids), k), _NO_SCORE)
     ids = np.zeros_like(scores)
-    start = 0
+    start, kind = 0, np.result_type(queries.matrix, shard.matrix)
     while start < len(shard.ids):
         run = slice(start, start + min(start + _FIRST_RUN, _LONGEST_RUN))
         postings = np.ascontiguousarray(shard.matrix[run].T)
         for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
             some = slice(first, first + _QUERIES_AT_ONCE)
-            query, place, score = scores_above(queries.matrix[some], postings, scores[some, -1])
-            found = shard.ids[run][place]
+            query, place, score = scores_above(queries.matrix[some], postings, _thresholds(scores[some, -1], kind))
+            found, score = shard.ids[run][place], score.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
             other = found != queries.ids[some][query]
             scores[some], ids[some] = _merged(scores[some], ids[some], query[other], score[other], found[other])
         start = run.stop
@@ -59,6 +74,13 @@ def _search_shard(queries: Vectors, shard: Vectors, k: int) -> tuple[np.ndarray,
     return np.repeat(queries.ids, filled.sum(axis=1)), ids[filled], scores[filled]
 
 
+def _thresholds(last_scores: np.ndarray, kind: np.dtype) -> np.ndarray:
+    """Each query's k-th score or, while it has none, a number below any inner product of that kind."""
+    thresholds = last_scores.astype(kind)
+    thresholds[last_scores == _NO_SCORE] = -4 * _SAFE_SCORE if kind == np.int64 else _NO_SCORE**3
+    return thresholds
+
+
 def scores_above(
     weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +95,7 @@ def scores_above(
     non_essential = (reach <= thresholds[:, None]).sum(axis=1)
     essential = np.argsort(terms, axis=1) >= non_essential[:, None]
     # The partial score to beat while the n weakest terms are still to be probed.
-    needed = thresholds[:, None] - np.pad(reach, ((0, 0), (1, 0)))
+    needed = np.column_stack([thresholds, thresholds[:, None] - reach])
 
     traversed = _exact_product(weights * essential, postings)
     query, place = np.nonzero(traversed > np.take_along_axis(needed, non_essential[:, None], axis=1))
@@ -83,7 +105,7 @@ def scores_above(
         left = np.maximum(non_essential - probed, 0)
         term = terms[every_query, left]
         weight = weights[every_query, term] * (non_essential >= probed)
-        score += weight[query] * postings[term[query], place]
+        score = score + weight[query] * postings[term[query], place]
         competitive = np.flatnonzero(score > needed[every_query, left][query])
         query, place, score = query[competitive], place[competitive], score[competitive]
     return query, place, score
@@ -102,6 +124,7 @@ def _merged(
     count, k = scores.shape
     query = np.concatenate([np.repeat(np.arange(count), k), query])
     scores, ids = np.concatenate([scores.ravel(), new_scores]), np.concatenate([ids.ravel(), new_ids])
-    order = np.lexsort((ids, -scores, query))
+    # The complement reverses the order like a negation, but does not overflow on `_NO_SCORE`.
+    order = np.lexsort((ids, ~scores, query))
     best = order[np.searchsorted(query[order], np.arange(count))[:, None] + np.arange(k)]
     return scores[best], ids[best]
