@@ -12,6 +12,7 @@ from tillwatch.llm.support import tiles
 from tillwatch.llm.support.arrays import from_binary
 from tillwatch.llm.support.shingles import ShingleSets
 from tillwatch.llm.support.similarity import Similarity
+from tillwatch.sources.literals import literal_rows
 
 
 def expected_groups(rows):
@@ -58,6 +59,13 @@ def test_dropping_keeps_the_first_of_a_group_with_its_own_columns(spark):
     assert set(drop_near_duplicates(docs).collect()) == {(2, "A B", "own"), (9, None, "own"), (None, "a b", "own")}
 
 
+def test_a_repeated_document_stays_once(spark):
+    rows = [(1, "a b", "web"), (1, "a b", "books"), (1, "c d", "web"), (2, "a b", "web"), (3, "", "web")]
+    docs = literal_rows(spark, 2 * [*rows, (None, "e", "web")], "doc_id long, text string, source string")
+    found = Counter(map(tuple, drop_near_duplicates(docs.repartition(3)).collect()))
+    assert found == {(1, "a b", "books"): 1, (1, "c d", "web"): 1, (3, "", "web"): 2, (None, "e", "web"): 2}
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -32,10 +32,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, with all their columns."""
-    dropped = broadcast_stored_if_small(_groups(docs, similarity).where(~F.col("kept")).select(DOCUMENT))
-    keyed = docs.select("doc_id", version(), F.struct("*").alias("row"))
-    return keyed.join(dropped, DOCUMENT, "left_anti").select("row.*")
+    """The documents that `near_duplicate_groups` keeps, with all their columns.
+
+    A document that is there several times, with the same id and text, stays once: as the row whose JSON sorts
+    first. Rows without an id or without words all stay.
+    """
+    groups, keyed = _groups(docs, similarity), docs.select("doc_id", version(), F.struct("*").alias("row"))
+    kept = groups.where(F.col("kept") & F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    repeated = written(kept.groupBy(DOCUMENT).count().where(F.col("count") > 1).select(DOCUMENT))
+    set_aside = groups.where(~F.col("kept")).select(DOCUMENT).union(repeated)
+    rows = keyed.join(broadcast_stored_if_small(set_aside), DOCUMENT, "left_anti")
+    if not repeated.isEmpty():
+        copies = keyed.join(broadcast_stored_if_small(repeated), DOCUMENT, "left_semi")
+        rows = rows.unionByName(copies.groupBy(DOCUMENT).agg(F.min_by("row", F.to_json("row")).alias("row")))
+    return rows.select("row.*")
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
