@@ -1,12 +1,14 @@
 """All conversations here are made up for the tests."""
 
 from collections import Counter
+from itertools import compress
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tests.llm.corpus import stored_rows
+from tests.llm.corpus import stored_rows, vocabulary_file
 from tests.support import final_plan
-from tillwatch.llm.chat import rotate_perspectives
+from tillwatch.llm.chat import mask_tokens, rotate_perspectives
 from tillwatch.llm.queries import chat_examples
 from tillwatch.sources.literals import literal_rows
 
@@ -69,3 +71,27 @@ def test_every_sample_turn_is_trained_on_exactly_once(spark, sample_data):
     turns = (row for row in stored_rows(sample_data, "conversations") if row["role"] != "system")
     assert found == Counter((row["conv_id"], row["role"], row["text"]) for row in turns)
     assert "Python" not in final_plan(examples)
+
+
+def test_the_masked_tokens_are_exactly_what_the_speaker_said(spark):
+    said = [("system", "Be brief."), ("Ada", "\n\nTea? 🙂"), ("Bo", " Größe " * 5000), ("Cy", None), ("Ada", "Fine.")]
+    rows = [(1, turn, *message) for turn, message in enumerate(said)]
+    examples = rotate_perspectives(literal_rows(spark, rows, "conv_id long, turn long, role string, text string"))
+    vocabulary = vocabulary_file("byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(str(vocabulary))
+    tokenizer.add_special_tokens(["<|im_start|>", "<|im_end|>"])
+    found = mask_tokens(examples.withColumn("loss_mask", F.lit("own")), vocabulary).collect()
+    assert len(found) == 3
+    for row in found:
+        own = "".join(f"{text or ''}<|im_end|>" for speaker, text in said if speaker == row.speaker)
+        assert len(row.ids) == len(row.loss_mask) and row.ids.count(tokenizer.token_to_id("<|im_end|>")) == len(said)
+        assert tokenizer.decode(row.ids, skip_special_tokens=False) == row.text
+        assert tokenizer.decode(list(compress(row.ids, row.loss_mask)), skip_special_tokens=False) == own
+
+
+def test_examples_without_text_or_spans_train_on_nothing(spark):
+    schema, vocabulary = "text string, loss_spans array<struct<start int, end int>>", "byte_bpe_50k.json"
+    examples = spark.createDataFrame([(None, None), ("", []), ("a", None)], schema)
+    found = mask_tokens(examples, vocabulary_file(vocabulary)).collect()
+    assert {row.text: row.loss_mask for row in found} == {None: [], "": [], "a": [False]}
+    assert mask_tokens(examples.limit(0), vocabulary_file(vocabulary)).collect() == []

@@ -1,12 +1,20 @@
 """Training examples from conversations of any number of parties: one from the side of each participant."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from tillwatch.llm.support.arrays import from_lists, ranges, to_lists, to_struct
 from tillwatch.llm.support.numbering import numbered
+from tillwatch.llm.support.tokenizer import TextTokenizer
+from tillwatch.llm.support.workers import over_texts
 from tillwatch.operators.joins import broadcast_if_small, split_join
+from tillwatch.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -56,6 +64,35 @@ def rotate_perspectives(turns: DataFrame, template: ChatTemplate = ChatTemplate(
     )
 
 
+def mask_tokens(examples: DataFrame, tokenizer_file: Location, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Add each example's token `ids` and `loss_mask`, which is true for the tokens inside its `loss_spans`.
+
+    The text is tokenized between the spans' edges, so no token is half trained on. The template's marks are one
+    token each, and get the next free ids if the vocabulary lacks them. A null text gives no tokens, and null spans
+    train on none. Rows are independent and all come back; columns with the two new names are replaced.
+    """
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    tokenizer.add_special_tokens([template.opening, template.closing])
+    shared = examples.sparkSession.sparkContext.broadcast(TextTokenizer(tokenizer.to_str()))
+
+    def tokenize(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        cut = list(map(_cut_at_edges, texts.to_pylist(), spans.to_pylist()))
+        stretches, by_example = from_lists(pa.array(cut, pa.list_(pa.large_string())))
+        ids, by_stretch = shared.value.by_text(stretches)
+        is_trained = ranges(np.zeros(len(texts), np.int64), np.diff(by_example)) % 2 == 1
+        mask, bounds = np.repeat(is_trained, np.diff(by_stretch)), by_stretch[by_example]
+        return to_struct(ids=to_lists(ids, bounds), loss_mask=to_lists(mask, bounds))
+
+    tokens = over_texts(tokenize, "ids array<int>, loss_mask array<boolean>", "text", "loss_spans")
+    return examples.withColumn("ids", tokens).withColumns({name: F.col("ids")[name] for name in ("ids", "loss_mask")})
+
+
+def _cut_at_edges(text: str | None, spans: list[dict[str, int]] | None) -> list[str]:
+    """The stretches of a text, alternately outside and inside its spans."""
+    edges = [0, *(span[name] for span in spans or [] for name in ("start", "end")), None]
+    return [(text or "")[start:end] for start, end in pairwise(edges)]
+
+
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """Add `part`. Only the turns of long conversations need to be numbered for it."""
     long_chats = broadcast_if_small(turns.groupBy("chat").count().where(F.col("count") > part_turns).select("chat"))
