@@ -17,11 +17,11 @@ from tillwatch.llm.language_id import identify_language, learn_prototypes
 from tillwatch.llm.language_model import score_texts, train_language_model
 from tillwatch.llm.near_duplicates import near_duplicate_groups
 from tillwatch.llm.neighbours import nearest_neighbours
-from tillwatch.llm.packing import pack, tokenized_pieces
+from tillwatch.llm.packing import assemble_sequences, pack, tokenized_pieces
 from tillwatch.llm.quality import learn_quality, score_quality
 from tillwatch.llm.repeats import remove_repeats
 from tillwatch.llm.top_k import top_inner_products
-from tillwatch.operators.joins import estimated_bytes
+from tillwatch.operators.joins import estimated_bytes, split_join
 from tillwatch.sources.files import Location, child
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -54,8 +54,25 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def packing_layout(docs: DataFrame, tokenizer_dir: Location | None = None) -> DataFrame:
     """Where each piece of `docs` lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    return pack(_pieces(docs, tokenizer_dir).drop("ids"))
+
+
+def training_sequences(docs: DataFrame, layout: DataFrame, tokenizer_dir: Location | None = None) -> DataFrame:
+    """Fill the `packing_layout` of `docs` with their tokens: each sequence's `ids`, and its pieces' `offsets`.
+
+    Pieces are matched by id, number and checksum, so null and repeated ids get their own tokens. A layout with
+    pieces that `docs` do not give is an error.
+    """
+    key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
+    pieces = _pieces(docs, tokenizer_dir).select(key, "ids").dropDuplicates(["key"])
+    filled = split_join(layout.select(key, "sequence_id", "offset"), pieces, "key", "left")
+    ids = F.coalesce("ids", F.raise_error(F.lit("the layout was made from other documents or another vocabulary")))
+    return assemble_sequences(filled.withColumn("ids", ids))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: Location | None) -> DataFrame:
     pieces = tokenized_pieces(docs, _vocabulary(tokenizer_dir, WORD_TOKENIZER), by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, folder: Location, tokenizer_dir: Location | None = None) -> DataFrame:
