@@ -3,7 +3,9 @@
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 A stage takes the documents that the one before kept, and the corpus folder. All but the last return the columns
-that they were given. Null ids and repeated rows pass through like any other row, and no documents give no rows.
+that they were given. Null ids pass through like any other row, a repeated row does so until the near-duplicate stage
+keeps it once, and no documents give no rows. The last stage plans the sequences; the command then also writes
+their tokens, as the table `sequences`.
 """
 
 import argparse
@@ -15,7 +17,7 @@ from tillwatch import build_session
 from tillwatch.llm.language_id import identify_language, learn_prototypes
 from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.llm.quality import learn_quality, score_quality
-from tillwatch.llm.queries import corpus_table, in_fold, on_all_cores, packing_layout
+from tillwatch.llm.queries import corpus_table, in_fold, on_all_cores, packing_layout, training_sequences
 from tillwatch.llm.repeats import remove_repeats
 from tillwatch.sources.files import Location, child
 from tillwatch.sources.parquet_tables import store_table
@@ -84,6 +86,12 @@ def run(spark: SparkSession, sf_dir: Location, output_dir: Location | None = Non
     return docs
 
 
+def write_sequences(spark: SparkSession, output_dir: Location) -> DataFrame:
+    """Add `sequences` to the tables of a finished `run`: the token ids that a trainer reads, as they were planned."""
+    docs, layout = (spark.read.parquet(child(output_dir, name)) for name, _ in STAGES[-2:])
+    return store_table(training_sequences(on_all_cores(docs), layout), child(output_dir, "sequences"))
+
+
 def _text_and_row(docs: DataFrame) -> DataFrame:
     """Put the documents' own columns out of the way of those that an operator adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -94,4 +102,6 @@ if __name__ == "__main__":
     parser.add_argument("corpus", help="folder or URI that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="folder or URI for the stages' tables")
     options = parser.parse_args()
-    run(build_session(), options.corpus, options.output)
+    session = build_session()
+    run(session, options.corpus, options.output)
+    write_sequences(session, options.output)
