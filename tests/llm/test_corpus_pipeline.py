@@ -1,9 +1,14 @@
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, stored_rows, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, stored_rows, vocabulary_file, words_of
+from tillwatch.llm.queries import WORD_TOKENIZER, training_sequences
 
 OWN = {"score": "own", "predicted": "own", "lang_pred": "own", "row": "own", "version": "own", "removed_words": "own"}
 
@@ -35,12 +40,17 @@ def planted(sample_data):
 
 
 @pytest.fixture(scope="module")
-def stages(spark, sample_data, planted, tmp_path_factory):
+def finished(spark, sample_data, planted, tmp_path_factory):
     rows = stored_rows(sample_data, "documents")
     odd = [{"doc_id": 2 * 10**6 + n, "text": text} for n, text in enumerate(ODD_TEXTS)] + [{"text": rows[1]["text"]}]
     folder = write_corpus(tmp_path_factory.mktemp("corpus"), sample_data, [*rows, *rows[:2], *planted.values(), *odd])
     assert corpus_pipeline.run(spark, folder, folder).count()
-    return {name: pq.read_table(folder / name).to_pylist() for name, _ in corpus_pipeline.STAGES}
+    return folder
+
+
+@pytest.fixture(scope="module")
+def stages(finished):
+    return {name: pq.read_table(finished / name).to_pylist() for name, _ in corpus_pipeline.STAGES}
 
 
 def test_each_stage_removes_what_it_is_there_for(stages, planted):
@@ -64,5 +74,28 @@ def test_the_documents_keep_their_own_columns(stages):
         assert all(row.items() >= OWN.items() for row in rows)
 
 
+def test_a_repeated_row_is_trained_on_once(stages):
+    most = {name: max(Counter(row["doc_id"] for row in rows).values()) for name, rows in stages.items()}
+    assert (most["quality"], most["near_duplicates"]) == (2, 1)
+
+
+def test_the_sequences_hold_the_tokens_of_all_that_was_kept(spark, finished, stages):
+    tokenizer, expected = Tokenizer.from_file(str(vocabulary_file(WORD_TOKENIZER))), {}
+    for row in stages["repeated_passages"]:
+        expected[row["doc_id"]] = [*tokenizer.encode(row["text"], add_special_tokens=False).ids, 0]
+    written = corpus_pipeline.write_sequences(spark, finished).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in written}
+    assert sum(map(len, sequences.values())) == sum(map(len, expected.values()))
+    for piece in stages["packing"]:
+        placed = sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+        assert placed == expected[piece["doc_id"]][piece["start"] :][:2048]
+
+
+def test_a_layout_of_other_documents_is_refused(spark, finished):
+    layout = spark.read.parquet(str(finished / "packing"))
+    with pytest.raises(Exception, match="made from other documents"):
+        training_sequences(documents(spark, ["something else"]), layout).collect()
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, sample_data, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, sample_data, [])).collect() == []
