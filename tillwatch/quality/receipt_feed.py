Shuffle receipt lines once in repeated_line_audit

Symptom: repeated_line_audit wrote and read 198 MB of shuffle for 62 MB of receipt lines.
Evidence: Grouping by all columns merged almost nothing (4,032,988 rows in, 4,008,280 out, 171 MB) and scattered each store's day, so the daily totals shuffled another 2,708,931 rows (27 MB).
Fix: Shuffle once by store and day, with a receipt's shared columns side by side, then find and total the copies in one sort. A two-column count first finds the partitions that a hot key would crowd; their lines keep the two-step aggregate. Nothing is broadcast.
Effect: at 1 GB of input CPU 492 -> 507 s, shuffle 2.16 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.44 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 671 -> 126 MB; at 6 GB of input CPU 1710 -> 1451 s, shuffle 12.88 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 8.65 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 464 -> 510 s, shuffle 2.09 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.46 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 671 -> 252 MB.

@@ -1,6 +1,6 @@
 """Faults in the stores' feed of receipt lines, which the reports would take for changes in the market."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import money_or_zero, ratio
@@ -13,6 +13,21 @@ from tillwatch.sources.tables import Source, open_tables
 
 SHORTEST_GAP_DAYS = 3
 
+# A partition is crowded once it has this many times the average number of lines.
+_CROWDED_FACTOR = 1.25
+_STORE_DAY = ("store_id", "sale_date")
+# What the lines of one receipt usually share. Side by side in a row, these compress as one piece in a shuffle.
+_RECEIPT_COLUMNS = (
+    "receipt_id",
+    SOLD_AT,
+    "customer_key",
+    "is_delivery",
+    "store_id",
+    "company_id",
+    "state",
+    "exclude_from_insights",
+)
+
 
 def store_feed_gaps(spark: SparkSession, source: Source, shortest_gap: int = SHORTEST_GAP_DAYS) -> DataFrame:
     """Find the runs of days, between two days with sales, on which a store sent none.
@@ -61,8 +76,63 @@ def repeated_line_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Measure per store and day how much of the reported sales comes from surplus copies of receipt lines.
 
     Lines are copies if they agree in everything but their load time. The reports count all of them.
+
+    Copies share their store and day, so one shuffle by those serves both to find and to total them. Lines that
+    would crowd a task that way are instead counted where they are read and spread by all their columns.
     """
     lines = open_tables(spark, source)["product_sales"].drop("loaded_at")
+    partitions = spark._jconf.numShufflePartitions()
+    crowded = _in_crowded_partition(lines, partitions)
+    days = _ordinary_days(lines.where(~crowded), partitions).unionByName(_crowded_days(lines.where(crowded)))
+    return days.select(
+        *_STORE_DAY,
+        "line_count",
+        "surplus_lines",
+        ratio("surplus_lines", "line_count").alias("surplus_share"),
+        money_or_zero("surplus_sales").alias("surplus_sales"),
+        "max_copies",
+    )
+
+
+def _in_crowded_partition(lines: DataFrame, partitions: int) -> Column:
+    """Whether a shuffle by store and day puts a line in a crowded partition. Fetches one count per partition."""
+    partition = F.pmod(F.hash("store_id", day_of(SOLD_AT)), F.lit(partitions))
+    sizes = dict(lines.groupBy(partition).count().collect())
+    limit = _CROWDED_FACTOR * sum(sizes.values()) / partitions
+    return partition.isin([number for number, size in sizes.items() if size > limit])
+
+
+def _ordinary_days(lines: DataFrame, partitions: int) -> DataFrame:
+    """The totals of each store's days with a surplus, from one shuffle and one sort.
+
+    They are taken by windows over the sorted lines, since an aggregate would add two hash tables to the same task.
+    """
+    columns = [*_RECEIPT_COLUMNS, *(name for name in lines.columns if name not in _RECEIPT_COLUMNS)]
+    in_order = Window.partitionBy(*_STORE_DAY).orderBy(*columns)
+    whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Copies tie in this order, so they all have the rank of the first.
+    copy_number = F.row_number().over(in_order) - F.rank().over(in_order) + 1
+    return (
+        lines.select(columns)
+        .repartition(partitions, "store_id", day_of(SOLD_AT))
+        .withColumn("sale_date", day_of(SOLD_AT))
+        .withColumns({"line_count": F.count("*").over(whole_day), "copy_number": copy_number})
+        .where(F.col("copy_number") > 1)
+        .select(
+            *_STORE_DAY,
+            "line_count",
+            F.count("*").over(whole_day).alias("surplus_lines"),
+            F.sum(net_amount()).over(whole_day).alias("surplus_sales"),
+            F.max("copy_number").over(whole_day).alias("max_copies"),
+            F.row_number().over(in_order).alias("position"),
+        )
+        .where(F.col("position") == 1)
+        .drop("position")
+    )
+
+
+def _crowded_days(lines: DataFrame) -> DataFrame:
+    """The same totals from two shuffles, in which no task needs to see all of a day or all copies of a line."""
     surplus = F.col("copies") - 1
     return (
         lines.groupBy(*lines.columns)
@@ -71,8 +141,7 @@ def repeated_line_audit(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.sum("copies").alias("line_count"),
             F.sum(surplus).alias("surplus_lines"),
-            ratio(F.sum(surplus), F.sum("copies")).alias("surplus_share"),
-            money_or_zero(F.sum(F.when(surplus > 0, net_amount() * surplus))).alias("surplus_sales"),
+            F.sum(F.when(surplus > 0, net_amount() * surplus)).alias("surplus_sales"),
             F.max("copies").alias("max_copies"),
         )
         .where(F.col("surplus_lines") > 0)
